@@ -320,3 +320,8 @@ SELECT snapshot, n_ids, baseline_mean, baseline_std,
        CASE WHEN baseline_std <> 0 THEN (n_ids - baseline_mean) / baseline_std END AS z,
        coalesce(abs(CASE WHEN baseline_std <> 0 THEN (n_ids - baseline_mean) / baseline_std END) > 3, false) AS anomaly
 FROM c"""
+
+
+# Gold keyed by exact (type, city) over all curated rows.
+BRONZE_GOLD_SQL = """
+SELECT type, city, count(*) AS count FROM snapshot_records WHERE city IS NOT NULL GROUP BY type, city"""
