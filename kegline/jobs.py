@@ -10,9 +10,16 @@ what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kegline import tables
-from kegline.operators import curate, history, profile, reports
+from kegline.operators import curate, fetchlog, history, profile, quality, reports
+from kegline.plans import layers
+from kegline.session import new_path
+from kegline.sources import versioned
+from kegline.sources.parquet import read_parquet, write_archive, write_keyed, write_parquet
+from kegline.sources.snapshots import land_snapshots, scan_snapshots
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,3 +184,139 @@ def stale_listings(spark, data_dir):
 def snapshot_diff(spark, data_dir):
     """Listings added, removed or changed per snapshot."""
     return history.snapshot_diff(_records(spark, data_dir))
+
+
+# Fetch log --------------------------------------------------------------
+
+
+def http_fetch(spark, data_dir):
+    """Final status and record count per page request, from the response log."""
+    return fetchlog.http_fetch_report(tables.fetch_requests(spark, data_dir), tables.api_responses(spark, data_dir))
+
+
+def failed_fetch_report(spark, data_dir):
+    """Page requests that never got an acceptable answer, with the reason."""
+    return fetchlog.failed_requests(tables.fetch_requests(spark, data_dir), tables.api_responses(spark, data_dir))
+
+
+def page_completeness(spark, data_dir):
+    """Paging completeness per run and shard."""
+    return fetchlog.page_completeness(tables.fetch_requests(spark, data_dir), tables.api_responses(spark, data_dir))
+
+
+def fetch_attempt_stats(spark, data_dir):
+    """Responses per run, attempt and status."""
+    return fetchlog.attempt_stats(tables.fetch_requests(spark, data_dir), tables.api_responses(spark, data_dir))
+
+
+def decode_bodies(spark, data_dir):
+    """Accepted response bodies as listing records."""
+    return fetchlog.decode_bodies(tables.api_responses(spark, data_dir))
+
+
+# Jobs that write tables ---------------------------------------------------
+
+
+def bronze_to_gold(spark, data_dir):
+    """Gold: curated rows per exact (type, city), written as unpartitioned Parquet."""
+    gold_root = new_path(spark, "gold")
+    layers.bronze_to_gold(curate.curate(_records(spark, data_dir)), gold_root, ["type", "city"])
+    return layers.read_gold(spark, gold_root, ["type", "city"])
+
+
+def gold_type_state_counts(spark, data_dir):
+    """Gold keyed by state: curated rows per exact (type, state)."""
+    gold_root = new_path(spark, "gold-state")
+    layers.bronze_to_gold(curate.curate(_records(spark, data_dir)), gold_root, ["type", "state"])
+    return layers.read_gold(spark, gold_root, ["type", "state"])
+
+
+def silver_by_state(spark, data_dir):
+    """Silver partitioned by state instead of city, read back as strings."""
+    silver_root = new_path(spark, "silver-state")
+    layers.bronze_to_silver(curate.curate(_records(spark, data_dir)), silver_root, ["state"])
+    return layers.read_silver(spark, silver_root, partition_by=["state"]).select("name", "type", "city", "state")
+
+
+def city_lookup(spark, data_dir, city: str = "Port Adley"):
+    """Silver rows of one city; only that city's partition folder is read."""
+    silver_root = new_path(spark, "silver")
+    layers.bronze_to_silver(curate.curate(_records(spark, data_dir)), silver_root, ["city"])
+    return layers.read_silver(spark, silver_root).where(F.col("city") == F.lit(city))
+
+
+def check_row_count(spark, data_dir, minimum: int = 1):
+    """Quality gate report over the curated rows."""
+    return quality.check_row_count(curate.curate(_records(spark, data_dir)), minimum)
+
+
+def daily_type_city_counts(spark, data_dir):
+    """Gold counts per snapshot, type and city, written partitioned by snapshot."""
+    root = new_path(spark, "daily-gold")
+    counts = reports.daily_type_city_counts(_records(spark, data_dir))
+    versioned.publish(spark, root, lambda path: write_parquet(counts, path, ["snapshot"]))
+    schema = layers.layer_schema(["snapshot", "type", "city"], ["snapshot"])
+    schema = T.StructType(schema.fields[:-1] + [T.StructField("count", T.LongType()), schema.fields[-1]])
+    return versioned.read_current(spark, root, schema).select("snapshot", "type", "city", "count")
+
+
+def current_directory(spark, data_dir):
+    """The current directory, written as a table keyed by id."""
+    path = new_path(spark, "directory")
+    directory = history.current_directory(_records(spark, data_dir))
+    write_keyed(directory, path, ["id"])
+    return read_parquet(spark, path)
+
+
+def directory_history(spark, data_dir):
+    """Versions of every listing with validity ranges, keyed by (id, version)."""
+    path = new_path(spark, "directory-history")
+    write_keyed(history.directory_history(_records(spark, data_dir)), path, ["id", "version"])
+    return read_parquet(spark, path)
+
+
+def record_validation(spark, data_dir):
+    """Problem flags per record; invalid records land whole in a quarantine
+    table (the ``valid=false`` partition of the written flags table)."""
+    path = new_path(spark, "validation")
+    flagged = profile.validation_flags(_records(spark, data_dir), tables.brewery_types(spark, data_dir))
+    write_parquet(flagged, path, ["valid"])
+    schema = T.StructType([f for f in flagged.schema.fields if f.name != "valid"]
+                          + [T.StructField("valid", T.BooleanType())])
+    written = read_parquet(spark, path, schema)
+    return written.select("snapshot", "id", *profile.VALIDATION_FLAGS, "valid")
+
+
+def quarantine_table(spark: SparkSession, validation_path: str) -> DataFrame:
+    """The invalid records of a written validation table, all columns."""
+    return spark.read.parquet(validation_path).where(~F.col("valid"))
+
+
+def decode_quarantine(spark, data_dir):
+    """Status-200 responses whose body is not a JSON array, written with the raw body."""
+    path = new_path(spark, "decode-quarantine")
+    write_parquet(fetchlog.quarantined_bodies(tables.api_responses(spark, data_dir)), path)
+    return read_parquet(spark, path).drop("body")
+
+
+def raw_archive(spark, data_dir, uri: str | None = None):
+    """Every bronze record copied to Parquet at ``uri`` and read back."""
+    uri = uri or new_path(spark, "archive")
+    write_archive(_records(spark, data_dir), uri)
+    return read_parquet(spark, uri)
+
+
+def snapshot_landing(spark, data_dir):
+    """Every snapshot landed as a bronze JSON folder and read back."""
+    root = new_path(spark, "bronze")
+    land_snapshots(_records(spark, data_dir), root)
+    return scan_snapshots(spark, f"{root}/snapshot=*", schema=tables.RECORD_SCHEMA).select(*tables.RECORD_COLUMNS)
+
+
+# Reference SQL of the written-and-read-back jobs above.
+RAW_ARCHIVE_SQL = "SELECT * FROM snapshot_records"
+SNAPSHOT_LANDING_SQL = "SELECT * FROM snapshot_records"
+SILVER_BY_STATE_SQL = """
+SELECT name, type, city, nullif(state, '') AS state FROM snapshot_records WHERE city IS NOT NULL"""
+CITY_LOOKUP_SQL = """
+SELECT name, type, state, city FROM snapshot_records WHERE city = 'Port Adley'"""

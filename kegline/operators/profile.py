@@ -242,7 +242,7 @@ def validation_flags(records: DataFrame, types: DataFrame) -> DataFrame:
         "bad_postal": F.col("postal_code").isNotNull() & ~F.col("postal_code").rlike(POSTAL_PATTERN),
         "bad_phone": F.col("phone").isNotNull() & phone_e164("phone").isNull(),
     }
-    out = flagged.drop("_code").withColumns(flags)
+    out = flagged.withColumns(flags).drop("_code")
     valid = None
     for name in VALIDATION_FLAGS:
         valid = ~F.col(name) if valid is None else valid & ~F.col(name)

@@ -125,3 +125,9 @@ def refresh_layers(spark: SparkSession, bronze_pattern: str, silver_root: str, g
                        read_gold(spark, gold_root, group_by))
     require_reconciled(result)
     return RefreshResult(silver_path, gold_path, result)
+
+
+# Silver as read back: curated rows with the partition column last; an empty
+# city partition reads back as NULL.
+SILVER_SQL = """
+SELECT name, type, state, nullif(city, '') AS city FROM snapshot_records WHERE city IS NOT NULL"""

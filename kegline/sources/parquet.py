@@ -37,3 +37,10 @@ def write_archive(df: DataFrame, uri: str) -> None:
     """Copy a table to Parquet at any Hadoop file system URI, all rows and
     columns; an existing archive at ``uri`` is never overwritten."""
     df.write.mode("errorifexists").parquet(uri)
+
+
+def write_keyed(df: DataFrame, path: str, keys: Iterable[str]) -> None:
+    """Write a table clustered by its key: range-partitioned and sorted, so
+    every file covers a disjoint key range and lookups by key skip files."""
+    keys = list(keys)
+    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
