@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kegline import tables
-from kegline.operators import curate, fetchlog, history, profile, quality, reports
+from kegline.operators import curate, fetchlog, history, matching, profile, quality, reports, sketches
 from kegline.plans import layers
 from kegline.session import new_path
 from kegline.sources import versioned
@@ -320,3 +320,41 @@ SILVER_BY_STATE_SQL = """
 SELECT name, type, city, nullif(state, '') AS state FROM snapshot_records WHERE city IS NOT NULL"""
 CITY_LOOKUP_SQL = """
 SELECT name, type, state, city FROM snapshot_records WHERE city = 'Port Adley'"""
+
+
+# Sketches and samples -----------------------------------------------------
+
+
+def approx_distinct_by_state(spark, data_dir):
+    """Estimated distinct listings per state across all snapshots."""
+    return sketches.approx_distinct_by_state(_records(spark, data_dir))
+
+
+def approx_city_quantiles(spark, data_dir):
+    """Approximate quantiles of listings per city within each state."""
+    return sketches.approx_city_quantiles(_records(spark, data_dir))
+
+
+def heavy_hitter_cities(spark, data_dir):
+    """Cities with at least one percent of curated records."""
+    return sketches.heavy_hitter_cities(_records(spark, data_dir))
+
+
+def stratified_sample(spark, data_dir):
+    """Ten-percent reproducible sample of current listings, per state."""
+    return sketches.stratified_sample(_records(spark, data_dir))
+
+
+# Matching -------------------------------------------------------------------
+
+
+def duplicate_listing_clusters(spark, data_dir):
+    """Clusters of listing ids linked by shared keys, written as an id-to-cluster table."""
+    path = new_path(spark, "duplicate-clusters")
+    write_keyed(matching.duplicate_clusters(_records(spark, data_dir)), path, ["id"])
+    return read_parquet(spark, path)
+
+
+def fuzzy_name_matches(spark, data_dir):
+    """Near-identical listing names within one town."""
+    return matching.fuzzy_name_pairs(_records(spark, data_dir))
