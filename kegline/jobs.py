@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kegline import tables
-from kegline.operators import curate, fetchlog, history, matching, profile, quality, reports, sketches
+from kegline.operators import (
+    curate, fetchlog, history, learning, matching, profile, quality, reports, sketches,
+)
 from kegline.plans import layers
 from kegline.session import new_path
 from kegline.sources import versioned
@@ -358,3 +360,24 @@ def duplicate_listing_clusters(spark, data_dir):
 def fuzzy_name_matches(spark, data_dir):
     """Near-identical listing names within one town."""
     return matching.fuzzy_name_pairs(_records(spark, data_dir))
+
+
+# Learning -------------------------------------------------------------------
+
+
+def type_classifier(spark, data_dir):
+    """Held-out listings with their type predicted from the name."""
+    return learning.type_classifier(_records(spark, data_dir), tables.brewery_types(spark, data_dir))
+
+
+def missing_type_fill(spark, data_dir):
+    """Current directory with invalid types filled by a model, written with the imputed flag."""
+    path = new_path(spark, "filled-directory")
+    filled = learning.missing_type_fill(_records(spark, data_dir), tables.brewery_types(spark, data_dir))
+    write_keyed(filled.drop("predicted"), path, ["id"])
+    return read_parquet(spark, path)
+
+
+def location_clusters(spark, data_dir):
+    """Twenty k-means clusters of current listings by coordinates."""
+    return learning.location_clusters(_records(spark, data_dir), k=20)
