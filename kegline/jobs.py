@@ -381,3 +381,18 @@ def missing_type_fill(spark, data_dir):
 def location_clusters(spark, data_dir):
     """Twenty k-means clusters of current listings by coordinates."""
     return learning.location_clusters(_records(spark, data_dir), k=20)
+
+
+def directory_merge(spark, data_dir):
+    """Directory table upserted once per snapshot in stamp order."""
+    from kegline.plans.merge import merge_all
+    return merge_all(_records(spark, data_dir), new_path(spark, "directory-merge"))
+
+
+def fetch_to_bronze(spark, data_dir):
+    """Every run's accepted pages decoded and landed under the run stamp,
+    read back; the response log serves as the transport."""
+    from kegline.plans.ingest import fetch_to_bronze as land_runs, read_landed
+    root = new_path(spark, "bronze-fetch")
+    result = land_runs(tables.fetch_requests(spark, data_dir), tables.api_responses(spark, data_dir), root)
+    return read_landed(spark, root, result.stamps)

@@ -131,3 +131,33 @@ def refresh_layers(spark: SparkSession, bronze_pattern: str, silver_root: str, g
 # city partition reads back as NULL.
 SILVER_SQL = """
 SELECT name, type, state, nullif(city, '') AS city FROM snapshot_records WHERE city IS NOT NULL"""
+
+
+def compact_silver(spark: SparkSession, silver_root: str, files_per_city: int = 1,
+                   columns: Iterable[str] = CURATED_COLUMNS, partition_by: Iterable[str] = ("city",)) -> str:
+    """Rewrite current silver so each partition has at most
+    ``files_per_city`` files (and never more than it had), as a new
+    version committed only when complete; readers never see a half
+    compacted silver.  Rows are unchanged."""
+    keys = list(partition_by)
+    current = versioned.current_path(spark, silver_root)
+    if current is None:
+        raise FileNotFoundError(f"no silver at {silver_root}")
+    df = spark.read.schema(layer_schema(columns, keys)).parquet(current)
+    files_before = (df.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_metadata.file_path").alias("_f"))
+                    .groupBy(*[f"_k_{k}" for k in keys]).agg(F.count_distinct("_f").alias("_files")))
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+    salted = df.join(files_before, cond, "left").drop(*[f"_k_{k}" for k in keys])
+    buckets = F.least(F.lit(files_per_city), F.coalesce(F.col("_files"), F.lit(1)))
+    salted = salted.withColumn("_bucket", F.pmod(F.xxhash64(*df.columns), buckets))
+    out = salted.repartition(*keys, "_bucket").drop("_files", "_bucket")
+    return versioned.publish(spark, silver_root,
+                             lambda path: out.write.mode("errorifexists").partitionBy(*keys).parquet(path))
+
+
+def files_per_partition(spark: SparkSession, path: str, partition_by: Iterable[str] = ("city",)) -> DataFrame:
+    """Data files per partition of a written silver version."""
+    keys = list(partition_by)
+    df = spark.read.schema(layer_schema(CURATED_COLUMNS, keys)).parquet(path)
+    return (df.select(*keys, F.col("_metadata.file_path").alias("_f"))
+            .groupBy(*keys).agg(F.count_distinct("_f").alias("n_files")))

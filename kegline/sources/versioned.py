@@ -24,9 +24,12 @@ def _commits(root: str) -> str:
     return f"{root.rstrip('/')}/_commits"
 
 
-def new_version(root: str) -> tuple[str, str]:
-    """A fresh version id (sortable by creation time) and its folder."""
+def new_version(root: str, prefix: str | None = None) -> tuple[str, str]:
+    """A fresh version id and its folder.  Ids sort by ``prefix`` (when
+    given), then by creation time."""
     vid = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    if prefix is not None:
+        vid = f"{prefix}-{vid}"
     return vid, f"{root.rstrip('/')}/version={vid}"
 
 
@@ -43,9 +46,14 @@ def publish(spark: SparkSession, root: str, write: Callable[[str], None]) -> str
     return path
 
 
+def committed(spark: SparkSession, root: str) -> list[str]:
+    """Committed version ids, oldest first."""
+    return fs.list_names(spark, _commits(root))
+
+
 def current_path(spark: SparkSession, root: str) -> str | None:
     """Folder of the current (last committed) version, or None."""
-    marks = fs.list_names(spark, _commits(root))
+    marks = committed(spark, root)
     return f"{root.rstrip('/')}/version={marks[-1]}" if marks else None
 
 
