@@ -396,3 +396,11 @@ def fetch_to_bronze(spark, data_dir):
     root = new_path(spark, "bronze-fetch")
     result = land_runs(tables.fetch_requests(spark, data_dir), tables.api_responses(spark, data_dir), root)
     return read_landed(spark, root, result.stamps)
+
+
+def listing_entity_resolution(spark, data_dir):
+    """Every listing id mapped to the business it belongs to, from exact and
+    fuzzy evidence; written as an id-to-entity table."""
+    path = new_path(spark, "entities")
+    write_keyed(matching.entity_resolution(_records(spark, data_dir)), path, ["id"])
+    return read_parquet(spark, path)
