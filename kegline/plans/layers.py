@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kegline.operators.curate import count_by, curate
-from kegline.operators.quality import QualityCheckFailed, Reconciliation, reconcile, require_reconciled
+from kegline.operators.quality import (
+    QualityCheckFailed, Reconciliation, bronze_totals, reconcile, require_reconciled,
+)
 from kegline.sources import versioned
 from kegline.sources.parquet import write_parquet
 from kegline.sources.snapshots import scan_snapshots
@@ -105,8 +107,13 @@ def refresh_layers(spark: SparkSession, bronze_pattern: str, silver_root: str, g
 
     silver_vid, silver_path = versioned.new_version(silver_root)
     write_silver(curated, silver_path, partition_by)
-    stats = obs.get
-    bronze_rows, rejected_rows = int(stats["bronze_rows"]), int(stats["rejected_rows"])
+    try:
+        stats = obs.get
+        bronze_rows, rejected_rows = int(stats["bronze_rows"]), int(stats["rejected_rows"])
+    except Exception:
+        # No metrics reach the driver when the write had nothing to observe;
+        # count with one scan instead.
+        bronze_rows, rejected_rows = bronze_totals(bronze, required)
     if bronze_rows - rejected_rows < minimum:
         raise QualityCheckFailed(
             f"{bronze_rows - rejected_rows} curated rows, at least {minimum} required; nothing published")

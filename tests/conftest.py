@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -10,6 +11,8 @@ def spark():
     session = build_session("local[4]", app="kegline-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     yield session
     session.stop()
 
@@ -17,3 +20,9 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture()
+def scratch():
+    """A fresh folder for one test's outputs."""
+    return tempfile.mkdtemp(prefix="run-")
