@@ -84,8 +84,9 @@ def request_outcomes(requests: DataFrame, responses: DataFrame, retries: int = 3
     once and only for the attempts that matter.
     """
     made = attempts_made(responses, retries)
+    extra = [c for c in ("content_type", "received_at") if c in responses.columns]
     bodies = (responses.select(F.col("response_id").alias("last_response_id"),
-                               F.col("status").alias("last_status"), "content_type", "body", "received_at")
+                               F.col("status").alias("last_status"), "body", *extra)
               .join(made.select("last_response_id"), "last_response_id", "left_semi")
               .dropDuplicates(["last_response_id"]))
     out = (requests.join(made, "request_id", "left")
