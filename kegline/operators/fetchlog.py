@@ -209,7 +209,7 @@ SELECT q.run_stamp, r.attempt, r.status, count(DISTINCT r.response_id) AS n_resp
 FROM r LEFT JOIN fetch_requests q USING (request_id) GROUP BY 1, 2, 3"""
 
 # Per-request outcome under the retry rule, shared by the SQL below.
-_OUTCOMES_SQL = """
+OUTCOMES_SQL = """
 WITH r AS (SELECT DISTINCT ON (response_id) * FROM api_responses),
 f AS (SELECT request_id, bool_or(attempt = 1) AS h1, bool_or(attempt = 2) AS h2, bool_or(attempt = 3) AS h3,
              bool_or(attempt = 4) AS h4, min(attempt) FILTER (WHERE status = 200) AS ok FROM r GROUP BY request_id),
@@ -217,19 +217,19 @@ m AS (SELECT request_id, CASE WHEN NOT h1 THEN 0 WHEN NOT h2 THEN 1 WHEN NOT h3
 a AS (SELECT request_id, CASE WHEN ok IS NOT NULL AND ok <= reached THEN ok ELSE reached END AS attempts FROM m),
 l AS (SELECT a.request_id, a.attempts, r.status, r.body FROM a LEFT JOIN r ON r.request_id = a.request_id AND r.attempt = a.attempts
       QUALIFY row_number() OVER (PARTITION BY a.request_id ORDER BY r.response_id) = 1),
-o AS (SELECT q.*, coalesce(l.attempts, 0) AS attempts, l.status AS last_status,
+o AS (SELECT q.*, coalesce(l.attempts, 0) AS attempts, l.status AS last_status, l.body AS last_body,
              coalesce(l.status = 200 AND CASE WHEN json_valid(l.body) THEN json_type(l.body) = 'ARRAY' END, false) AS succeeded,
              CASE WHEN l.status = 200 AND json_valid(l.body)
                   THEN CASE WHEN json_type(l.body) = 'ARRAY' THEN CAST(json_array_length(l.body) AS INTEGER) END END AS n_records
       FROM fetch_requests q LEFT JOIN l USING (request_id))"""
 
-FAILED_FETCH_REPORT_SQL = _OUTCOMES_SQL + """
+FAILED_FETCH_REPORT_SQL = OUTCOMES_SQL + """
 SELECT request_id, run_stamp, page, CAST(attempts AS INTEGER) AS attempts, last_status,
        CASE WHEN attempts = 0 THEN 'no_response' WHEN last_status IS NULL THEN 'connection'
             WHEN last_status <> 200 THEN 'status' ELSE 'invalid_body' END AS reason
 FROM o WHERE NOT succeeded"""
 
-PAGE_COMPLETENESS_SQL = _OUTCOMES_SQL + """,
+PAGE_COMPLETENESS_SQL = OUTCOMES_SQL + """,
 s AS (SELECT *, nullif(regexp_extract(url, '[?&]shard=([^&#]*)', 1), '') AS shard,
              CASE WHEN succeeded THEN n_records END AS n FROM o),
 g AS (SELECT run_stamp, shard, count(*) AS n_pages, count(*) FILTER (WHERE succeeded) AS n_succeeded,
