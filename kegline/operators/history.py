@@ -76,21 +76,28 @@ FROM i JOIN s sf ON sf.snapshot = i.f JOIN s sl ON sl.snapshot = i.l"""
 
 def listing_churn(records: DataFrame) -> DataFrame:
     """Per stamp: listings listed, newly added, returning after an absence,
-    and removed since the previous stamp."""
+    and removed since the previous stamp.
+
+    Each (id, stamp) presence contributes to its own stamp and, when the id
+    is missing from the next stamp, a removal to that next stamp; one
+    aggregation sums all contributions.
+    """
     idx = stamp_index(records)
     present = records.select("snapshot", "id").distinct().join(idx, "snapshot")
     w = Window.partitionBy("id").orderBy("stamp_idx")
-    marked = present.select(
-        "id", "stamp_idx",
-        F.lag("stamp_idx").over(w).alias("_prev"), F.lead("stamp_idx").over(w).alias("_next"))
-    at_stamp = marked.groupBy("stamp_idx").agg(
-        F.count(F.lit(1)).alias("listed"),
-        F.count(F.when(F.col("_prev").isNull(), F.lit(1))).alias("added"),
-        F.count(F.when(F.col("_prev") < F.col("stamp_idx") - 1, F.lit(1))).alias("returned"))
-    # An id missing from the next stamp is removed at that next stamp.
-    removed = (marked.where(F.col("_next").isNull() | (F.col("_next") > F.col("stamp_idx") + 1))
-               .groupBy((F.col("stamp_idx") + 1).alias("stamp_idx")).agg(F.count(F.lit(1)).alias("removed")))
-    out = (idx.join(at_stamp, "stamp_idx", "left").join(removed, "stamp_idx", "left"))
+    prev, nxt = F.lag("stamp_idx").over(w), F.lead("stamp_idx").over(w)
+    marked = present.select("id", "stamp_idx", prev.alias("_prev"), nxt.alias("_next"))
+    here = F.struct(F.col("stamp_idx").alias("i"), F.lit(1).alias("listed"),
+                    F.col("_prev").isNull().cast("int").alias("added"),
+                    F.coalesce(F.col("_prev") < F.col("stamp_idx") - 1, F.lit(False)).cast("int").alias("returned"),
+                    F.lit(0).alias("removed"))
+    gone = F.col("_next").isNull() | (F.col("_next") > F.col("stamp_idx") + 1)
+    after = F.struct((F.col("stamp_idx") + 1).alias("i"), F.lit(0).alias("listed"), F.lit(0).alias("added"),
+                     F.lit(0).alias("returned"), gone.cast("int").alias("removed"))
+    parts = marked.select(F.explode(F.array(here, after)).alias("e")).select("e.*")
+    sums = parts.groupBy(F.col("i").alias("stamp_idx")).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("listed", "added", "returned", "removed")])
+    out = idx.join(sums, "stamp_idx", "left")
     return out.select("snapshot",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ("listed", "added", "returned", "removed")])
@@ -173,30 +180,34 @@ def snapshot_diff(records: DataFrame) -> DataFrame:
     """For every stamp after the first: ids added, removed or changed since
     the previous stamp.
 
-    Each id's appearances are paired with the stamp before and after it in
-    one per-id window; no join between whole snapshots is needed.
+    Each id's appearances are paired with the stamps before and after them
+    in one per-id window, and every appearance emits its events (added or
+    changed at its stamp, removed at the next stamp) in the same pass.
     """
     idx = stamp_index(records)
     app = appearances(records).join(idx, "snapshot")
     w = Window.partitionBy("id").orderBy("stamp_idx")
-    m = app.select("id", "snapshot", "stamp_idx",
+    m = app.select("id", "stamp_idx",
                    F.lag("stamp_idx").over(w).alias("_prev_idx"),
                    F.lead("stamp_idx").over(w).alias("_next_idx"),
                    *[F.col(c).alias(f"_cur_{c}") for c in VERSION_COLUMNS],
                    *[F.lag(c).over(w).alias(f"_prev_{c}") for c in VERSION_COLUMNS])
-    prev_names = idx.select(F.col("stamp_idx").alias("_pi"), F.col("snapshot").alias("_ps"))
-    stamp_names = idx.select(F.col("stamp_idx").alias("_si"), F.col("snapshot").alias("_ss"))
-    consecutive = F.col("_prev_idx") == F.col("stamp_idx") - 1
-    added = m.where((F.col("stamp_idx") > 1) & ~F.coalesce(consecutive, F.lit(False)))
-    added = added.select(F.col("stamp_idx").alias("_si"), "id", F.lit("added").alias("change"))
-    changed = m.where(F.coalesce(consecutive, F.lit(False)) & _differs(VERSION_COLUMNS, "_cur_", "_prev_"))
-    changed = changed.select(F.col("stamp_idx").alias("_si"), "id", F.lit("changed").alias("change"))
-    gone = m.where(F.col("_next_idx").isNull() | (F.col("_next_idx") > F.col("stamp_idx") + 1))
-    removed = gone.select((F.col("stamp_idx") + 1).alias("_si"), "id", F.lit("removed").alias("change"))
-    events = added.unionByName(changed).unionByName(removed)
-    # Removal after the last stamp has no stamp to report in: the inner join drops it.
-    out = events.join(stamp_names, "_si").join(prev_names, F.col("_pi") == F.col("_si") - 1)
-    return out.select(F.col("_ss").alias("snapshot"), F.col("_ps").alias("previous_snapshot"), "id", "change")
+    consecutive = F.coalesce(F.col("_prev_idx") == F.col("stamp_idx") - 1, F.lit(False))
+    gone = F.col("_next_idx").isNull() | (F.col("_next_idx") > F.col("stamp_idx") + 1)
+
+    def event(cond, at, change):
+        return F.when(cond, F.struct(at.alias("_si"), F.lit(change).alias("change")))
+
+    events = F.array(
+        event((F.col("stamp_idx") > 1) & ~consecutive, F.col("stamp_idx"), "added"),
+        event(consecutive & _differs(VERSION_COLUMNS, "_cur_", "_prev_"), F.col("stamp_idx"), "changed"),
+        event(gone, F.col("stamp_idx") + 1, "removed"))
+    flat = (m.select("id", F.explode(F.filter(events, lambda e: e.isNotNull())).alias("e"))
+            .select("id", "e._si", "e.change"))
+    names = idx.select(F.col("stamp_idx").alias("_si"), F.col("snapshot"),
+                       F.lag("snapshot").over(Window.orderBy("stamp_idx")).alias("previous_snapshot"))
+    # A removal after the last stamp has no stamp to report in: the inner join drops it.
+    return flat.join(names, "_si").select("snapshot", "previous_snapshot", "id", "change")
 
 
 SNAPSHOT_DIFF_SQL = f"""
@@ -223,6 +234,7 @@ def directory_history(records: DataFrame) -> DataFrame:
     w = Window.partitionBy("id").orderBy("snapshot")
     app = appearances(records)
     marked = app.select("id", "snapshot", *VERSION_COLUMNS,
+                        F.max("snapshot").over(Window.partitionBy("id")).alias("_last"),
                         F.lag("snapshot").over(w).alias("_prev_snapshot"),
                         *[F.lag(c).over(w).alias(f"_prev_{c}") for c in VERSION_COLUMNS])
     starts = F.col("_prev_snapshot").isNull() | _differs(VERSION_COLUMNS, "", "_prev_")
@@ -233,9 +245,7 @@ def directory_history(records: DataFrame) -> DataFrame:
         F.row_number().over(wv).alias("version"),
         F.col("snapshot").alias("valid_from"),
         F.lead("snapshot").over(wv).alias("valid_to"),
-        "name", "type", "city", "state", "phone")
-    last_seen = app.groupBy("id").agg(F.max("snapshot").alias("_last"))
-    out = out.join(last_seen, "id")
+        "name", "type", "city", "state", "phone", "_last")
     current = F.col("valid_to").isNull() & (F.col("_last") == F.lit(newest))
     return out.select("id", F.col("version").cast("int"), "valid_from", "valid_to",
                       current.alias("is_current"), "name", "type", "city", "state", "phone")

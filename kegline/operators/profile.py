@@ -18,9 +18,12 @@ def snapshot_counts(records: DataFrame) -> DataFrame:
     (rows minus distinct rows over all columns) and the landing time range.
 
     Rows are first collapsed to distinct rows with their multiplicity, so
-    every later aggregate reads the smaller table.
+    every later aggregate reads the smaller table.  One shuffle by
+    (snapshot, id) serves both the distinct-row grouping and the distinct-id
+    count; only the per-snapshot partials cross a second shuffle.
     """
-    distinct_rows = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_n"))
+    by_pair = records.repartition("snapshot", "id")
+    distinct_rows = by_pair.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_n"))
     return distinct_rows.groupBy("snapshot").agg(
         F.sum("_n").alias("n_rows"),
         F.count_distinct("id").alias("n_ids"),
