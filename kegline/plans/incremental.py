@@ -57,7 +57,10 @@ def read_silver(spark: SparkSession, silver_root: str, state_root: str,
     runs = committed_runs(spark, state_root)
     if not runs:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{silver_root.rstrip('/')}/run={r}" for r in runs])
+    paths = [f"{silver_root.rstrip('/')}/run={r}" for r in runs]
+    with_run = spark.read.schema(T.StructType(schema.fields + [T.StructField("run", T.StringType())])).option(
+        "basePath", silver_root).parquet(*paths)
+    return with_run.select(*schema.fieldNames())
 
 
 def read_gold(spark: SparkSession, gold_root: str, state_root: str,
