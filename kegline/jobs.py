@@ -315,7 +315,7 @@ def snapshot_landing(spark, data_dir):
     return scan_snapshots(spark, f"{root}/snapshot=*", schema=tables.RECORD_SCHEMA).select(*tables.RECORD_COLUMNS)
 
 
-# Reference SQL of the written-and-read-back jobs above.
+# Equivalent SQL of the written-and-read-back jobs above.
 RAW_ARCHIVE_SQL = "SELECT * FROM snapshot_records"
 SNAPSHOT_LANDING_SQL = "SELECT * FROM snapshot_records"
 SILVER_BY_STATE_SQL = """

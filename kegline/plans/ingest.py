@@ -1,7 +1,7 @@
 """Ingestion: page responses to a bronze snapshot, and the daily run.
 
 A run's responses (from ``kegline.sources.http`` or a recorded log) are
-judged per request with the retry rule of ``kegline.operators.fetchlog``.
+assessed per request with the retry rule of ``kegline.operators.fetchlog``.
 Accepted bodies are decoded and landed as one bronze snapshot under the
 run stamp; failed requests are reported, and a run with any failure is
 marked failed.  The daily run refreshes silver and gold only after a fully
@@ -42,7 +42,7 @@ class FetchResult:
 
 def fetch_to_bronze(requests: DataFrame, responses: DataFrame, bronze_root: str,
                     runs: Iterable[str] | None = None, retries: int = 3) -> FetchResult:
-    """Judge, decode and land the responses of ``runs`` (default: every run).
+    """Assess, decode and land the responses of ``runs`` (default: every run).
 
     Each run lands as ``<bronze_root>/snapshot=<run_stamp>``, keeping null
     fields; an existing stamp is refused before anything is written.  The
@@ -62,8 +62,8 @@ def fetch_to_bronze(requests: DataFrame, responses: DataFrame, bronze_root: str,
     (outcomes.select("request_id", "run_stamp", "page", "attempts", "succeeded", "n_records",
                      F.col("last_status").cast("int").alias("last_status"), "body")
      .write.mode("errorifexists").parquet(f"{report_path}/outcomes"))
-    judged = spark.read.parquet(f"{report_path}/outcomes")
-    per_run = judged.groupBy("run_stamp").agg(
+    outcomes_read = spark.read.parquet(f"{report_path}/outcomes")
+    per_run = outcomes_read.groupBy("run_stamp").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count(F.when(~F.col("succeeded"), F.lit(1))).alias("n_failed"))
     per_run = per_run.withColumn("status", F.when(F.col("n_failed") > 0, "failed").otherwise("succeeded"))
@@ -71,11 +71,11 @@ def fetch_to_bronze(requests: DataFrame, responses: DataFrame, bronze_root: str,
     failed_runs = sorted(r[0] for r in spark.read.parquet(f"{report_path}/runs")
                          .where(F.col("status") == "failed").select("run_stamp").collect())
 
-    records = fetchlog.decode_records(judged.where("succeeded"), ["run_stamp", "request_id", "page"])
+    records = fetchlog.decode_records(outcomes_read.where("succeeded"), ["run_stamp", "request_id", "page"])
     landed = records.drop("position").withColumnRenamed("run_stamp", "snapshot")
     if stamps:
         land_snapshots(landed, bronze_root)
-    failures = judged.where(~F.col("succeeded")).select("request_id", "run_stamp", "page", "attempts", "last_status")
+    failures = outcomes_read.where(~F.col("succeeded")).select("request_id", "run_stamp", "page", "attempts", "last_status")
     return FetchResult(stamps, failed_runs, failures, report_path)
 
 

@@ -1,7 +1,7 @@
 """Alerts for page requests that finally failed, from a stream of responses.
 
 Responses are appended to a log table batch by batch (exactly once); the
-requests touched by a batch are judged over the whole log with the retry
+requests touched by a batch are assessed over the whole log with the retry
 rule of ``kegline.operators.fetchlog``.  A request that used all its
 attempts without an accepted answer, or whose last attempt was status 200
 with a body that is not a JSON array, gets one alert; the alert table is
@@ -35,7 +35,7 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
-def _judge(requests: DataFrame, log: DataFrame, retries: int, final: bool) -> DataFrame:
+def _failed(requests: DataFrame, log: DataFrame, retries: int, final: bool) -> DataFrame:
     out = request_outcomes(requests, log, retries)
     bad_body = (F.col("last_status") == 200) & ~F.col("succeeded")
     exhausted = (F.col("attempts") >= retries + 1) & ~F.col("succeeded")
@@ -56,7 +56,7 @@ def stream_fetch_alerts(spark: SparkSession, responses_folder: str, requests: Da
         log = read_epochs(session, log_root, LOG_SCHEMA)
         touched = requests.join(batch.select("request_id").distinct(), "request_id", "left_semi")
         raised = read_epochs(session, alerts_root, ALERT_SCHEMA, before=epoch_id).select("request_id")
-        new = _judge(touched, log, retries, final=False).join(raised, "request_id", "left_anti")
+        new = _failed(touched, log, retries, final=False).join(raised, "request_id", "left_anti")
         write_epoch(new, alerts_root, epoch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -69,7 +69,7 @@ def close_alerts(spark: SparkSession, requests: DataFrame, log_root: str, alerts
     accepted answer that has not been alerted yet."""
     log = read_epochs(spark, log_root, LOG_SCHEMA)
     raised = read_epochs(spark, alerts_root, ALERT_SCHEMA).select("request_id")
-    new = _judge(requests, log, retries, final=True).join(raised, "request_id", "left_anti")
+    new = _failed(requests, log, retries, final=True).join(raised, "request_id", "left_anti")
     write_epoch(new, alerts_root, epoch_id)
 
 
