@@ -146,18 +146,19 @@ def location_clusters(records: DataFrame, k: int = 20, seed: int = 7, stamp: str
     km = KMeans(k=min(k, n_points), seed=seed, featuresCol="features", maxIter=50, tol=1e-9)
     model = km.fit(vec.withColumn("features", array_to_vector("_a")))
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    assigned = points.withColumn("cluster", _nearest(centers)).checkpoint()
     for _ in range(max_rounds):
-        means = assigned.groupBy("cluster").agg(F.avg("lat").alias("mlat"), F.avg("lon").alias("mlon")).collect()
+        # Assignment is a function of the centers alone, so each round is one
+        # partial aggregate of k groups plus one filter, with no join.
+        means = (points.withColumn("cluster", _nearest(centers)).groupBy("cluster")
+                 .agg(F.avg("lat").alias("mlat"), F.avg("lon").alias("mlon")).collect())
         by_cluster = {r["cluster"]: (r["mlat"], r["mlon"]) for r in means}
         # Clusters that lost all points keep their center, so indices stay stable.
-        centers = [by_cluster.get(i, centers[i]) for i in range(len(centers))]
-        moved = points.withColumn("cluster", _nearest(centers)).checkpoint()
-        changed = (moved.alias("m").join(assigned.alias("a"), "id")
-                   .where(F.col("m.cluster") != F.col("a.cluster")).limit(1).count())
-        assigned = moved
-        if changed == 0:
+        updated = [by_cluster.get(i, centers[i]) for i in range(len(centers))]
+        moved = points.where(_nearest(updated) != _nearest(centers)).limit(1).count()
+        centers = updated
+        if moved == 0:
             break
+    assigned = points.withColumn("cluster", _nearest(centers))
     center_rows = spark.createDataFrame([(i, c[0], c[1]) for i, c in enumerate(centers)],
                                         "cluster int, center_lat double, center_lon double")
     return assigned.join(center_rows, "cluster").select("id", F.col("cluster").cast("int"), "center_lat", "center_lon")

@@ -72,26 +72,42 @@ def _blank_test(name: str, dtype: T.DataType):
     return F.lit(False)
 
 
+def _as_text(field: T.StructField):
+    """A text form of a value that keeps distinct values distinct."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(c)
+    return c.cast("string")
+
+
 def null_profile(records: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, blank values and distinct non-NULL values.
 
-    One aggregation computes every column's figures; the result is turned
-    into one row per column afterwards.
+    Counts of NULL and blank values come from one global aggregate.  For
+    the distinct counts every row is unpivoted into (column, value) pairs
+    that are de-duplicated with a map-side partial aggregate, so the shuffle
+    carries each distinct value once per task instead of one widened copy
+    of the row per column.
     """
+    fields = records.schema.fields
     aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, field in enumerate(records.schema.fields):
+    for i, field in enumerate(fields):
         c = F.col(field.name)
-        aggs += [
-            F.count(F.when(c.isNull(), F.lit(1))).alias(f"n_null_{i}"),
-            F.count(F.when(_blank_test(field.name, field.dataType), F.lit(1))).alias(f"n_blank_{i}"),
-            F.count_distinct(c).alias(f"n_distinct_{i}"),
-        ]
+        aggs += [F.count(F.when(c.isNull(), F.lit(1))).alias(f"n_null_{i}"),
+                 F.count(F.when(_blank_test(field.name, field.dataType), F.lit(1))).alias(f"n_blank_{i}")]
     wide = records.agg(*aggs)
-    rows = [F.struct(F.lit(f.name).alias("column"), F.col("n_rows").alias("n_rows"),
-                     F.col(f"n_null_{i}").alias("n_null"), F.col(f"n_blank_{i}").alias("n_blank"),
-                     F.col(f"n_distinct_{i}").alias("n_distinct"))
-            for i, f in enumerate(records.schema.fields)]
-    return wide.select(F.inline(F.array(*rows)))
+    counts = wide.select(F.inline(F.array(*[
+        F.struct(F.lit(f.name).alias("column"), F.col("n_rows").alias("n_rows"),
+                 F.col(f"n_null_{i}").alias("n_null"), F.col(f"n_blank_{i}").alias("n_blank"))
+        for i, f in enumerate(fields)])))
+    pairs = records.select(F.explode(F.array(*[
+        F.struct(F.lit(f.name).alias("column"), _as_text(f).alias("value")) for f in fields])).alias("p"))
+    distinct = (pairs.select("p.column", "p.value").where(F.col("value").isNotNull())
+                .distinct().groupBy("column")
+                .agg(F.count(F.lit(1)).alias("n_distinct")))
+    out = counts.join(distinct, "column", "left")
+    return out.select("column", "n_rows", "n_null", "n_blank",
+                      F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint").alias("n_distinct"))
 
 
 def _null_profile_sql() -> str:
