@@ -6,8 +6,6 @@ normalization function, so that one is an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,10 +39,18 @@ def standardize(c) -> Column:
     return F.nullif(cleaned, F.lit(""))
 
 
-@F.pandas_udf(T.StringType())
-def nfc(values: pd.Series) -> pd.Series:
+def _nfc_udf():
+    # Built in a closure so Python workers receive the function itself and
+    # need only the standard library and pandas.
+    def to_nfc(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
+        return values.map(lambda v: ud.normalize("NFC", v) if isinstance(v, str) else v)
+    return F.pandas_udf(to_nfc, T.StringType())
+
+
+def nfc(c) -> Column:
     """Unicode NFC form of each value (NULL stays NULL)."""
-    return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+    return _nfc_udf()(_col(c))
 
 
 def standardize_nfc(c) -> Column:

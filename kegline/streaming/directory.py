@@ -1,9 +1,10 @@
 """Streaming listing versions and the current directory.
 
-Both are ``foreachBatch`` queries: within a batch the preferred row is
-chosen with ordinary window functions, and the result is merged with what
-earlier batches committed.  Replaying a batch after a restart gives the
-same epoch output, which the exactly-once sink keeps only once.
+Version de-duplication keeps its memory in the state store.  The current
+directory is a ``foreachBatch`` query: within a batch the preferred row is
+chosen with ordinary window functions and merged with what earlier batches
+committed; replaying a batch after a restart gives the same epoch output,
+which the exactly-once sink keeps only once.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kegline.operators.versions import TIE_COLUMNS, one_row_per
 from kegline.streaming.layers import _run, read_bronze_stream
@@ -31,28 +33,64 @@ def earliest_first(columns: list[str]) -> list[Column]:
             + [F.col(c).asc_nulls_first() for c in TIE_COLUMNS if c in columns])
 
 
-def stream_dedupe_versions(spark: SparkSession, bronze_folder: str, out_root: str, checkpoint: str,
+def _emit_first(columns: list[str]):
+    """Per (id, update time): emit the earliest row once; the state marks
+    versions already emitted.  Self-contained, so Python workers need
+    nothing but pandas."""
+    order = ["landed_at", "snapshot"] + [c for c in TIE_COLUMNS if c in columns]
+    out_columns = VERSION_SCHEMA.fieldNames()
+
+    def presence_key(value):
+        # NULL first, then values in order; lists compare element-wise.
+        if value is None:
+            return (0,)
+        if isinstance(value, str):
+            return (1, value)
+        if hasattr(value, "__len__"):
+            return (1, tuple(value))
+        if value != value:
+            return (0,)
+        return (1, value)
+
+    def run(key, batches, state):
+        import pandas
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        best, best_key = None, None
+        for pdf in batches:
+            for rec in pdf.to_dict("records"):
+                k = tuple(presence_key(rec[c]) for c in order)
+                if best_key is None or k < best_key:
+                    best, best_key = rec, k
+        if best is None:
+            return
+        state.update((True,))
+        yield pandas.DataFrame([{c: best[c] for c in out_columns}])
+    return run
+
+
+def stream_dedupe_versions(spark: SparkSession, bronze_folder: str, out_path: str, checkpoint: str,
                            trigger_once: bool = True) -> StreamingQuery:
     """Emit each listing version (id, update time) once, from its earliest
-    row; repeats and re-listings in later files are dropped.  The emitted
-    versions are the deduplication state, kept across restarts."""
-    stream = read_bronze_stream(spark, bronze_folder)
-
-    def emit(batch: DataFrame, epoch_id: int) -> None:
-        w = Window.partitionBy("id", "updated_at").orderBy(*earliest_first(batch.columns))
-        first = batch.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-        seen = read_epochs(batch.sparkSession, out_root, VERSION_SCHEMA, before=epoch_id)
-        seen_keys = seen.select("id", "updated_at")
-        new = first.join(seen_keys, (first["id"] == seen_keys["id"])
-                         & first["updated_at"].eqNullSafe(seen_keys["updated_at"]), "left_anti")
-        write_epoch(new.select(*VERSION_SCHEMA.fieldNames()), out_root, epoch_id)
+    row; repeats and re-listings in later files are dropped.
 
-    writer = stream.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
+    Which versions were emitted is kept in the query's state store, keyed
+    by version, so each batch only touches the keys it carries; the output
+    is an append-only file sink committed with the checkpoint.
+    """
+    stream = read_bronze_stream(spark, bronze_folder)
+    firsts = stream.groupBy("id", "updated_at").applyInPandasWithState(
+        _emit_first(stream.columns), VERSION_SCHEMA, T.StructType([T.StructField("emitted", T.BooleanType())]),
+        "append", GroupStateTimeout.NoTimeout)
+    writer = (firsts.writeStream.format("parquet").option("path", out_path)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
     return _run(writer, trigger_once)
 
 
-def read_versions(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_epochs(spark, out_root, VERSION_SCHEMA)
+def read_versions(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.schema(VERSION_SCHEMA).parquet(out_path)
 
 
 CURRENT_SCHEMA = T.StructType([
