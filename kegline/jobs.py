@@ -404,3 +404,15 @@ def listing_entity_resolution(spark, data_dir):
     path = new_path(spark, "entities")
     write_keyed(matching.entity_resolution(_records(spark, data_dir)), path, ["id"])
     return read_parquet(spark, path)
+
+
+def silver_file_stats(spark, data_dir):
+    """Files, rows and bytes per city partition of freshly written silver."""
+    silver_root = new_path(spark, "silver")
+    layers.bronze_to_silver(curate.curate(_records(spark, data_dir)), silver_root, ["city"])
+    return layers.silver_file_stats(spark, silver_root)
+
+
+def fetch_latency_report(spark, data_dir):
+    """Per run and shard: schedule-to-answer times and first-try share."""
+    return fetchlog.fetch_latency(tables.fetch_requests(spark, data_dir), tables.api_responses(spark, data_dir))

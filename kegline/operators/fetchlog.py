@@ -241,3 +241,32 @@ SELECT g.run_stamp, g.shard, n_pages, n_succeeded, n_failed, n_records, last_ful
           AND s.page < g.last_full_page AND s.n_records < s.per_page) AS n_short,
        first_empty_page
 FROM g"""
+
+
+def fetch_latency(requests: DataFrame, responses: DataFrame, retries: int = 3) -> DataFrame:
+    """Per (run, shard): requests, accepted requests, the share accepted on
+    the first try, and the mean and worst seconds from a request's schedule
+    to its accepted answer; to watch the source API slowing down."""
+    out = request_outcomes(requests, responses, retries).withColumn("shard", shard_of("url"))
+    wait_us = F.unix_micros("received_at") - F.unix_micros("scheduled_at")
+    ok_wait = F.when(F.col("succeeded"), wait_us / 1_000_000.0)
+    return out.groupBy("run_stamp", "shard").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count(F.when(F.col("succeeded"), F.lit(1))).alias("n_succeeded"),
+        (F.count(F.when(F.col("succeeded") & (F.col("attempts") == 1), F.lit(1))) / F.count(F.lit(1)))
+        .alias("first_try_share"),
+        F.avg(ok_wait).alias("mean_wait_s"),
+        F.max(ok_wait).alias("max_wait_s"))
+
+
+FETCH_LATENCY_REPORT_SQL = OUTCOMES_SQL.replace(
+    "o AS (SELECT q.*, coalesce(l.attempts, 0) AS attempts,",
+    "o AS (SELECT q.*, l.received_at, coalesce(l.attempts, 0) AS attempts,").replace(
+    "l AS (SELECT a.request_id, a.attempts, r.status, r.body FROM a",
+    "l AS (SELECT a.request_id, a.attempts, r.status, r.body, r.received_at FROM a") + """
+SELECT run_stamp, nullif(regexp_extract(url, '[?&]shard=([^&#]*)', 1), '') AS shard, count(*) AS n_requests,
+       count(*) FILTER (WHERE succeeded) AS n_succeeded,
+       count(*) FILTER (WHERE succeeded AND attempts = 1) / count(*) AS first_try_share,
+       avg((epoch_us(received_at) - epoch_us(scheduled_at)) / 1000000.0) FILTER (WHERE succeeded) AS mean_wait_s,
+       max((epoch_us(received_at) - epoch_us(scheduled_at)) / 1000000.0) FILTER (WHERE succeeded) AS max_wait_s
+FROM o GROUP BY 1, 2"""

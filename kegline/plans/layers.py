@@ -168,3 +168,18 @@ def files_per_partition(spark: SparkSession, path: str, partition_by: Iterable[s
     df = spark.read.schema(layer_schema(CURATED_COLUMNS, keys)).parquet(path)
     return (df.select(*keys, F.col("_metadata.file_path").alias("_f"))
             .groupBy(*keys).agg(F.count_distinct("_f").alias("n_files")))
+
+
+def silver_file_stats(spark: SparkSession, silver_root: str, partition_by: Iterable[str] = ("city",)) -> DataFrame:
+    """Files, rows and bytes per partition of the current silver, to decide
+    when compaction is due.  Reads only file metadata columns and the
+    partition values, never the row contents."""
+    keys = list(partition_by)
+    current = versioned.current_path(spark, silver_root)
+    if current is None:
+        raise FileNotFoundError(f"no silver at {silver_root}")
+    df = spark.read.schema(layer_schema(CURATED_COLUMNS, keys)).parquet(current)
+    per_file = (df.select(*keys, F.col("_metadata.file_path").alias("_f"), F.col("_metadata.file_size").alias("_b"))
+                .groupBy(*keys, "_f").agg(F.count(F.lit(1)).alias("_n"), F.max("_b").alias("_b")))
+    return per_file.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("_n").alias("n_rows"), F.sum("_b").alias("n_bytes"))

@@ -84,3 +84,15 @@ def test_failed_run_alerts_and_keeps_the_layers(spark, scratch):
     assert result.refreshed is None and alerts and "[2]" in alerts[0]
     assert versioned.current_path(spark, gold) == before
     assert gold_of(read_gold(spark, gold).collect()) == {("micro", "X"): 1}
+
+
+def test_silver_file_stats_cover_every_row(spark, scratch):
+    from pyspark.sql import functions as F
+    from kegline.plans.layers import bronze_to_silver, silver_file_stats
+    rows = spark.createDataFrame([(f"n{i}", "micro", ["A", "B", ""][i % 3], "S") for i in range(30)],
+                                 "name string, type string, city string, state string")
+    bronze_to_silver(rows.repartition(3), f"{scratch}/silver")
+    stats = silver_file_stats(spark, f"{scratch}/silver")
+    total = stats.agg(F.sum("n_rows"), F.min("n_files"), F.min("n_bytes")).first()
+    assert total[0] == 30 and total[1] >= 1 and total[2] > 0
+    assert {r[0] for r in stats.select("city").collect()} == {"A", "B", None}
