@@ -1,23 +1,21 @@
 """Streaming listing versions and the current directory.
 
 Version de-duplication keeps its memory in the state store.  The current
-directory is a ``foreachBatch`` query: within a batch the preferred row is
-chosen with ordinary window functions and merged with what earlier batches
-committed; replaying a batch after a restart gives the same epoch output,
-which the exactly-once sink keeps only once.
+directory keeps the preferred row of each id in the state store and
+appends the ids that changed, exactly once per batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from kegline.operators.versions import TIE_COLUMNS, one_row_per
+from kegline.operators.versions import TIE_COLUMNS
 from kegline.streaming.layers import _run, read_bronze_stream
-from kegline.streaming.sinks import committed_epochs, epoch_path, read_epochs, read_latest_epoch, write_epoch
+from kegline.streaming.sinks import read_epochs, write_epoch
 
 VERSION_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("updated_at", T.TimestampType()),
@@ -27,12 +25,6 @@ VERSION_SCHEMA = T.StructType([
 ])
 
 
-def earliest_first(columns: list[str]) -> list[Column]:
-    """Earliest landing first, then smallest stamp, then smallest fields."""
-    return ([F.col("landed_at").asc_nulls_first(), F.col("snapshot").asc_nulls_first()]
-            + [F.col(c).asc_nulls_first() for c in TIE_COLUMNS if c in columns])
-
-
 def _emit_first(columns: list[str]):
     """Per (id, update time): emit the earliest row once; the state marks
     versions already emitted.  Self-contained, so Python workers need
@@ -107,35 +99,52 @@ CURRENT_SCHEMA = T.StructType([
 ])
 
 
+_WORST = (1 << 63) - 1
+
+
+def preference_key(columns: list[str]) -> Column:
+    """A key whose smallest value is the preferred row of an id: the
+    greatest stamp (stamps are %Y%m%d%H%M%S digits), then the latest update
+    time (NULL oldest), then the latest landing time, then the smallest
+    remaining fields, NULL first."""
+    def newest_first(col: Column) -> Column:
+        return F.coalesce(-col, F.lit(_WORST))
+    parts = [newest_first(F.col("snapshot").try_cast("long")).alias("s"),
+             newest_first(F.unix_micros("updated_at")).alias("u"),
+             newest_first(F.unix_micros("landed_at")).alias("l")]
+    parts += [F.col(c).alias(c) for c in TIE_COLUMNS if c in columns]
+    return F.struct(*parts)
+
+
 def stream_current_directory(spark: SparkSession, bronze_folder: str, table_root: str, checkpoint: str,
                              trigger_once: bool = True) -> StreamingQuery:
-    """Upsert each arriving batch into a directory keyed by id; the kept row
-    comes from the greatest stamp, so a late page of an older snapshot
-    never replaces newer data."""
+    """Keep the directory up to date as bronze files arrive; the kept row
+    of an id comes from its greatest stamp, so a late page of an older
+    snapshot never replaces newer data.
+
+    The preferred row per id lives in the query's state store (one
+    ``min_by`` per id, kept across restarts).  Each batch appends only the
+    ids whose row changed, exactly once per batch; readers take the
+    preferred row per id over all appended changes.
+    """
     stream = read_bronze_stream(spark, bronze_folder)
+    kept = stream.groupBy("id").agg(
+        F.min_by(F.struct(*[c for c in stream.columns if c != "id"]), preference_key(stream.columns)).alias("r"))
+    changes = kept.select("id", F.col("r.snapshot").alias("last_snapshot"),
+                          *[F.col(f"r.{c}").alias(c) for c in CURRENT_SCHEMA.fieldNames()[2:]])
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        session = batch.sparkSession
-        incoming = batch.withColumnRenamed("snapshot", "last_snapshot").select(*CURRENT_SCHEMA.fieldNames())
-        names = CURRENT_SCHEMA.fieldNames()
-        current = read_epochs_before(session, table_root, epoch_id)
-        both = current.unionByName(incoming)
-        kept = one_row_per(both.withColumnRenamed("last_snapshot", "snapshot"), ["id"],
-                           first=[F.col("snapshot").desc()]).withColumnRenamed("snapshot", "last_snapshot")
-        write_epoch(kept.select(*names), table_root, epoch_id)
-
-    writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    return _run(writer, trigger_once)
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        write_epoch(batch.select(*CURRENT_SCHEMA.fieldNames()), table_root, epoch_id)
 
-
-def read_epochs_before(spark: SparkSession, table_root: str, epoch_id: int) -> DataFrame:
-    """The table as of the last epoch committed before ``epoch_id``."""
-    names = [n for n in committed_epochs(spark, table_root) if n < f"{epoch_id:012d}"]
-    if not names:
-        return spark.createDataFrame([], CURRENT_SCHEMA)
-    return spark.read.schema(CURRENT_SCHEMA).parquet(epoch_path(table_root, names[-1]))
+    writer = (changes.writeStream.outputMode("update").foreachBatch(append)
+              .option("checkpointLocation", checkpoint))
+    return _run(writer, trigger_once)
 
 
 def read_current_directory(spark: SparkSession, table_root: str) -> DataFrame:
-    return read_latest_epoch(spark, table_root, CURRENT_SCHEMA).select(
-        "id", "last_snapshot", "name", "type", "city", "state", "updated_at")
+    """The directory: the preferred appended row of every id."""
+    changes = read_epochs(spark, table_root, CURRENT_SCHEMA).withColumnRenamed("last_snapshot", "snapshot")
+    best = changes.groupBy("id").agg(
+        F.min_by(F.struct(*[c for c in changes.columns if c != "id"]), preference_key(changes.columns)).alias("r"))
+    return best.select("id", F.col("r.snapshot").alias("last_snapshot"), "r.name", "r.type", "r.city", "r.state",
+                       "r.updated_at")
