@@ -17,7 +17,7 @@ from kegline import tables
 from kegline.operators import (
     curate, fetchlog, history, learning, matching, profile, quality, reports, sketches,
 )
-from kegline.plans import layers
+from kegline.plans import ingest, layers, merge
 from kegline.session import new_path
 from kegline.sources import versioned
 from kegline.sources.parquet import read_parquet, write_archive, write_keyed, write_parquet
@@ -385,17 +385,15 @@ def location_clusters(spark, data_dir):
 
 def directory_merge(spark, data_dir):
     """Directory table upserted once per snapshot in stamp order."""
-    from kegline.plans.merge import merge_all
-    return merge_all(_records(spark, data_dir), new_path(spark, "directory-merge"))
+    return merge.merge_all(_records(spark, data_dir), new_path(spark, "directory-merge"))
 
 
 def fetch_to_bronze(spark, data_dir):
     """Every run's accepted pages decoded and landed under the run stamp,
     read back; the response log serves as the transport."""
-    from kegline.plans.ingest import fetch_to_bronze as land_runs, read_landed
     root = new_path(spark, "bronze-fetch")
-    result = land_runs(tables.fetch_requests(spark, data_dir), tables.api_responses(spark, data_dir), root)
-    return read_landed(spark, root, result.stamps)
+    result = ingest.fetch_to_bronze(tables.fetch_requests(spark, data_dir), tables.api_responses(spark, data_dir), root)
+    return ingest.read_landed(spark, root, result.stamps)
 
 
 def listing_entity_resolution(spark, data_dir):
