@@ -414,3 +414,18 @@ def silver_file_stats(spark, data_dir):
 def fetch_latency_report(spark, data_dir):
     """Per run and shard: schedule-to-answer times and first-try share."""
     return fetchlog.fetch_latency(tables.fetch_requests(spark, data_dir), tables.api_responses(spark, data_dir))
+
+
+def status_gate(spark, data_dir):
+    """The accepted side of the status gate (final status 200), strict mode off."""
+    accepted, _ = fetchlog.status_gate(tables.fetch_requests(spark, data_dir), tables.api_responses(spark, data_dir),
+                                       strict=False)
+    return accepted
+
+
+def project_columns(spark, data_dir):
+    """name, type, city and state of every bronze record, nothing filtered."""
+    return curate.project(_records(spark, data_dir))
+
+
+PROJECT_COLUMNS_SQL = "SELECT name, type, city, state FROM snapshot_records"

@@ -270,3 +270,29 @@ SELECT run_stamp, nullif(regexp_extract(url, '[?&]shard=([^&#]*)', 1), '') AS sh
        avg((epoch_us(received_at) - epoch_us(scheduled_at)) / 1000000.0) FILTER (WHERE succeeded) AS mean_wait_s,
        max((epoch_us(received_at) - epoch_us(scheduled_at)) / 1000000.0) FILTER (WHERE succeeded) AS max_wait_s
 FROM o GROUP BY 1, 2"""
+
+
+class StatusGateFailed(RuntimeError):
+    """A strict status gate found requests without an accepted answer."""
+
+
+def status_gate(requests: DataFrame, responses: DataFrame, strict: bool = True,
+                retries: int = 3) -> tuple[DataFrame, DataFrame]:
+    """Split requests into the accepted side (final status 200) and the
+    rejected side (any other final status, a failed connection or no
+    answer).  In strict mode a non-empty rejected side raises, naming a few
+    request ids, so nothing downstream runs on a partial fetch."""
+    out = request_outcomes(requests, responses, retries)
+    ok = F.coalesce(F.col("last_status") == OK_STATUS, F.lit(False))
+    columns = ["request_id", "run_stamp", "page", "attempts", F.col("last_status").cast("int").alias("status")]
+    accepted, rejected = out.where(ok).select(*columns), out.where(~ok).select(*columns)
+    if strict:
+        sample = [r[0] for r in rejected.select("request_id").limit(10).collect()]
+        if sample:
+            raise StatusGateFailed(f"requests without status 200, e.g. {sample}")
+    return accepted, rejected
+
+
+STATUS_GATE_SQL = OUTCOMES_SQL + """
+SELECT request_id, run_stamp, page, CAST(attempts AS INTEGER) AS attempts, last_status AS status
+FROM o WHERE last_status = 200"""

@@ -1,5 +1,6 @@
 """Fetching, the status gate, decoding and quarantine on made-up responses."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from kegline.operators import fetchlog
@@ -132,3 +133,11 @@ def test_attempt_stats_counts_copies_once(spark):
     assert stats[(2, None)] == 1
     assert sum(stats.values()) == 11
     assert F is not None
+
+
+def test_status_gate_sides_and_strict_mode(spark):
+    accepted, rejected = fetchlog.status_gate(request_table(spark), response_log(spark), strict=False)
+    assert sorted(r.request_id for r in accepted.collect()) == [1, 3, 4, 5, 6]
+    assert sorted((r.request_id, r.status) for r in rejected.collect()) == [(2, 504), (7, None)]
+    with pytest.raises(fetchlog.StatusGateFailed):
+        fetchlog.status_gate(request_table(spark), response_log(spark), strict=True)
