@@ -97,7 +97,8 @@ def stream_late_windows(spark: SparkSession, bronze_folder: str, counts_root: st
     """
     stream = read_bronze_stream(spark, bronze_folder)
     event = stamp_to_timestamp("snapshot")
-    start = F.date_trunc("day", event)
+    # UTC days whatever the session time zone: whole days since the epoch.
+    start = F.timestamp_seconds(F.floor(F.unix_seconds(event) / 86400) * 86400)
     end = start + F.expr("INTERVAL 1 DAY")
     late_after = end + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
     marked = stream.select("*", start.alias("window_start"), end.alias("window_end"),
