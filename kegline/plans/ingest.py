@@ -11,6 +11,7 @@ successful fetch.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -58,7 +59,7 @@ def fetch_to_bronze(requests: DataFrame, responses: DataFrame, bronze_root: str,
     if taken:
         raise FileExistsError(f"runs already landed: {taken}")
 
-    report_path = f"{bronze_root.rstrip('/')}/_runs/{'_'.join(stamps) if len(stamps) <= 4 else len(stamps)}"
+    report_path = f"{bronze_root.rstrip('/')}/_runs/{stamps[-1] if stamps else 'none'}-{uuid.uuid4().hex[:12]}"
     (outcomes.select("request_id", "run_stamp", "page", "attempts", "succeeded", "n_records",
                      F.col("last_status").cast("int").alias("last_status"), "body")
      .write.mode("errorifexists").parquet(f"{report_path}/outcomes"))
