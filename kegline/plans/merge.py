@@ -68,7 +68,8 @@ def merge_snapshot(records: DataFrame, table_root: str, stamp: str) -> bool:
     rows = one_row_per(records.where(F.col("snapshot") == F.lit(stamp)), ["id"])
     merged = merge_rows(current, rows, stamp)
     vid, path = versioned.new_version(table_root, prefix=stamp)
-    write_keyed(merged, path, ["id"])
+    # Rewritten once per snapshot: hash-partitioned to skip range sampling.
+    write_keyed(merged, path, ["id"], ranged=False)
     versioned.commit(spark, table_root, vid)
     return True
 
