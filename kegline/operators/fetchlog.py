@@ -296,3 +296,20 @@ def status_gate(requests: DataFrame, responses: DataFrame, strict: bool = True,
 STATUS_GATE_SQL = OUTCOMES_SQL + """
 SELECT request_id, run_stamp, page, CAST(attempts AS INTEGER) AS attempts, last_status AS status
 FROM o WHERE last_status = 200"""
+
+
+def _element_field_sql(field: str) -> str:
+    path = f"'$[' || position || '].{field}'"
+    if field == "tags":
+        return f"CAST(json_extract(body, {path}) AS VARCHAR[]) AS tags"
+    return f"json_extract_string(body, {path}) AS {field}"
+
+
+DECODE_BODIES_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (response_id) * FROM api_responses WHERE status = 200),
+ok AS (SELECT * FROM r WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END),
+e AS (SELECT response_id, request_id, body,
+             unnest(range(CAST(json_array_length(body) AS BIGINT))) AS position FROM ok)
+SELECT response_id, request_id, CAST(position AS INTEGER) AS position,
+       {", ".join(_element_field_sql(f) for f in BODY_FIELD_NAMES)}
+FROM e"""
