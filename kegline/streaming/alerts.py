@@ -53,8 +53,10 @@ def stream_fetch_alerts(spark: SparkSession, responses_folder: str, requests: Da
     def handle(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
         write_epoch(batch, log_root, epoch_id)
-        log = read_epochs(session, log_root, LOG_SCHEMA)
-        touched = requests.join(batch.select("request_id").distinct(), "request_id", "left_semi")
+        ids = batch.select("request_id").distinct()
+        # Only the log rows of requests this batch touched are assessed.
+        log = read_epochs(session, log_root, LOG_SCHEMA).join(ids, "request_id", "left_semi")
+        touched = requests.join(ids, "request_id", "left_semi")
         raised = read_epochs(session, alerts_root, ALERT_SCHEMA, before=epoch_id).select("request_id")
         new = _failed(touched, log, retries, final=False).join(raised, "request_id", "left_anti")
         write_epoch(new, alerts_root, epoch_id)
