@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kegline.llm import language, packing, personal, quality, search, secrets
+from kegline.llm import decontamination, language, packing, personal, quality, search, secrets, sharding, simhash
 from kegline.llm.spans import joined, n_of, of_kinds
 from kegline.tables import read_table
 
@@ -16,6 +16,19 @@ def _hex_sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard, one of 64, that every document belongs to."""
+    docs = read_table(spark, data_dir, "documents")
+    return sharding.assign_shards(docs.select("doc_id", "source"), [f"shard-{i:03}" for i in range(64)], ["doc_id"])
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document belong to passages of ten words that benchmark items hold, and of which items."""
+    found = decontamination.find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        _hex_sha256(F.array_join("item_ids", ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document: counts per plain pattern, a digest of these and all spans."""
     found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
@@ -67,3 +80,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.train_quality(docs, labels.where(bucket != 2))
     return quality.score_quality(docs, model).select(
         "doc_id", F.coalesce(bucket == 2, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document and the group of near duplicates that it belongs to."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")
