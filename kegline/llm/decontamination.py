@@ -12,6 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kegline.llm.texts import without_rows
 from kegline.session import ensure_checkpoint_dir
 
 # ASCII letters and digits and all other characters beyond ASCII form words.
@@ -88,3 +89,9 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, size: int = 10, i
                                      F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
                                      F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"))
             .drop("row"))
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = 10, text_col: str = "text") -> DataFrame:
+    """``docs`` without those that hold a window of an item; see ``without_rows`` for what ``docs`` may be."""
+    return without_rows(docs, lambda rows: find_benchmark_passages(rows, items, size, "_row", text_col)
+                        .where("n_hit > 0").select("doc_id"))

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -236,13 +237,13 @@ def redact(text: str, spans: list[tuple[str, int, int]]) -> str:
 def redact_personal_data(docs: DataFrame, weights: FieldWeights, text_col: str = "text") -> DataFrame:
     """``docs`` with the personal data in its text column replaced; null texts stay null."""
     @F.pandas_udf("string")
-    def clean(texts):
+    def clean(texts: pd.Series) -> pd.Series:
         out = []
         for start in range(0, len(texts), 500):
             part = texts.iloc[start:start + 500].tolist()
             known = [t or "" for t in part]
             spans = personal_spans(known, [pattern_spans(t) for t in known], weights)
             out += [None if t is None else redact(t, s) for t, s in zip(part, spans, strict=True)]
-        return type(texts)(out, index=texts.index, dtype=object)
+        return pd.Series(out, index=texts.index, dtype=object)
 
     return docs.withColumn(text_col, clean(docs[text_col]))

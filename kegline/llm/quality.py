@@ -14,6 +14,7 @@ from itertools import combinations
 from operator import eq
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -185,3 +186,12 @@ def score_quality(docs: DataFrame, model: AdditiveModel, id_col: str = "doc_id",
     return map_texts(docs, id_col, text_col, [T.StructField("score", T.DoubleType(), False)],
                      lambda texts: [model.score(np.array([measures(t) for t in texts]).reshape(-1, len(FEATURES))).tolist()],
                      binary=True)
+
+
+def keep_good(docs: DataFrame, model: AdditiveModel, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
+    """``docs`` whose texts score at least ``threshold``."""
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.array([measures(t or b"") for t in texts]).reshape(-1, len(FEATURES))))
+
+    return docs.where(score(docs[text_col].cast("string").cast("binary")) >= threshold)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kegline.llm import decontamination, language, packing, personal, quality, search, secrets, sharding, simhash
+from kegline.llm import decontamination, language, packing, personal, quality, repeats, search, secrets, sharding, simhash
 from kegline.llm.spans import joined, n_of, of_kinds
 from kegline.tables import read_table
 
@@ -29,6 +29,12 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
                         _hex_sha256(F.array_join("item_ids", ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats text of 400 bytes or more, and a digest of what is left."""
+    found = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document: counts per plain pattern, a digest of these and all spans."""
     found = secrets.find_secrets(read_table(spark, data_dir, "documents"))

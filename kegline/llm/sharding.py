@@ -53,6 +53,6 @@ def assign_shards(docs: DataFrame, shards: list[str], keys: list[str], n_slots:
     """
     spark = docs.sparkSession
     table = spark.createDataFrame(list(enumerate(shards[i] for i in fill_table(shards, n_slots))), "_slot int, _shard string")
-    kept = [c for c in docs.columns if c != "shard"]
     slot = F.pmod(F.xxhash64(*(docs[k] for k in keys)), F.lit(n_slots)).cast("int")
-    return docs.withColumn("_slot", slot).join(F.broadcast(table), "_slot").select(*kept, F.col("_shard").alias("shard"))
+    return docs.join(F.broadcast(table), slot == table["_slot"]).select(
+        *(docs[c] for c in docs.columns if c != "shard"), table["_shard"].alias("shard"))

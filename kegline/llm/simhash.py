@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kegline.llm.texts import map_texts
+from kegline.llm.texts import map_texts, without_rows
 from kegline.operators.components import connected_components
 from kegline.session import ensure_checkpoint_dir
 
@@ -197,3 +197,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col
     groups = connected_components(near_links(copies.where("id IS NOT NULL"), distance))
     named = copies.join(groups, "id", "left").select("code", F.coalesce("component", "id").alias("component_id")).checkpoint()
     return found.join(named, "code").select("doc_id", "code", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3, text_col: str = "text") -> DataFrame:
+    """``docs`` with the first row of each group of near duplicates; see ``without_rows`` for what ``docs`` may be."""
+    return without_rows(docs, lambda rows: near_duplicates(rows, shingle, distance, "_row", text_col)
+                        .where("doc_id <> component_id").select("doc_id"))

@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kegline.session import ensure_checkpoint_dir
+
 # Texts handed to a function at once; keeps a worker's memory small even when
 # a batch holds many very long texts.
 TEXTS_AT_ONCE = 500
+# Row numbers sent to every executor at once; more are joined by a shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str, binary: bool = False) -> DataFrame:
@@ -48,3 +52,17 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, fields: list[T.Struct
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
     return texts.mapInArrow(run, schema)
+
+
+def without_rows(docs: DataFrame, unwanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``unwanted`` names.
+
+    It is given ``docs`` with a number for each row in the column ``_row``
+    and returns the numbers to drop.  Rows are numbered by their place, so
+    ``docs`` must come from stored tables without a shuffle.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    drop = unwanted(rows).toDF("_row").checkpoint()
+    small = drop.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    return rows.join(F.broadcast(drop) if small else drop, "_row", "left_anti").drop("_row")
