@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kegline.llm.texts import batches_of
+from kegline.llm.texts import batches_of, broadcast_if_small
 from kegline.session import new_path
 
 # A longer text is searched in pieces of this many starts.
@@ -155,7 +155,7 @@ def find_repeats(docs: DataFrame, length: int, piece: int) -> DataFrame:
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "n_bytes", "start", "n")).alias("at")), "bodies")
     crowds = written(bodies.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > _CROWD).select("anchor"), "crowds")
     whole = shared.where("alike").select("row", "n_bytes", "start", "n").unionByName(
-        shared.where("NOT alike").join(bodies.where("copies > 1").select("anchor", "body"), ["anchor", "body"])
+        shared.where("NOT alike").join(broadcast_if_small(bodies.where("copies > 1").select("anchor", "body")), ["anchor", "body"])
         .select("row", "n_bytes", "start", "n"))
 
     wanted = (bodies.join(crowds.withColumn("crowd", F.lit(True)), "anchor", "left")
@@ -217,7 +217,7 @@ def find_repeats(docs: DataFrame, length: int, piece: int) -> DataFrame:
     twice = written(strings.groupBy("key").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1").select("key"), "strings")
     one = F.array(F.struct(F.col("start").alias("lo"), (F.col("start") + F.lit(length)).alias("hi")))
     return (whole.select("row", "n_bytes", F.array(F.struct(F.col("start").alias("lo"), (F.col("start") + F.col("n") - 1 + length).alias("hi"))).alias("spans"))
-            .unionByName(sorted_).unionByName(strings.where("copies = 1").join(twice, "key").select("row", "n_bytes", one.alias("spans")))
+            .unionByName(sorted_).unionByName(strings.where("copies = 1").join(broadcast_if_small(twice), "key").select("row", "n_bytes", one.alias("spans")))
             .groupBy("row", "n_bytes").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 

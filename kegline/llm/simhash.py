@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kegline.llm.texts import map_texts, without_rows
+from kegline.llm.texts import broadcast_if_small, map_texts, without_rows
 from kegline.operators.components import connected_components
 from kegline.session import ensure_checkpoint_dir
 
@@ -140,7 +140,7 @@ def near_links(codes: DataFrame, distance: int = 3) -> DataFrame:
     # Each fingerprint of a large node goes to every pair of blocks that holds its own.
     block = F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.least(i, own) * F.col("blocks") + F.greatest(i, own))))
-    dealt = nodes.join(large, ["part", "shared"], "left") if large.limit(1).count() else nodes.withColumn("blocks", F.lit(None).cast("int"))
+    dealt = nodes.join(broadcast_if_small(large), ["part", "shared"], "left")
     keys = ["part", "shared", "block"]
     dealt = dealt.select("id", "code", "part", "shared", block.alias("block")).repartition(*keys).sortWithinPartitions(*keys)
 
@@ -196,7 +196,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col
     copies = found.groupBy("code").agg(F.min("doc_id").cast("long").alias("id")).checkpoint()
     groups = connected_components(near_links(copies.where("id IS NOT NULL"), distance))
     named = copies.join(groups, "id", "left").select("code", F.coalesce("component", "id").alias("component_id")).checkpoint()
-    return found.join(named, "code").select("doc_id", "code", "component_id")
+    return found.join(broadcast_if_small(named), "code").select("doc_id", "code", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3, text_col: str = "text") -> DataFrame:

@@ -14,7 +14,8 @@ from kegline.session import ensure_checkpoint_dir
 # Texts handed to a function at once; keeps a worker's memory small even when
 # a batch holds many very long texts.
 TEXTS_AT_ONCE = 500
-# Row numbers sent to every executor at once; more are joined by a shuffle.
+# Rows of a few numbers each that are sent to every executor; more are joined
+# by a shuffle, whose large partitions Spark divides.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -54,6 +55,14 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, fields: list[T.Struct
     return texts.mapInArrow(run, schema)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, to be broadcast in a join if they are few; they must be stored, as they are counted first.
+
+    A side that stays where it is can't be held up by a key that most of its rows share.
+    """
+    return F.broadcast(rows) if rows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS else rows
+
+
 def without_rows(docs: DataFrame, unwanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``docs`` without the rows that ``unwanted`` names.
 
@@ -64,5 +73,4 @@ def without_rows(docs: DataFrame, unwanted: Callable[[DataFrame], DataFrame]) ->
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.withColumn("_row", F.monotonically_increasing_id())
     drop = unwanted(rows).toDF("_row").checkpoint()
-    small = drop.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-    return rows.join(F.broadcast(drop) if small else drop, "_row", "left_anti").drop("_row")
+    return rows.join(broadcast_if_small(drop), "_row", "left_anti").drop("_row")
