@@ -39,6 +39,9 @@ _DIGITS = re.compile(r"[0-9]+")
 _MENTION = re.compile(r"(?<![0-9A-Za-z])(?:(?:\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}"
                       r"|[0-9][0-9.-]*[0-9])(?![0-9A-Za-z])")
 _MIN_DIGITS = 7
+# Patterns miss some personal data, so this share of the mentions that they
+# don't label may be of any kind.
+_MISSED = 0.3
 
 
 def passes_luhn(digits: str) -> bool:
@@ -117,6 +120,12 @@ class FieldWeights:
     same: float
 
 
+def _with_missed(shares: np.ndarray) -> np.ndarray:
+    """Log shares of the labels, with part of those without a kind spread over all kinds."""
+    missed = _MISSED * shares[0]
+    return np.log(shares + np.array([-missed] + [missed / len(KINDS)] * len(KINDS)) + 1e-9)
+
+
 def train_field(docs: DataFrame, text_col: str = "text") -> FieldWeights:
     """Learn the potentials from all documents, with the patterns' spans as labels.
 
@@ -145,7 +154,8 @@ def train_field(docs: DataFrame, text_col: str = "text") -> FieldWeights:
     counts = (keyed_texts(docs, text_col, text_col).select(F.lit(0), "text").mapInArrow(count, schema)
               .groupBy("piece", "a", "label").agg(F.sum("n").alias("n")).collect())
     shapes: dict[str, np.ndarray] = {}
-    neighbours, same = np.ones((len(LABELS), len(LABELS))), np.ones(2)
+    # Before any count, two mentions of one number are taken to agree.
+    neighbours, same = np.ones((len(LABELS), len(LABELS))), np.array([1.0, 20.0])
     for r in counts:
         if r.piece == "shape":
             shapes.setdefault(r.a, np.full(len(LABELS), 0.1))[r.label] += r.n
@@ -154,7 +164,7 @@ def train_field(docs: DataFrame, text_col: str = "text") -> FieldWeights:
         else:
             same[r.label] += r.n
     joint = neighbours / neighbours.sum()
-    return FieldWeights({k: np.log(v / v.sum()) for k, v in shapes.items()},
+    return FieldWeights({k: _with_missed(v / v.sum()) for k, v in shapes.items()},
                         np.clip(np.log(joint / np.outer(joint.sum(1), joint.sum(0))), -1, 1),
                         float(np.clip(np.log(same[1] / same[0]), 0, 4)))
 
@@ -168,7 +178,7 @@ def infer_labels(docs: list[list[Mention]], weights: FieldWeights, rounds: int =
     nodes = [m for d in docs for m in d]
     if not nodes:
         return [np.zeros((0, len(LABELS))) for _ in docs]
-    unknown = np.log(np.array([0.96] + [0.01] * len(KINDS)))
+    unknown = _with_missed(np.eye(len(LABELS))[0])
     local = np.array([weights.shapes.get(m.shape, unknown) for m in nodes])
     clamped = np.array([m.label for m in nodes])
     local[clamped > 0] = -30.0
@@ -201,7 +211,7 @@ def infer_labels(docs: list[list[Mention]], weights: FieldWeights, rounds: int =
 
 
 def personal_spans(texts: list[str], base: list[list[tuple[str, int, int]]], weights: FieldWeights,
-                   threshold: float = 0.9) -> list[list[tuple[str, int, int]]]:
+                   threshold: float = 0.75) -> list[list[tuple[str, int, int]]]:
     """Spans of every text by kind, then start: its pattern spans ``base``, and the
     free mentions whose label has at least ``threshold`` of the probability."""
     found = [list(s) for s in base]

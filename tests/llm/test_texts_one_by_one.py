@@ -60,7 +60,7 @@ CARD, PHONE = "4539578763621486", "+1 (555) 010-7788"
 
 
 def test_field_finds_what_patterns_miss(table):
-    seen = [f"call {PHONE} now", f"paid with {CARD}", "from 10.1.2.3", "write to jo@mail.example"] * 40 + ["order 12345678 came"] * 40
+    seen = [f"call {PHONE} now", f"paid with {CARD}", "from 10.1.2.3", "write to jo@mail.example"] * 40 + ["order 12345678 came"] * 40 + [f"{PHONE}, again {PHONE}"] * 60
     texts = [*seen, f"{CARD} {CARD}", f"ring {PHONE} or 555 010 7788", "order 12345678", None, ""]
     docs = table(texts)
     weights = personal.train_field(docs)
