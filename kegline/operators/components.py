@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kegline.session import ensure_checkpoint_dir
+from kegline.session import stored
 
 
 def _to_smallest(links: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def _to_smallest(links: DataFrame) -> DataFrame:
     The minima are written first: both sides of the join are then shuffled
     for it, which lets Spark divide the links of a node that has very many.
     """
-    least = links.groupBy("a").agg(F.min("b").alias("least")).checkpoint()
+    least = stored(links.groupBy("a").agg(F.min("b").alias("least")), "smallest")
     return links.join(least, "a")
 
 
@@ -29,9 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links count in both directions; links with a null end and links of a
     node to itself are ignored.  It ends when a round changes nothing.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    edges = (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .distinct().checkpoint())
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .distinct(), "links")
     before = None
     while True:
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -40,9 +39,9 @@ def connected_components(links: DataFrame) -> DataFrame:
                 edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
         before = state
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (_to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
-                 .distinct().checkpoint())
+        large = stored(_to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
+                       .distinct(), "links")
         small = _to_smallest(large)
-        edges = (small.select("a", F.col("least").alias("b"))
-                 .unionByName(small.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")))
-                 .distinct().checkpoint())
+        edges = stored(small.select("a", F.col("least").alias("b"))
+                       .unionByName(small.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")))
+                       .distinct(), "links")

@@ -6,7 +6,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +63,18 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/kegline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the work folder and read back.
+
+    Later plans start from the files.  Unlike ``checkpoint`` this also drops
+    what the optimizer knows of the rows, which grows with every round of a
+    loop.
+    """
+    path = new_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
     if not spark.sparkContext.getCheckpointDir():
