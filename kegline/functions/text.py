@@ -30,12 +30,14 @@ def trim_whitespace(c) -> Column:
 
 
 def standardize(c) -> Column:
-    """Collapse white space, trim, lower-case; an empty result is NULL.
+    """Collapse white space, trim, lower-case each character; an empty result is NULL.
 
     Idempotent, and values differing only in case or spacing become equal.
     Unicode forms are left alone.
     """
-    cleaned = F.lower(F.trim(collapse_whitespace(c)))
+    # ``lower`` treats these two letters by their place in the word or as two
+    # characters, which would keep equal spellings apart.
+    cleaned = F.lower(F.translate(F.trim(collapse_whitespace(c)), "\u03a3\u0130", "\u03c3i"))
     return F.nullif(cleaned, F.lit(""))
 
 

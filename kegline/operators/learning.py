@@ -126,11 +126,11 @@ def _nearest(centers: list[tuple[float, float]]):
 
 
 def location_clusters(records: DataFrame, k: int = 20, seed: int = 7, stamp: str | None = None,
-                      max_rounds: int = 200) -> DataFrame:
+                      tolerance: float = 1e-9) -> DataFrame:
     """k-means clusters of current listings by (latitude, longitude).
 
     Spark ML's k-means|| gives the start; Lloyd rounds then run until no
-    point changes cluster, so every center is exactly the mean of its
+    point changes cluster or no center moves by more than ``tolerance``, so every center is exactly the mean of its
     points and every point is nearest to its own center.  Each round
     assigns points with built-in expressions against the ``k`` centers and
     averages per cluster; only the ``k`` centers return to the driver.
@@ -146,7 +146,7 @@ def location_clusters(records: DataFrame, k: int = 20, seed: int = 7, stamp: str
     km = KMeans(k=min(k, n_points), seed=seed, featuresCol="features", maxIter=50, tol=1e-9)
     model = km.fit(vec.withColumn("features", array_to_vector("_a")))
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         # Assignment is a function of the centers alone, so each round is one
         # partial aggregate of k groups plus one filter, with no join.
         means = (points.withColumn("cluster", _nearest(centers)).groupBy("cluster")
@@ -155,8 +155,9 @@ def location_clusters(records: DataFrame, k: int = 20, seed: int = 7, stamp: str
         # Clusters that lost all points keep their center, so indices stay stable.
         updated = [by_cluster.get(i, centers[i]) for i in range(len(centers))]
         moved = points.where(_nearest(updated) != _nearest(centers)).limit(1).count()
+        shift = max(abs(a - b) for old, new in zip(centers, updated, strict=True) for a, b in zip(old, new, strict=True))
         centers = updated
-        if moved == 0:
+        if moved == 0 or shift <= tolerance:
             break
     assigned = points.withColumn("cluster", _nearest(centers))
     center_rows = spark.createDataFrame([(i, c[0], c[1]) for i, c in enumerate(centers)],

@@ -77,6 +77,8 @@ def _as_text(field: T.StructField):
     c = F.col(field.name)
     if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
         return F.to_json(c)
+    if isinstance(field.dataType, T.TimestampType):
+        return F.unix_micros(c).cast("string")  # text would depend on the session's time zone
     return c.cast("string")
 
 
@@ -187,7 +189,7 @@ def partition_key_audit(records: DataFrame, column: str = "city") -> DataFrame:
         "edge_space": ~blank & (c != "") & c.rlike(r"^\s|\s$"),
         "empty": c == "",
         "non_nfc": nfc(c) != c,
-        "numeric": c.rlike(r"^[0-9]+$"),
+        "numeric": c.rlike(r"^[0-9]+\z"),
         "special": c.rlike(r"[/%=:\x00-\x1F\x7F]"),
     }
     reasons = F.filter(F.array(*[F.when(tests[r], F.lit(r)) for r in PARTITION_KEY_REASONS]),
@@ -235,7 +237,7 @@ SELECT type, n_rows, n_listings,
             THEN lower(trim(regexp_replace(type, '\\s+', ' ', 'g'))) END AS suggested
 FROM i"""
 
-POSTAL_PATTERN = r"^[0-9]{5}(-[0-9]{4})?$"
+POSTAL_PATTERN = r"^[0-9]{5}(-[0-9]{4})?\z"
 VALIDATION_FLAGS = ["missing_name", "missing_city", "bad_type", "bad_coordinates", "bad_postal", "bad_phone"]
 
 
