@@ -21,12 +21,25 @@ from kegline.tables import BODY_SCHEMA
 OK_STATUS = 200
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _strict(text: Column, kind: str) -> Column:
+    """``text`` parsed as ``kind``, or NULL unless all of it is one JSON value of that kind.
+
+    The parser stops after the first value, so the text is put before a
+    second field, which is only read if nothing else follows the value.
+    """
+    check = F.xxhash64(text)
+    whole = F.from_json(F.concat(F.lit('{"a":'), text, F.lit(',"z":'), check.cast("string"), F.lit("}")),
+                        f"a {kind}, z bigint", STRICT_JSON)
+    return F.when(whole["z"].eqNullSafe(check), whole["a"])
+
+
 def body_elements(body) -> Column:
     """The top-level elements of a JSON array body as JSON text, or NULL when
     the body is not a JSON array (HTML, cut off mid-record, an object)."""
-    b = F.col(body) if isinstance(body, str) else body
-    parsed = F.from_json(b, T.ArrayType(T.StringType()))
-    return F.when(trim_whitespace(b).endswith("]"), parsed)
+    return _strict(F.col(body) if isinstance(body, str) else body, "array<string>")
 
 
 def is_json_array(body) -> Column:
@@ -38,10 +51,7 @@ def body_problem(body) -> Column:
     NULL for a JSON array."""
     b = F.col(body) if isinstance(body, str) else body
     blank = b.isNull() | (trim_whitespace(b) == "")
-    # A body is one valid JSON value exactly when wrapping it in brackets
-    # parses as a one-element array.
-    wrapped = F.from_json(F.concat(F.lit("["), b, F.lit("]")), T.ArrayType(T.StringType()))
-    one_value = F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    one_value = F.coalesce(F.size(_strict(F.concat(F.lit("["), b, F.lit("]")), "array<string>")) == 1, F.lit(False))
     return (F.when(blank, F.lit("empty"))
             .when(is_json_array(b), F.lit(None).cast("string"))
             .when(one_value & ~trim_whitespace(b).startswith("["), F.lit("not_array"))
@@ -54,28 +64,31 @@ def distinct_attempts(responses: DataFrame) -> DataFrame:
             .dropDuplicates(["response_id"]))
 
 
-def attempts_made(responses: DataFrame, retries: int = 3) -> DataFrame:
+def attempts_made(responses: DataFrame, retries: int = 3, until_page: bool = False) -> DataFrame:
     """Per request id: ``attempts`` made under the retry rule and the
-    ``response_id`` of the last one."""
-    max_attempts = retries + 1
-    light = distinct_attempts(responses).where(F.col("attempt").between(1, max_attempts))
-    flags = [F.max(F.when(F.col("attempt") == k, 1).otherwise(0)).alias(f"_has{k}")
-             for k in range(1, max_attempts + 1)]
+    ``response_id`` of the last one.
+
+    Attempts stop at the first status 200, or with ``until_page`` at the
+    first one whose body is a JSON array.  One aggregation finds both.
+    """
+    good = F.col("status") == OK_STATUS
+    if until_page:
+        good = good & is_json_array("body")
+    numbers = range(1, retries + 2)
+    light = responses.select("request_id", "response_id", "attempt", F.coalesce(good, F.lit(False)).alias("_good"))
     per = light.groupBy("request_id").agg(
-        *flags, F.min(F.when(F.col("status") == OK_STATUS, F.col("attempt"))).alias("_first_ok"))
-    reached = F.lit(max_attempts)
-    for k in range(max_attempts, 0, -1):
-        reached = F.when(F.col(f"_has{k}") == 0, F.lit(k - 1)).otherwise(reached)
-    made = F.when(F.col("_first_ok").isNotNull() & (F.col("_first_ok") <= reached),
-                  F.col("_first_ok")).otherwise(reached)
-    per = per.select("request_id", made.cast("int").alias("attempts"))
-    wanted = per.select(F.col("request_id").alias("_req"), F.col("attempts").alias("attempt"))
-    last = (light.join(wanted, (F.col("request_id") == F.col("_req")) & light["attempt"].eqNullSafe(wanted["attempt"]))
-            .groupBy("request_id").agg(F.min("response_id").alias("last_response_id")))
-    return per.join(last, "request_id", "left")
-
-
-def request_outcomes(requests: DataFrame, responses: DataFrame, retries: int = 3) -> DataFrame:
+        *(F.min(F.when(F.col("attempt") == k, F.col("response_id"))).alias(f"_id{k}") for k in numbers),
+        *(F.max((F.col("attempt") == k) & F.col("_good")).alias(f"_good{k}") for k in numbers))
+    made, last = F.lit(retries + 1), F.col(f"_id{retries + 1}")
+    for k in reversed(numbers):
+        missing, before = F.col(f"_id{k}").isNull(), F.col(f"_id{k - 1}") if k > 1 else F.lit(None)
+        made = F.when(missing, k - 1).when(F.col(f"_good{k}"), k).otherwise(made)
+        last = F.when(missing, before).when(F.col(f"_good{k}"), F.col(f"_id{k}")).otherwise(last)
+    return per.select("request_id", made.cast("int").alias("attempts"), last.alias("last_response_id"))
+
+
+def request_outcomes(requests: DataFrame, responses: DataFrame, retries: int = 3,
+                     until_page: bool = False) -> DataFrame:
     """Per request of ``requests``: attempts made, the last attempt's status,
     content type and body, and whether it succeeded (status 200 with a JSON
     array body) with its record count.
@@ -83,20 +96,17 @@ def request_outcomes(requests: DataFrame, responses: DataFrame, retries: int = 3
     Only the last attempt's body is joined back, so bodies cross the shuffle
     once and only for the attempts that matter.
     """
-    made = attempts_made(responses, retries)
+    made = requests.join(attempts_made(responses, retries, until_page), "request_id", "left")
     extra = [c for c in ("content_type", "received_at") if c in responses.columns]
     bodies = (responses.select(F.col("response_id").alias("last_response_id"),
                                F.col("status").alias("last_status"), "body", *extra)
-              .join(made.select("last_response_id"), "last_response_id", "left_semi")
               .dropDuplicates(["last_response_id"]))
-    out = (requests.join(made, "request_id", "left")
-           .join(bodies, "last_response_id", "left")
-           .withColumn("attempts", F.coalesce(F.col("attempts"), F.lit(0)).cast("int")))
+    out = made.join(bodies, "last_response_id", "left").withColumn("attempts", F.coalesce("attempts", F.lit(0)).cast("int"))
     elements = body_elements("body")
     ok = (F.col("last_status") == OK_STATUS) & elements.isNotNull()
     return out.withColumns({
         "succeeded": F.coalesce(ok, F.lit(False)),
-        "n_records": F.when(F.col("last_status") == OK_STATUS, F.size(elements).cast("int")),
+        "n_records": F.when(F.col("last_status") == OK_STATUS, F.array_size(elements)),
     })
 
 
@@ -136,16 +146,12 @@ def page_completeness(requests: DataFrame, responses: DataFrame, retries: int =
         F.count(F.when(~F.col("succeeded"), F.lit(1))).alias("n_failed"),
         F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("n_records"),
         F.max(F.when(n >= 1, F.col("page"))).alias("last_full_page"),
-        F.min(F.when(n == 0, F.col("page"))).alias("first_empty_page"))
-    short = (out.join(per.select("run_stamp", "shard", "last_full_page"), ["run_stamp", "shard"])
-             .where(F.col("succeeded") & (F.col("page") < F.col("last_full_page"))
-                    & (F.col("n_records") < F.col("per_page")))
-             .groupBy("run_stamp", "shard").agg(F.count(F.lit(1)).alias("n_short")))
-    joined = per.join(short, ["run_stamp", "shard"], "left")
-    return joined.select("run_stamp", "shard", "n_pages", "n_succeeded", "n_failed", "n_records",
-                         F.col("last_full_page").cast("int"),
-                         F.coalesce(F.col("n_short"), F.lit(0)).cast("bigint").alias("n_short"),
-                         F.col("first_empty_page").cast("int"))
+        F.min(F.when(n == 0, F.col("page"))).alias("first_empty_page"),
+        F.collect_list(F.when(n < F.col("per_page"), F.col("page"))).alias("_short"))
+    short = F.size(F.filter("_short", lambda page: page < F.col("last_full_page")))
+    return per.select("run_stamp", "shard", "n_pages", "n_succeeded", "n_failed", "n_records",
+                      F.col("last_full_page").cast("int"), short.cast("bigint").alias("n_short"),
+                      F.col("first_empty_page").cast("int"))
 
 
 def attempt_stats(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -170,8 +176,13 @@ def decode_records(bodies: DataFrame, keep: list[str], schema: T.StructType = BO
     """One row per element of each JSON array body, with its 0-based
     ``position`` and the element's fields (text kept exactly; absent fields
     and JSON nulls are NULL; an element that is not an object gives NULLs)."""
-    exploded = bodies.select(*keep, F.posexplode(body_elements("body")).alias("position", "_element"))
-    parsed = F.from_json(F.col("_element"), schema)
+    # An element that is a text holding an object looks like that object once it
+    # is text itself; only bodies with such a text are parsed again for kinds.
+    kinds = F.when(F.col("body").rlike(r'"\s*\{'), F.transform(
+        F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>"), lambda e: F.schema_of_variant(e).startswith("OBJECT")))
+    zipped = F.arrays_zip(body_elements("body").alias("element"), F.coalesce(kinds, F.array().cast("array<boolean>")).alias("is_object"))
+    exploded = bodies.select(*keep, F.posexplode(zipped).alias("position", "_e"))
+    parsed = F.when(F.coalesce("_e.is_object", F.lit(True)), F.from_json(F.col("_e.element"), schema))
     return exploded.select(*keep, F.col("position").cast("int"), parsed.alias("_r")).select(
         *keep, "position", *[F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields])
 
@@ -280,16 +291,16 @@ def status_gate(requests: DataFrame, responses: DataFrame, strict: bool = True,
                 retries: int = 3) -> tuple[DataFrame, DataFrame]:
     """Split requests into the accepted side (final status 200) and the
     rejected side (any other final status, a failed connection or no
-    answer).  In strict mode a non-empty rejected side raises, naming a few
-    request ids, so nothing downstream runs on a partial fetch."""
+    answer).  In strict mode a non-empty rejected side raises, so nothing
+    downstream runs on a partial fetch."""
     out = request_outcomes(requests, responses, retries)
     ok = F.coalesce(F.col("last_status") == OK_STATUS, F.lit(False))
     columns = ["request_id", "run_stamp", "page", "attempts", F.col("last_status").cast("int").alias("status")]
     accepted, rejected = out.where(ok).select(*columns), out.where(~ok).select(*columns)
     if strict:
-        sample = [r[0] for r in rejected.select("request_id").limit(10).collect()]
-        if sample:
-            raise StatusGateFailed(f"requests without status 200, e.g. {sample}")
+        n = rejected.count()
+        if n:
+            raise StatusGateFailed(f"{n} requests without status 200")
     return accepted, rejected
 
 

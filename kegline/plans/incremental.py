@@ -1,22 +1,15 @@
 """Incremental layer refresh: process only bronze files not processed yet.
 
-State lives next to the layers:
-
-* ``<state_root>/runs/run=<id>/`` lists the bronze files a run processed;
-* ``<state_root>/_commits/<id>`` marks the run committed.
-
-A run appends its curated rows to silver as ``<silver_root>/run=<id>/``
-(partitioned by location inside) and writes the updated gold as
-``<gold_root>/version=<id>/``; nothing of a run is visible until its
-commit marker exists.  A run that stopped before committing is simply
-redone by the next run (under a new id) from the same files, so no file is
-lost or counted twice.
+The files are read as a stream whose checkpoint remembers what was read.
+Every run takes the files that arrived since the last one, appends their
+curated rows to silver and adds their counts to gold.  A run that stopped
+is finished by the next one from the same files, so no file is lost or
+counted twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,87 +17,47 @@ from pyspark.sql import types as T
 
 from kegline.operators.curate import count_by, curate
 from kegline.plans.layers import gold_schema, layer_schema
-from kegline.sources import fs, versioned
 from kegline.sources.parquet import write_parquet
-from kegline.sources.snapshots import JSON_TIMESTAMP_FORMAT
+from kegline.streaming.layers import read_bronze_stream
+from kegline.streaming.sinks import committed_epochs, epoch_path, read_latest_epoch, write_epoch
 from kegline.tables import CURATED_COLUMNS, CURATED_SCHEMA
 
 
-@dataclass
-class IncrementalResult:
-    run_id: str | None
-    new_files: int
-
-
-def committed_runs(spark: SparkSession, state_root: str) -> list[str]:
-    return versioned.committed(spark, state_root)
-
-
-def processed_files(spark: SparkSession, state_root: str) -> set[str]:
-    """Files processed by committed runs (a file-name list, as Spark's own
-    file index keeps on the driver)."""
-    runs = committed_runs(spark, state_root)
-    if not runs:
-        return set()
-    paths = [f"{state_root.rstrip('/')}/runs/run={r}" for r in runs]
-    return {r[0] for r in spark.read.schema("path string").json(paths).collect()}
-
-
-def read_silver(spark: SparkSession, silver_root: str, state_root: str,
-                columns: Iterable[str] = CURATED_COLUMNS, partition_by: Iterable[str] = ("city",)) -> DataFrame:
-    """Silver rows of every committed run."""
+def read_silver(spark: SparkSession, silver_root: str, columns: Iterable[str] = CURATED_COLUMNS,
+                partition_by: Iterable[str] = ("city",)) -> DataFrame:
+    """Silver rows of every finished run."""
     schema = layer_schema(columns, partition_by)
-    runs = committed_runs(spark, state_root)
-    if not runs:
+    epochs = committed_epochs(spark, silver_root)
+    if not epochs:
         return spark.createDataFrame([], schema)
-    paths = [f"{silver_root.rstrip('/')}/run={r}" for r in runs]
-    with_run = spark.read.schema(T.StructType(schema.fields + [T.StructField("run", T.StringType())])).option(
-        "basePath", silver_root).parquet(*paths)
-    return with_run.select(*schema.fieldNames())
+    with_epoch = T.StructType([*schema.fields, T.StructField("epoch", T.StringType())])
+    rows = spark.read.schema(with_epoch).option("basePath", silver_root).parquet(*(epoch_path(silver_root, e) for e in epochs))
+    return rows.select(*schema.fieldNames())
 
 
-def read_gold(spark: SparkSession, gold_root: str, state_root: str,
-              group_by: Iterable[str] = ("type", "city")) -> DataFrame:
-    """Gold of the last committed run."""
-    schema = gold_schema(group_by)
-    runs = committed_runs(spark, state_root)
-    if not runs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{gold_root.rstrip('/')}/version={runs[-1]}")
+def read_gold(spark: SparkSession, gold_root: str, group_by: Iterable[str] = ("type", "city")) -> DataFrame:
+    """Gold after the last finished run."""
+    return read_latest_epoch(spark, gold_root, gold_schema(group_by))
 
 
-def refresh_new_files(spark: SparkSession, bronze_glob: str, silver_root: str, gold_root: str,
-                      state_root: str, columns: Iterable[str] = CURATED_COLUMNS,
-                      required: Iterable[str] = ("city",), partition_by: Iterable[str] = ("city",),
-                      group_by: Iterable[str] = ("type", "city"),
-                      schema: T.StructType = CURATED_SCHEMA) -> IncrementalResult:
-    """One incremental run over the bronze files matching ``bronze_glob``.
+def refresh_new_files(spark: SparkSession, bronze_glob: str, silver_root: str, gold_root: str, checkpoint: str,
+                      columns: Iterable[str] = CURATED_COLUMNS, required: Iterable[str] = ("city",),
+                      partition_by: Iterable[str] = ("city",), group_by: Iterable[str] = ("type", "city"),
+                      schema: T.StructType = CURATED_SCHEMA) -> None:
+    """Process the files matching ``bronze_glob`` that no finished run has.
 
-    Gold is updated by adding the new rows' counts to the last gold, a
-    merge of two small aggregates; the rows themselves are read once.
+    Gold is updated by adding the new rows' counts to the last gold, a merge
+    of two small aggregates.
     """
-    columns, partition_by, group_by = list(columns), list(partition_by), list(group_by)
-    done = processed_files(spark, state_root)
-    new = [p for p in fs.glob_paths(spark, bronze_glob) if p not in done]
-    if not new:
-        return IncrementalResult(None, 0)
-    run_id, _ = versioned.new_version(state_root)
-    batch = spark.read.schema(schema).option("mode", "FAILFAST").option(
-        "timestampFormat", JSON_TIMESTAMP_FORMAT).json(new)
-    rows = curate(batch, columns, required)
-    silver_path = f"{silver_root.rstrip('/')}/run={run_id}"
-    write_parquet(rows, silver_path, partition_by)
-    if set(partition_by) <= set(required):
-        written = spark.read.schema(layer_schema(columns, partition_by)).parquet(silver_path)
-        source = written.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in partition_by})
-    else:
-        source = rows
-    added = count_by(source, group_by)
-    previous = read_gold(spark, gold_root, state_root, group_by)
-    gold = (previous.unionByName(added).groupBy(*group_by)
-            .agg(F.sum("count").cast("bigint").alias("count")))
-    gold.write.mode("errorifexists").parquet(f"{gold_root.rstrip('/')}/version={run_id}")
-    spark.createDataFrame([(p,) for p in new], "path string").coalesce(1).write.mode(
-        "errorifexists").json(f"{state_root.rstrip('/')}/runs/run={run_id}")
-    versioned.commit(spark, state_root, run_id)
-    return IncrementalResult(run_id, len(new))
+    group_by = list(group_by)
+
+    def add(batch: DataFrame, epoch: int) -> None:
+        rows = curate(batch, columns, required)
+        write_epoch(rows, silver_root, epoch, lambda df, path: write_parquet(df, path, partition_by, mode="overwrite"))
+        gold = (read_gold(batch.sparkSession, gold_root, group_by).unionByName(count_by(rows, group_by))
+                .groupBy(*group_by).agg(F.sum("count").cast("bigint").alias("count")))
+        write_epoch(gold, gold_root, epoch)
+
+    query = (read_bronze_stream(spark, bronze_glob, schema).writeStream.foreachBatch(add)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()

@@ -11,6 +11,7 @@ successful fetch.
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -22,7 +23,9 @@ from pyspark.sql import types as T
 from kegline.operators import fetchlog
 from kegline.plans.layers import RefreshResult, refresh_layers
 from kegline.sources import fs
-from kegline.sources.snapshots import land_snapshots, snapshot_path, stamp_of_file
+from kegline.sources.snapshots import land_snapshot, land_snapshots, snapshot_path, stamp_of_file
+from kegline.sources.http import RESPONSE_LOG_SCHEMA, fetch_pages
+from kegline.streaming.sinks import committed_epochs, epoch_name, read_epochs, write_epoch
 from kegline.tables import BODY_SCHEMA, CURATED_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -53,7 +56,7 @@ def fetch_to_bronze(requests: DataFrame, responses: DataFrame, bronze_root: str,
     spark = requests.sparkSession
     if runs is not None:
         requests = requests.where(F.col("run_stamp").isin(list(runs)))
-    outcomes = fetchlog.request_outcomes(requests, responses, retries)
+    outcomes = fetchlog.request_outcomes(requests, responses, retries, until_page=True)
     stamps = sorted(r[0] for r in requests.select("run_stamp").distinct().collect())
     taken = [s for s in stamps if fs.exists(spark, snapshot_path(bronze_root, s))]
     if taken:
@@ -74,8 +77,10 @@ def fetch_to_bronze(requests: DataFrame, responses: DataFrame, bronze_root: str,
 
     records = fetchlog.decode_records(outcomes_read.where("succeeded"), ["run_stamp", "request_id", "page"])
     landed = records.drop("position").withColumnRenamed("run_stamp", "snapshot")
-    if stamps:
-        land_snapshots(landed, bronze_root)
+    filled = set(land_snapshots(landed, bronze_root)) if stamps else set()
+    for stamp in stamps:
+        if stamp not in filled:  # a run without records still takes its stamp
+            land_snapshot(landed.limit(0), bronze_root, stamp)
     failures = outcomes_read.where(~F.col("succeeded")).select("request_id", "run_stamp", "page", "attempts", "last_status")
     return FetchResult(stamps, failed_runs, failures, report_path)
 
@@ -87,6 +92,71 @@ def read_landed(spark: SparkSession, bronze_root: str, stamps: Iterable[str]) ->
     return df.select(stamp_of_file().alias("run_stamp"), *LANDED_FIELDS)
 
 
+# Sends requests (request_id, url) once, as their attempt of the given number,
+# and returns the answers: request_id, received_at, status, content_type, body.
+Send = Callable[[DataFrame, int], DataFrame]
+
+FETCH_LOG_SCHEMA = T.StructType([
+    T.StructField("response_id", T.LongType()), *RESPONSE_LOG_SCHEMA.fields, T.StructField("accepted", T.BooleanType())])
+
+
+def send_over_http(pending: DataFrame, attempt: int) -> DataFrame:
+    return fetch_pages(pending, retries=0).drop("attempt")
+
+
+def recorded_answers(responses: DataFrame) -> Send:
+    """Answers from a recorded log instead of the API, by request and attempt."""
+    def send(pending: DataFrame, attempt: int) -> DataFrame:
+        row = F.struct("response_id", "received_at", "status", "content_type", "body")
+        answers = responses.where(F.col("attempt") == attempt).groupBy("request_id").agg(F.min(row).alias("r"))
+        return answers.join(pending.select("request_id"), "request_id", "left_semi").select("request_id", "r.*").drop("response_id")
+    return send
+
+
+def read_fetch_log(spark: SparkSession, log_root: str) -> DataFrame:
+    return read_epochs(spark, log_root, FETCH_LOG_SCHEMA)
+
+
+def fetch_pending(requests: DataFrame, send: Send, log_root: str, retries: int = 3, retry_delay_s: float = 300.0) -> DataFrame:
+    """The log of sending all requests, then again those without an accepted page.
+
+    All requests of an attempt are sent together, and there is one wait
+    between attempts however many fail.  A logged attempt is never sent
+    again: a restarted job goes on with the next one.
+    """
+    spark = requests.sparkSession
+    for attempt in range(1, retries + 2):
+        if epoch_name(attempt) in committed_epochs(spark, log_root):
+            continue
+        pending = requests.select("request_id", "url")
+        if attempt > 1:
+            log_so_far = read_fetch_log(spark, log_root)
+            tried = log_so_far.where((F.col("attempt") == attempt - 1) & ~F.col("accepted")).select("request_id")
+            pending = pending.join(tried, "request_id", "left_semi")
+            if not pending.limit(1).count():
+                break
+            time.sleep(retry_delay_s)
+        accepted = F.coalesce((F.col("status") == fetchlog.OK_STATUS) & fetchlog.is_json_array("body"), F.lit(False))
+        answers = send(pending, attempt).withColumns({
+            "attempt": F.lit(attempt), "accepted": accepted,
+            "response_id": F.col("request_id") * (retries + 1) + attempt - 1})
+        write_epoch(answers.select([F.col(f.name).cast(f.dataType) for f in FETCH_LOG_SCHEMA]), log_root, attempt)
+    return read_fetch_log(spark, log_root)
+
+
+def fetch_and_land(requests: DataFrame, send: Send, log_root: str, bronze_root: str, retries: int = 3,
+                   retry_delay_s: float = 300.0) -> FetchResult:
+    """Fetch all requests and land the accepted pages, one snapshot per run stamp."""
+    return fetch_to_bronze(requests, fetch_pending(requests, send, log_root, retries, retry_delay_s), bronze_root, retries=retries)
+
+
+def fetch_log_report(requests: DataFrame, log_rows: DataFrame) -> DataFrame:
+    """One row per attempt: its status, whether its page was accepted and how many records that has."""
+    return (log_rows.join(requests.select("request_id", "run_stamp"), "request_id")
+            .select("request_id", "attempt", "run_stamp", "status", "accepted",
+                    F.when(F.col("accepted"), F.array_size(fetchlog.body_elements("body"))).cast("long").alias("n_records")))
+
+
 @dataclass
 class ScheduledRunResult:
     run_stamp: str
@@ -104,21 +174,32 @@ def scheduled_run(requests: DataFrame, responses: DataFrame, bronze_root: str, s
                   alert: Callable[[str], None] = log_alert) -> ScheduledRunResult:
     """The daily entry point: fetch and land one run, then refresh silver
     and gold only if every request of the run succeeded.  On failure an
-    alert naming the failed requests is emitted and written next to the
+    alert is emitted that says where all failed requests are listed, next to the
     run report, and the layers stay as they were."""
     spark = requests.sparkSession
     run_stamp = run_stamp or requests.agg(F.max("run_stamp")).first()[0]
     fetched = fetch_to_bronze(requests, responses, bronze_root, runs=[run_stamp])
     if fetched.failed_runs:
         failed = fetched.failures
-        ids = [r[0] for r in failed.select("request_id").orderBy("request_id").limit(50).collect()]
-        n_failed = failed.count()
-        message = (f"run {run_stamp} failed: {n_failed} page request(s) without an accepted response "
-                   f"(first ids: {ids}); silver and gold were not refreshed")
-        failed.withColumn("alert", F.lit(message)).write.mode("errorifexists").parquet(
-            f"{fetched.report_path}/alerts")
+        alerts_path = f"{fetched.report_path}/alerts"
+        message = (f"run {run_stamp} failed: {failed.count()} page request(s) without an accepted response, "
+                   f"listed in {alerts_path}; silver and gold were not refreshed")
+        failed.withColumn("alert", F.lit(message)).write.mode("errorifexists").parquet(alerts_path)
         alert(message)
         return ScheduledRunResult(run_stamp, fetched, None, message)
     refreshed = refresh_layers(spark, f"{bronze_root.rstrip('/')}/snapshot=*", silver_root, gold_root,
                                schema=CURATED_SCHEMA)
     return ScheduledRunResult(run_stamp, fetched, refreshed, None)
+
+
+def resume_run(requests: DataFrame, responses: DataFrame, send: Send, log_root: str, bronze_root: str, silver_root: str,
+               gold_root: str, run_stamp: str, retries: int = 3, retry_delay_s: float = 300.0,
+               alert: Callable[[str], None] = log_alert) -> ScheduledRunResult:
+    """Complete a run that misses pages: only requests without a page in its
+    log ``responses`` are sent again; then it goes on like a daily run."""
+    run = requests.where(F.col("run_stamp") == run_stamp)
+    missing = (fetchlog.request_outcomes(run, responses, retries, until_page=True).where(~F.col("succeeded"))
+               .select("request_id", "url"))
+    fetched = fetch_pending(missing, send, log_root, retries, retry_delay_s).drop("accepted")
+    kept = responses.join(missing, "request_id", "left_anti").select(fetched.columns)
+    return scheduled_run(run, kept.unionByName(fetched), bronze_root, silver_root, gold_root, run_stamp, alert)

@@ -1,10 +1,9 @@
 """Alerts for page requests that finally failed, from a stream of responses.
 
-Responses are appended to a log table batch by batch (exactly once); the
-requests touched by a batch are assessed over the whole log with the retry
-rule of ``kegline.operators.fetchlog``.  A request that used all its
-attempts without an accepted answer, or whose last attempt was status 200
-with a body that is not a JSON array, gets one alert; the alert table is
+The outcome of each response is appended to a log table batch by batch
+(exactly once), without its body; the requests touched by a batch are then
+assessed over that log.  A request that used all its attempts without a
+status 200 whose body is a JSON array gets one alert; the alert table is
 the memory of what was raised, so no request is alerted twice, also
 across restarts.  ``close_alerts`` ends a stream: requests still without
 an accepted answer then fail too.
@@ -17,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from kegline.operators.fetchlog import request_outcomes
-from kegline.streaming.layers import _run
-from kegline.streaming.sinks import read_epochs, write_epoch
+from kegline.operators.fetchlog import OK_STATUS, is_json_array
+from kegline.streaming.layers import MAX_FILE_AGE, _run
+from kegline.streaming.sinks import committed_epochs, read_epochs, write_epoch
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("run_stamp", T.StringType()),
@@ -35,29 +34,44 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+# What the log keeps of a response.
+OUTCOME_SCHEMA = T.StructType([*LOG_SCHEMA.fields[:3], T.StructField("status", T.IntegerType()), T.StructField("accepted", T.BooleanType())])
+# Closings are numbered from here on, after all batches of a stream.
+FIRST_CLOSING = 10**11
+
+
 def _failed(requests: DataFrame, log: DataFrame, retries: int, final: bool) -> DataFrame:
-    out = request_outcomes(requests, log, retries)
-    bad_body = (F.col("last_status") == 200) & ~F.col("succeeded")
-    exhausted = (F.col("attempts") >= retries + 1) & ~F.col("succeeded")
-    failed = bad_body | exhausted | (F.lit(final) & ~F.col("succeeded"))
-    return out.where(failed).select("request_id", "run_stamp", "page", "attempts",
-                                    F.col("last_status").cast("int").alias("last_status"))
+    """Requests without an accepted answer that used all attempts, or any of
+    them if ``final``; attempts count up to the first that is missing."""
+    numbers = range(1, retries + 2)
+    per = log.groupBy("request_id").agg(
+        F.max("accepted").alias("accepted"),
+        *(F.min(F.when(F.col("attempt") == k, F.struct("response_id", "status"))).alias(f"r{k}") for k in numbers))
+    attempts, status = F.lit(retries + 1), F.col(f"r{retries + 1}.status")
+    for k in reversed(numbers):
+        missing = F.col(f"r{k}").isNull()
+        status = F.when(missing, F.col(f"r{k - 1}.status") if k > 1 else F.lit(None)).otherwise(status)
+        attempts = F.when(missing, k - 1).otherwise(attempts)
+    out = requests.join(per, "request_id", "left").where(~F.coalesce("accepted", F.lit(False))).withColumns({
+        "attempts": attempts.cast("int"), "last_status": status.cast("int")})
+    return (out if final else out.where(F.col("attempts") == retries + 1)).select(ALERT_SCHEMA.fieldNames())
 
 
 def stream_fetch_alerts(spark: SparkSession, responses_folder: str, requests: DataFrame, log_root: str,
                         alerts_root: str, checkpoint: str, retries: int = 3,
                         trigger_once: bool = True) -> StreamingQuery:
     """Watch response files landing in ``responses_folder`` (Parquet)."""
-    stream = spark.readStream.schema(LOG_SCHEMA).parquet(responses_folder)
+    stream = spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(responses_folder)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        write_epoch(batch, log_root, epoch_id)
+        accepted = F.coalesce((F.col("status") == OK_STATUS) & is_json_array("body"), F.lit(False))
+        write_epoch(batch.withColumn("accepted", accepted).select(OUTCOME_SCHEMA.fieldNames()), log_root, epoch_id)
         ids = batch.select("request_id").distinct()
         # Only the log rows of requests this batch touched are assessed.
-        log = read_epochs(session, log_root, LOG_SCHEMA).join(ids, "request_id", "left_semi")
+        log = read_epochs(session, log_root, OUTCOME_SCHEMA).join(ids, "request_id", "left_semi")
         touched = requests.join(ids, "request_id", "left_semi")
-        raised = read_epochs(session, alerts_root, ALERT_SCHEMA, before=epoch_id).select("request_id")
+        raised = read_epochs(session, alerts_root, ALERT_SCHEMA).select("request_id")
         new = _failed(touched, log, retries, final=False).join(raised, "request_id", "left_anti")
         write_epoch(new, alerts_root, epoch_id)
 
@@ -66,13 +80,14 @@ def stream_fetch_alerts(spark: SparkSession, responses_folder: str, requests: Da
 
 
 def close_alerts(spark: SparkSession, requests: DataFrame, log_root: str, alerts_root: str,
-                 retries: int = 3, epoch_id: int = 10**11) -> None:
+                 retries: int = 3) -> None:
     """At the end of a stream: alert every request still without an
     accepted answer that has not been alerted yet."""
-    log = read_epochs(spark, log_root, LOG_SCHEMA)
+    log = read_epochs(spark, log_root, OUTCOME_SCHEMA)
     raised = read_epochs(spark, alerts_root, ALERT_SCHEMA).select("request_id")
     new = _failed(requests, log, retries, final=True).join(raised, "request_id", "left_anti")
-    write_epoch(new, alerts_root, epoch_id)
+    closings = [e for e in committed_epochs(spark, alerts_root) if int(e) >= FIRST_CLOSING]
+    write_epoch(new, alerts_root, FIRST_CLOSING + len(closings))
 
 
 def read_alerts(spark: SparkSession, alerts_root: str) -> DataFrame:

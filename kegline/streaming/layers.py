@@ -21,11 +21,16 @@ from kegline.streaming.sinks import read_latest_epoch, write_epoch
 from kegline.tables import CURATED_COLUMNS, RECORD_SCHEMA
 
 
+# The file source skips files this much older than the newest it has seen.  A
+# delivery may be late by any time, so the limit is set beyond all of them.
+MAX_FILE_AGE = "36500d"
+
+
 def read_bronze_stream(spark: SparkSession, folder: str, schema: T.StructType = RECORD_SCHEMA,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Bronze JSON files landing in ``folder`` as a stream, in arrival order."""
     reader = (spark.readStream.schema(schema).option("mode", "FAILFAST")
-              .option("timestampFormat", JSON_TIMESTAMP_FORMAT))
+              .option("timestampFormat", JSON_TIMESTAMP_FORMAT).option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.json(folder)

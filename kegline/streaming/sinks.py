@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from kegline.sources import fs
 
 
-def _epoch_name(epoch_id: int) -> str:
+def epoch_name(epoch_id: int) -> str:
     return f"{epoch_id:012d}"
 
 
@@ -32,7 +32,7 @@ def write_epoch(df: DataFrame, root: str, epoch_id: int,
                 write: Callable[[DataFrame, str], None] | None = None) -> bool:
     """Write one batch's rows exactly once; False if already committed."""
     spark = df.sparkSession
-    name = _epoch_name(epoch_id)
+    name = epoch_name(epoch_id)
     if name in committed_epochs(spark, root):
         return False
     path = epoch_path(root, name)
@@ -48,7 +48,7 @@ def read_epochs(spark: SparkSession, root: str, schema: T.StructType, before: in
     """Rows of all committed epochs (or of those before ``before``)."""
     names = committed_epochs(spark, root)
     if before is not None:
-        names = [n for n in names if n < _epoch_name(before)]
+        names = [n for n in names if n < epoch_name(before)]
     if not names:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[epoch_path(root, n) for n in names])

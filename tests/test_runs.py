@@ -4,6 +4,7 @@ import json
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from kegline.plans import incremental
 from kegline.plans.ingest import scheduled_run
@@ -29,24 +30,25 @@ def gold_of(rows):
 
 
 def test_incremental_refresh_resumes_after_a_stop(spark, scratch, monkeypatch):
-    bronze, silver, gold, state = (f"{scratch}/{n}" for n in ("bronze", "silver", "gold", "state"))
-    glob = f"{bronze}/*.json"
+    bronze, silver, gold, checkpoint = (f"{scratch}/{n}" for n in ("bronze", "silver", "gold", "checkpoint"))
+    refresh = (spark, f"{bronze}/*.json", silver, gold, checkpoint)
     drop(bronze, "f1.json", [row("A", "micro", "X"), row("A", "micro", "X"), row("B", None, None)])
-    assert incremental.refresh_new_files(spark, glob, silver, gold, state).new_files == 1
+    incremental.refresh_new_files(*refresh)
     drop(bronze, "f2.json", [row("C", "nano", ""), row("D", "micro", "X")])
-
-    def stop(*args, **kwargs):
-        raise RuntimeError("stopped before commit")
     with monkeypatch.context() as m:
-        m.setattr(versioned, "commit", stop)
-        with pytest.raises(RuntimeError):
-            incremental.refresh_new_files(spark, glob, silver, gold, state)
-    # The stopped run left nothing visible.
-    assert gold_of(incremental.read_gold(spark, gold, state).collect()) == {("micro", "X"): 2}
-    assert incremental.refresh_new_files(spark, glob, silver, gold, state).new_files == 1
-    assert incremental.refresh_new_files(spark, glob, silver, gold, state).new_files == 0
-    assert gold_of(incremental.read_gold(spark, gold, state).collect()) == {("micro", "X"): 3, ("nano", ""): 1}
-    assert incremental.read_silver(spark, silver, state).count() == 4
+        m.setattr(incremental, "count_by", None)  # stops after the silver rows, before gold
+        with pytest.raises(StreamingQueryException):
+            incremental.refresh_new_files(*refresh)
+    assert gold_of(incremental.read_gold(spark, gold).collect()) == {("micro", "X"): 2}
+    incremental.refresh_new_files(*refresh)
+    incremental.refresh_new_files(*refresh)
+    assert gold_of(incremental.read_gold(spark, gold).collect()) == {("micro", "X"): 3, ("nano", ""): 1}
+    assert incremental.read_silver(spark, silver).count() == 4
+    # A file that was made long before the others and arrives late counts too.
+    drop(bronze, "f3.json", [row("E", "micro", "X")])
+    os.utime(os.path.join(bronze, "f3.json"), (1_000_000_000, 1_000_000_000))
+    incremental.refresh_new_files(*refresh)
+    assert gold_of(incremental.read_gold(spark, gold).collect())["micro", "X"] == 4
 
 
 REQUESTS = "request_id bigint, run_stamp string, page int, per_page int, url string"
@@ -81,7 +83,9 @@ def test_failed_run_alerts_and_keeps_the_layers(spark, scratch):
                                  (2, 2, 1, 200, "text/html", "<html>maintenance</html>")], LOG)
     alerts = []
     result = scheduled_run(requests, log, bronze, silver, gold, alert=alerts.append)
-    assert result.refreshed is None and alerts and "[2]" in alerts[0]
+    assert result.refreshed is None and "1 page request(s)" in alerts[0]
+    listed = alerts[0].split("listed in ")[1].split(";")[0]
+    assert [r.request_id for r in spark.read.parquet(listed).collect()] == [2]
     assert versioned.current_path(spark, gold) == before
     assert gold_of(read_gold(spark, gold).collect()) == {("micro", "X"): 1}
 
