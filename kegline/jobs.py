@@ -244,7 +244,9 @@ def city_lookup(spark, data_dir, city: str = "Port Adley"):
     """Silver rows of one city; only that city's partition folder is read."""
     silver_root = new_path(spark, "silver")
     layers.bronze_to_silver(curate.curate(_records(spark, data_dir)), silver_root, ["city"])
-    return layers.read_silver(spark, silver_root).where(F.col("city") == F.lit(city))
+    # An empty city is stored in the partition of missing values; curated rows have none of these.
+    stored = F.col("city").isNull() if city == "" else F.col("city") == F.lit(city)
+    return layers.read_silver(spark, silver_root).where(stored).withColumn("city", F.lit(city))
 
 
 def check_row_count(spark, data_dir, minimum: int = 1):

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kegline.functions.parse import decimal_or_null
 from kegline.functions.text import standardize
 from kegline.tables import CURATED_COLUMNS
 
@@ -45,8 +46,9 @@ def count_by(df: DataFrame, keys: Iterable[str] = ("type", "city")) -> DataFrame
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast named columns; a value that does not convert becomes NULL."""
-    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+    """Cast named columns; a value that does not convert becomes NULL.  Text
+    becomes a double only if it is a plain decimal number."""
+    return df.withColumns({c: decimal_or_null(c) if t == "double" else F.col(c).try_cast(t) for c, t in types.items()})
 
 
 def standardize_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -12,14 +12,14 @@ half written in view.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kegline.operators.curate import count_by, curate
+from kegline.operators.curate import cast_columns, count_by, curate, standardize_columns
 from kegline.operators.quality import (
     QualityCheckFailed, Reconciliation, bronze_totals, reconcile, require_reconciled,
 )
@@ -29,11 +29,12 @@ from kegline.sources.snapshots import scan_snapshots
 from kegline.tables import CURATED_COLUMNS, RECORD_SCHEMA
 
 
-def layer_schema(columns: Iterable[str], partition_by: Iterable[str] = ()) -> T.StructType:
-    """String schema of a layer as read back: partition columns come last."""
+def layer_schema(columns: Iterable[str], partition_by: Iterable[str] = (),
+                 casts: Mapping[str, str] | None = None) -> T.StructType:
+    """Schema of a layer as read back: partition columns come last, all are text but for ``casts``."""
     keys = list(partition_by)
     ordered = [c for c in columns if c not in keys] + keys
-    return T.StructType([T.StructField(c, T.StringType()) for c in ordered])
+    return T.StructType([T.StructField(c, T.DataType.fromDDL((casts or {}).get(c, "string"))) for c in ordered])
 
 
 def gold_schema(group_by: Iterable[str]) -> T.StructType:
@@ -46,10 +47,10 @@ def write_silver(curated: DataFrame, path: str, partition_by: Iterable[str] = ("
 
 
 def read_silver(spark: SparkSession, silver_root: str, columns: Iterable[str] = CURATED_COLUMNS,
-                partition_by: Iterable[str] = ("city",)) -> DataFrame:
-    """Current silver with an explicit string schema (no partition type
+                partition_by: Iterable[str] = ("city",), casts: Mapping[str, str] | None = None) -> DataFrame:
+    """Current silver with an explicit schema (no partition type
     inference; an empty partition value reads back as NULL)."""
-    return versioned.read_current(spark, silver_root, layer_schema(columns, partition_by))
+    return versioned.read_current(spark, silver_root, layer_schema(columns, partition_by, casts))
 
 
 def read_gold(spark: SparkSession, gold_root: str, group_by: Iterable[str] = ("type", "city")) -> DataFrame:
@@ -79,9 +80,14 @@ class RefreshResult:
 def refresh_layers(spark: SparkSession, bronze_pattern: str, silver_root: str, gold_root: str,
                    columns: Iterable[str] = CURATED_COLUMNS, required: Iterable[str] = ("city",),
                    partition_by: Iterable[str] = ("city",), group_by: Iterable[str] = ("type", "city"),
-                   schema: T.StructType | None = RECORD_SCHEMA, minimum: int = 1) -> RefreshResult:
+                   schema: T.StructType | None = RECORD_SCHEMA, minimum: int = 1,
+                   casts: Mapping[str, str] | None = None, standardized: Iterable[str] = ()) -> RefreshResult:
     """Rebuild silver and gold from every bronze snapshot, rerunnably.
 
+    Columns named in ``casts`` are converted and those in ``standardized``
+    cleaned first, so silver, gold and the required columns follow from the
+    cleaned values.
+
     1. One scan of bronze feeds the silver write; the bronze and rejected
        row counts are observed during that same scan.
     2. Gate: with fewer than ``minimum`` curated rows the job fails before
@@ -96,7 +102,7 @@ def refresh_layers(spark: SparkSession, bronze_pattern: str, silver_root: str, g
     """
     columns, required = list(columns), list(required)
     partition_by, group_by = list(partition_by), list(group_by)
-    bronze = scan_snapshots(spark, bronze_pattern, schema=schema)
+    bronze = standardize_columns(cast_columns(scan_snapshots(spark, bronze_pattern, schema=schema), casts or {}), standardized)
     missing = F.lit(False)
     for c in required:
         missing = missing | F.col(c).isNull()
@@ -119,16 +125,16 @@ def refresh_layers(spark: SparkSession, bronze_pattern: str, silver_root: str, g
             f"{bronze_rows - rejected_rows} curated rows, at least {minimum} required; nothing published")
 
     if set(partition_by) <= set(required):
-        written = spark.read.schema(layer_schema(columns, partition_by)).parquet(silver_path)
+        written = spark.read.schema(layer_schema(columns, partition_by, casts)).parquet(silver_path)
         source = written.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in partition_by})
     else:
-        source = curate(scan_snapshots(spark, bronze_pattern, schema=schema), columns, required)
+        source = curate(bronze, columns, required)
     gold_vid, gold_path = versioned.new_version(gold_root)
     count_by(source, group_by).write.mode("errorifexists").parquet(gold_path)
 
     versioned.commit(spark, silver_root, silver_vid)
     versioned.commit(spark, gold_root, gold_vid)
-    result = reconcile(bronze_rows, rejected_rows, read_silver(spark, silver_root, columns, partition_by),
+    result = reconcile(bronze_rows, rejected_rows, read_silver(spark, silver_root, columns, partition_by, casts),
                        read_gold(spark, gold_root, group_by))
     require_reconciled(result)
     return RefreshResult(silver_path, gold_path, result)
