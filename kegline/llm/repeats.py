@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kegline.llm.texts import batches_of, broadcast_if_small
-from kegline.session import new_path
+from kegline.session import stored
 
 # A longer text is searched in pieces of this many starts.
 _PIECE = 1 << 20
@@ -127,8 +127,6 @@ _SPAN = "array<struct<lo:long,hi:long>>"
 
 def find_repeats(docs: DataFrame, length: int, piece: int) -> DataFrame:
     """(row, n_bytes, spans) of the repeated strings of ``docs`` (row, n_bytes, data)."""
-    spark = docs.sparkSession
-
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of(batches):
             out: list[list[int]] = [[], [], [], [], [], []]
@@ -138,22 +136,17 @@ def find_repeats(docs: DataFrame, length: int, piece: int) -> DataFrame:
                         column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], ["row", "n_bytes", "start", "n", "anchor", "body"])
 
-    def written(df: DataFrame, name: str) -> DataFrame:
-        path = new_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-
-    runs = written(docs.where(F.col("n_bytes") >= length).select("row", "n_bytes", "data").mapInArrow(
+    runs = stored(docs.where(F.col("n_bytes") >= length).select("row", "n_bytes", "data").mapInArrow(
         anchor, "row long, n_bytes long, start long, n long, anchor long, body long"), "runs")
-    anchors = written(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("seen"), (F.min("body") == F.max("body")).alias("alike"))
+    anchors = stored(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("seen"), (F.min("body") == F.max("body")).alias("alike"))
                       .where("seen > 1").select("anchor", "alike"), "anchors")
-    shared = written(runs.join(anchors, "anchor"), "shared")
+    shared = stored(runs.join(anchors, "anchor"), "shared")
 
     # Runs that are equal as a whole repeat in full.  Of the others one of
     # each kind is sorted, to find the strings that different runs share.
-    bodies = written(shared.where("NOT alike").groupBy("anchor", "body").agg(
+    bodies = stored(shared.where("NOT alike").groupBy("anchor", "body").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "n_bytes", "start", "n")).alias("at")), "bodies")
-    crowds = written(bodies.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > _CROWD).select("anchor"), "crowds")
+    crowds = stored(bodies.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > _CROWD).select("anchor"), "crowds")
     whole = shared.where("alike").select("row", "n_bytes", "start", "n").unionByName(
         shared.where("NOT alike").join(broadcast_if_small(bodies.where("copies > 1").select("anchor", "body")), ["anchor", "body"])
         .select("row", "n_bytes", "start", "n"))
@@ -183,7 +176,7 @@ def find_repeats(docs: DataFrame, length: int, piece: int) -> DataFrame:
                     out = [[] for _ in names]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds, strict=True)], names)
 
-    texts = written(docs.join(wanted, ["row", "n_bytes"]).select("row", "n_bytes", "data", "runs").mapInArrow(
+    texts = stored(docs.join(wanted, ["row", "n_bytes"]).select("row", "n_bytes", "data", "runs").mapInArrow(
         cut, "key long, row long, n_bytes long, start long, copies long, data binary"), "texts")
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +207,7 @@ def find_repeats(docs: DataFrame, length: int, piece: int) -> DataFrame:
     sorted_ = (texts.where("data IS NOT NULL").repartition("key").sortWithinPartitions("key", "row", "start")
                .mapInArrow(sort, f"row long, n_bytes long, spans {_SPAN}"))
     strings = texts.where("data IS NULL")
-    twice = written(strings.groupBy("key").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1").select("key"), "strings")
+    twice = stored(strings.groupBy("key").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1").select("key"), "strings")
     one = F.array(F.struct(F.col("start").alias("lo"), (F.col("start") + F.lit(length)).alias("hi")))
     return (whole.select("row", "n_bytes", F.array(F.struct(F.col("start").alias("lo"), (F.col("start") + F.col("n") - 1 + length).alias("hi"))).alias("spans"))
             .unionByName(sorted_).unionByName(strings.where("copies = 1").join(broadcast_if_small(twice), "key").select("row", "n_bytes", one.alias("spans")))
