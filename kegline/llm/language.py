@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kegline.llm.texts import batches_of, keyed_texts, map_texts
+from kegline.llm.texts import batches_of, broadcast_if_small, keyed_texts, map_texts
+from kegline.session import stored
 
 _CODES = 1 << 16
 _HIDDEN = re.compile(rb"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&[#a-z0-9]+;", re.DOTALL | re.IGNORECASE)
@@ -124,20 +125,20 @@ def identify_language(pages: DataFrame, model: LetterModel, id_col: str = "page_
     rows = pages.select(F.struct(pages[id_col].alias("id"), declared.alias("declared"), host.alias("host"),
                                  F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1).alias("domain"),
                                  F.regexp_extract(host, r"([^.]+)$", 1).alias("suffix")).alias("_page"), html.alias("_html"))
-    shares = text_evidence(rows, model, "_page", "_html").select("doc_id.*", "text_share")
+    shares = stored(text_evidence(rows, model, "_page", "_html").select("doc_id.*", "text_share"), "text-shares")
     n = len(model.languages)
     names = F.array(*map(F.lit, model.languages)).cast("array<string>")
     if not n:
         return shares.select(F.col("id").alias("doc_id"), "host", "declared", F.lit(None).cast("string").alias("text_lang"),
                              F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("probability"))
-    priors = _smoothed(shares, ["host", "domain", "suffix"], n, strength)
+    priors = stored(_smoothed(shares, ["host", "domain", "suffix"], n, strength), "host-priors")
     wrong = (1 - trust) / max(n - 1, 1)
     said = F.when(F.array_contains(names, F.col("declared")), F.transform(names, lambda x: F.when(
         x == F.col("declared"), F.lit(trust)).otherwise(F.lit(wrong)))).otherwise(F.transform(names, lambda x: F.lit(1.0)))
     fused = F.transform(F.arrays_zip("text_share", "prior", said.alias("said")),
                         lambda x: x["text_share"] * x["prior"] * x["said"])
     best = F.array_max("fused")
-    return (shares.join(priors, ["host", "domain", "suffix"]).withColumn("fused", fused)
+    return (shares.join(broadcast_if_small(priors), ["host", "domain", "suffix"]).withColumn("fused", fused)
             .select(F.col("id").alias("doc_id"), "host", "declared",
                     F.element_at(names, F.array_position("text_share", F.array_max("text_share")).cast("int")).alias("text_lang"),
                     F.element_at(names, F.array_position("fused", best).cast("int")).alias("lang"),
