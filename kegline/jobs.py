@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from kegline import tables
 from kegline.operators import (
-    curate, fetchlog, history, learning, matching, profile, quality, reports, sketches,
+    curate, fetchlog, history, learning, matching, places, profile, quality, reports, sketches,
 )
 from kegline.plans import ingest, layers, merge
 from kegline.session import new_path
@@ -279,21 +279,12 @@ def directory_history(spark, data_dir):
     return read_parquet(spark, path)
 
 
-def record_validation(spark, data_dir):
-    """Problem flags per record; invalid records land whole in a quarantine
-    table (the ``valid=false`` partition of the written flags table)."""
-    path = new_path(spark, "validation")
+def record_validation(spark, data_dir, quarantine: str | None = None):
+    """Problem flags per record; invalid records also land whole, with their
+    flags, in a table at ``quarantine`` (by default under the work folder)."""
     flagged = profile.validation_flags(_records(spark, data_dir), tables.brewery_types(spark, data_dir))
-    write_parquet(flagged, path, ["valid"])
-    schema = T.StructType([f for f in flagged.schema.fields if f.name != "valid"]
-                          + [T.StructField("valid", T.BooleanType())])
-    written = read_parquet(spark, path, schema)
-    return written.select("snapshot", "id", *profile.VALIDATION_FLAGS, "valid")
-
-
-def quarantine_table(spark: SparkSession, validation_path: str) -> DataFrame:
-    """The invalid records of a written validation table, all columns."""
-    return spark.read.parquet(validation_path).where(~F.col("valid"))
+    write_parquet(flagged.where(~F.col("valid")), quarantine or new_path(spark, "quarantine"))
+    return flagged.select("snapshot", "id", *profile.VALIDATION_FLAGS, "valid")
 
 
 def decode_quarantine(spark, data_dir):
@@ -364,6 +355,14 @@ def fuzzy_name_matches(spark, data_dir):
     return matching.fuzzy_name_pairs(_records(spark, data_dir))
 
 
+# Places ---------------------------------------------------------------------
+
+
+def coordinate_fill(spark, data_dir):
+    """Coordinates for every current listing, its own or the middle of its city or state."""
+    return places.coordinate_fill(_records(spark, data_dir))
+
+
 # Learning -------------------------------------------------------------------
 
 

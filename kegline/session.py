@@ -44,13 +44,15 @@ def work_dir(spark: SparkSession) -> str:
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (a
     shared file system every executor sees).  Only when the session has no
     such setting, as in local tests, a fresh local folder is created and
-    registered as the checkpoint folder.
+    registered as the checkpoint folder; a cluster can't do without.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="kegline-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
     spark.sparkContext.setCheckpointDir(local)

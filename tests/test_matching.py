@@ -3,7 +3,7 @@
 import datetime as dt
 import itertools
 
-from kegline.operators.matching import duplicate_clusters, fuzzy_name_pairs
+from kegline.operators.matching import duplicate_clusters, entity_resolution, fuzzy_name_pairs
 from kegline.tables import RECORD_SCHEMA
 
 
@@ -45,3 +45,21 @@ def test_fuzzy_pairs_equal_brute_force(spark):
             want[(a[0], b[0])] = sim
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_entities_need_alike_names_and_a_shared_contact(spark):
+    rows = [  # made-up listings: id, name, street, city, phone, website, latitude, longitude
+        ("a", "Copper Kettle Brewing", "1 Main St", "Town", None, None, None, None),
+        ("b", "Copper Kettle Brewery", "1 main  st", "Town", None, "https://kettle.example/", None, None),
+        ("c", "Copper Kettle Brewing Co", None, "Town", None, "www.kettle.example", "40.12341", "-80.5"),
+        ("d", "The Copper Kettle Brewing", None, "Elsewhere", None, None, "40.12342", "-80.5"),
+        ("e", "Stone Raven", "1 Main St", "Town", None, None, None, None),  # a neighbour in the building
+        ("f", "Copper Kettle Brewing II", "9 Far Rd", "Town", None, None, None, None),  # a like name elsewhere in town
+        ("g", None, None, None, None, None, None, None),
+    ]
+    landed = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
+    records = spark.createDataFrame(
+        [("s1", landed, i, n, "micro", street, None, city, "ST", None, None, lon, lat, phone, site, None, None)
+         for i, n, street, city, phone, site, lat, lon in rows], RECORD_SCHEMA)
+    got = {r.id: (r.entity_id, r.entity_size, r.evidence) for r in entity_resolution(records).collect()}
+    assert got == {**{i: ("a", 4, ["fuzzy_name"]) for i in "abcd"}, **{i: (i, 1, []) for i in "efg"}}
