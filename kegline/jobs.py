@@ -211,6 +211,12 @@ def fetch_attempt_stats(spark, data_dir):
     return fetchlog.attempt_stats(tables.fetch_requests(spark, data_dir), tables.api_responses(spark, data_dir))
 
 
+def landing_audit(spark, data_dir):
+    """Listings lost, unexplained or altered between the source's answers and the landed snapshots."""
+    return fetchlog.landing_audit(tables.fetch_requests(spark, data_dir), tables.api_responses(spark, data_dir),
+                                  _records(spark, data_dir))
+
+
 def decode_bodies(spark, data_dir):
     """Accepted response bodies as listing records."""
     return fetchlog.decode_bodies(tables.api_responses(spark, data_dir))

@@ -324,3 +324,50 @@ e AS (SELECT response_id, request_id, body,
 SELECT response_id, request_id, CAST(position AS INTEGER) AS position,
        {", ".join(_element_field_sql(f) for f in BODY_FIELD_NAMES)}
 FROM e"""
+
+
+# Record fields that the source sends as text and bronze keeps unchanged.
+AUDITED_FIELDS = ["name", "type", "street", "address_2", "city", "state", "postal_code", "country", "longitude",
+                  "latitude", "phone", "website_url"]
+
+
+def landing_audit(requests: DataFrame, responses: DataFrame, records: DataFrame, retries: int = 3) -> DataFrame:
+    """(run_stamp, id, n_fetched, n_landed, finding) of every listing whose
+    landed records don't match what the source returned in that run.
+
+    Both sides are counted together per distinct record, so the comparison is
+    two aggregations and never joins the records of a run with each other.
+    """
+    pages = request_outcomes(requests, responses, retries, until_page=True).where("succeeded")
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ["id", *AUDITED_FIELDS]])
+    fetched = decode_records(pages, ["run_stamp"], schema).where("id IS NOT NULL").withColumns(
+        {"fetched": F.lit(1), "landed": F.lit(0)}).drop("position")
+    runs = requests.select("run_stamp").distinct()
+    landed = records.join(runs, records["snapshot"] == runs["run_stamp"], "left_semi").select(
+        F.col("snapshot").alias("run_stamp"), "id", *AUDITED_FIELDS, F.lit(0).alias("fetched"), F.lit(1).alias("landed"))
+    distinct = fetched.unionByName(landed).groupBy("run_stamp", "id", *AUDITED_FIELDS).agg(
+        F.sum("fetched").alias("fetched"), F.sum("landed").alias("landed"))
+    per = distinct.groupBy("run_stamp", "id").agg(
+        F.sum("fetched").alias("n_fetched"), F.sum("landed").alias("n_landed"),
+        F.bool_or((F.col("fetched") == 0) | (F.col("landed") == 0)).alias("differs"))
+    finding = (F.when(F.col("n_landed") == 0, "not_landed").when(F.col("n_fetched") == 0, "not_fetched")
+               .when(F.col("differs"), "changed"))
+    return per.select("run_stamp", "id", "n_fetched", "n_landed", finding.alias("finding")).where("finding IS NOT NULL")
+
+
+LANDING_AUDIT_SQL = f"""
+WITH r AS (SELECT * FROM api_responses WHERE attempt BETWEEN 1 AND 4
+           QUALIFY row_number() OVER (PARTITION BY request_id, attempt ORDER BY response_id) = 1),
+t AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY attempt) AS place FROM r),
+p AS (SELECT request_id, body FROM t WHERE attempt = place AND status = 200
+        AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END
+      QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY attempt) = 1),
+e AS (SELECT run_stamp, unnest(from_json(body, '["JSON"]')) AS e FROM p JOIN fetch_requests USING (request_id)),
+f AS (SELECT run_stamp, e->>'id' AS id, count(*) AS n,
+             list_sort(list(DISTINCT [{", ".join(f"e->>'{c}'" for c in AUDITED_FIELDS)}])) AS found
+      FROM e WHERE (e->>'id') IS NOT NULL GROUP BY ALL),
+l AS (SELECT snapshot AS run_stamp, id, count(*) AS n, list_sort(list(DISTINCT [{", ".join(AUDITED_FIELDS)}])) AS found
+      FROM snapshot_records WHERE snapshot IN (SELECT run_stamp FROM fetch_requests) GROUP BY ALL)
+SELECT run_stamp, id, coalesce(f.n, 0) AS n_fetched, coalesce(l.n, 0) AS n_landed,
+       CASE WHEN l.n IS NULL THEN 'not_landed' WHEN f.n IS NULL THEN 'not_fetched' ELSE 'changed' END AS finding
+FROM f FULL JOIN l USING (run_stamp, id) WHERE f.n IS NULL OR l.n IS NULL OR f.found IS DISTINCT FROM l.found"""
