@@ -1,24 +1,22 @@
-"""Learned listing types and location clusters (Spark ML).
+"""Learned listing types and location clusters.
 
-Training and scoring run as distributed Spark ML stages; only model
-coefficients and cluster centers (bounded by the feature size and ``k``)
-reach the driver.
+Training and scoring run as Spark jobs; only counts per type and cluster
+centers reach the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+import math
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kegline.functions.parse import decimal_or_null
 from kegline.functions.text import standardize
 from kegline.operators.versions import snapshot_listings
-from kegline.session import ensure_checkpoint_dir
+from kegline.session import ensure_checkpoint_dir, stored
 
 # Ids whose last character is one of these are held out for evaluation.
 HOLDOUT_ENDINGS = ("0", "1", "2")
@@ -35,30 +33,41 @@ def with_valid_type(listings: DataFrame, types: DataFrame) -> DataFrame:
     return joined.withColumn("valid", F.col("_code").isNotNull()).drop("_code")
 
 
-def _text_features(input_col: str, vocabulary: int = 1 << 18, min_df: float = 2.0) -> list:
-    """Counts of the words and word pairs of a text column.  Terms seen in
-    fewer than ``min_df`` examples are dropped as noise; the vocabulary is
-    bounded by ``vocabulary`` terms."""
-    return [
-        RegexTokenizer(inputCol=input_col, outputCol="_words", pattern=r"[^\p{L}\p{Nd}]+", toLowercase=True),
-        NGram(n=2, inputCol="_words", outputCol="_pairs"),
-        SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__"),
-        CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=vocabulary, minDF=min_df),
-    ]
-
-
-def type_model(train: DataFrame, text_col: str, label_col: str = "label") -> PipelineModel:
-    """Multinomial naive Bayes from the words of ``text_col`` to
-    ``label_col``.  Training is one aggregation of term counts per label.
-    The model adds the predicted label string as ``predicted`` and needs no
-    label column to score."""
-    indexer = StringIndexer(inputCol=label_col, outputCol="_y", handleInvalid="skip").fit(train)
-    features = Pipeline(stages=_text_features(text_col)).fit(train)
-    featurized = indexer.transform(features.transform(train))
-    classifier = NaiveBayes(featuresCol="features", labelCol="_y", predictionCol="_pred",
-                            modelType="multinomial", smoothing=1.0).fit(featurized)
-    to_label = IndexToString(inputCol="_pred", outputCol="predicted", labels=indexer.labels)
-    return PipelineModel(stages=[*features.stages, classifier, to_label])
+def text_terms(text: Column) -> Column:
+    """The words of a text and the pairs of neighbouring words, none for a null text."""
+    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{Nd}_]+"), lambda w: w != "")
+    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)),
+                       lambda a, b: F.concat_ws(" ", a, b))
+    return F.concat(words, pairs)
+
+
+def predict_labels(train: DataFrame, rows: DataFrame, min_rows: int = 2) -> DataFrame:
+    """``rows`` (id, terms, ...) with the label that their terms suggest, as ``predicted``.
+
+    Multinomial naive Bayes over ``train`` (label, terms).  What it learns is
+    a table with one row per term, joined to the terms to score, so the
+    vocabulary may grow with the data; only one number per label reaches the
+    driver.  Terms in fewer than ``min_rows`` training rows say little and
+    are left out.
+    """
+    labels = train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "label").collect()
+    if not labels:
+        return rows.withColumn("predicted", F.lit(None).cast("string"))
+    each = range(len(labels))
+    terms = train.select("label", "terms", F.posexplode("terms").alias("at", "term"))
+    first = F.array_position("terms", F.col("term")) == F.col("at") + 1
+    counts = stored(terms.groupBy("term").agg(
+        *(F.count(F.when(F.col("label") == r.label, 1)).alias(f"n{i}") for i, r in enumerate(labels)),
+        F.count(F.when(first, 1)).alias("rows")).where(F.col("rows") >= min_rows), "term-counts")
+    total = counts.agg(F.count(F.lit(1)).alias("terms"), *(F.coalesce(F.sum(f"n{i}"), F.lit(0)).alias(f"n{i}") for i in each)).first()
+    weights = counts.select("term", *(F.log((F.col(f"n{i}") + 1) / (total[f"n{i}"] + total.terms)).alias(f"w{i}") for i in each))
+    sums = (rows.select("id", F.explode("terms").alias("term")).join(weights, "term")
+            .groupBy("id").agg(*(F.sum(f"w{i}").alias(f"w{i}") for i in each)))
+    # Rounded, so that the order of summation can't decide between equal labels.
+    scores = F.array(*(F.round(F.coalesce(f"w{i}", F.lit(0.0)) + math.log(r.n), 9) for i, r in enumerate(labels)))
+    best = F.array_position(scores, F.array_max(scores)).cast("int")
+    return rows.join(sums, "id", "left").withColumn(
+        "predicted", F.element_at(F.array(*(F.lit(r.label) for r in labels)), best)).drop(*(f"w{i}" for i in each))
 
 
 def type_classifier(records: DataFrame, types: DataFrame, stamp: str | None = None) -> DataFrame:
@@ -68,40 +77,36 @@ def type_classifier(records: DataFrame, types: DataFrame, stamp: str | None = No
     type; ids ending in 0, 1 or 2 are the test set, the rest train.
     """
     listings = with_valid_type(snapshot_listings(records, stamp), types)
-    examples = listings.where(F.col("valid") & F.col("name").isNotNull()).select(
-        "id", "name", F.col("type").alias("label"))
-    train, test = examples.where(~is_holdout()), examples.where(is_holdout())
-    model = type_model(train, "name")
-    return model.transform(test).select("id", "label", "predicted")
+    examples = stored(listings.where(F.col("valid") & F.col("name").isNotNull()).select(
+        "id", F.col("type").alias("label"), text_terms(F.col("name")).alias("terms")), "examples")
+    return predict_labels(examples.where(~is_holdout()), examples.where(is_holdout())).select("id", "label", "predicted")
 
 
-def _fill_text():
-    """Name words plus the cleaned city as one extra token.
+def _name_and_town() -> Column:
+    """A listing's name and, as one more word, its cleaned city and state.
 
-    The state was tried as a further token and lowered held-out accuracy
-    (state-level type mixes are close to the overall mix), so it is left out.
+    Towns share names across states, so the two only tell something together.
     """
-    city = F.coalesce(F.regexp_replace(standardize("city"), " ", "_"), F.lit("none"))
-    return F.concat_ws(" ", F.coalesce(F.col("name"), F.lit("")), F.concat(F.lit("city_"), city))
+    town = [F.regexp_replace(F.coalesce(standardize(c), F.lit("none")), r"[^\p{L}\p{Nd}]+", "_") for c in ("city", "state")]
+    return F.concat_ws(" ", "name", F.concat_ws("_", F.lit("in"), *town))
 
 
 def missing_type_fill(records: DataFrame, types: DataFrame, stamp: str | None = None,
                       holdout: bool = False) -> DataFrame:
     """Current listings with missing or invalid types filled by a model
-    trained on valid ones (name and city as input).
+    trained on valid ones (name, city and state as input).
 
     With ``holdout`` the model is trained without held-out valid ids, so
     its accuracy on them can be measured.
     """
-    listings = with_valid_type(snapshot_listings(records, stamp), types).withColumn("_text", _fill_text())
+    listings = stored(with_valid_type(snapshot_listings(records, stamp), types).select(
+        "id", "type", "valid", text_terms(_name_and_town()).alias("terms")), "listings")
     train = listings.where(F.col("valid")).withColumn("label", F.col("type"))
     if holdout:
         train = train.where(~is_holdout())
-    model = type_model(train, "_text")
-    scored = model.transform(listings)
     filled = F.when(F.col("valid"), F.col("type")).otherwise(F.col("predicted"))
-    return scored.select("id", "type", filled.alias("filled"), (~F.col("valid")).alias("imputed"),
-                         F.col("predicted"))
+    return predict_labels(train, listings).select(
+        "id", "type", filled.alias("filled"), (~F.col("valid")).alias("imputed"), "predicted")
 
 
 def coordinate_points(records: DataFrame, stamp: str | None = None) -> DataFrame:

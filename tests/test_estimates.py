@@ -1,6 +1,7 @@
 """Acceptance rules of the approximate and learned jobs on sf0.01."""
 
 import math
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -71,3 +72,13 @@ def test_location_clusters_are_a_kmeans_fixed_point(spark):
         own = (p.lat - p.center_lat) ** 2 + (p.lon - p.center_lon) ** 2
         best = min((p.lat - r.center_lat) ** 2 + (p.lon - r.center_lon) ** 2 for r in centers.itertuples())
         assert best >= own * (1 - 1e-6) - 1e-12
+
+
+def test_filled_types_beat_the_commonest_type(spark):
+    folder = data_dir()
+    filled = learning.missing_type_fill(tables.records(spark, folder), tables.brewery_types(spark, folder), holdout=True)
+    rows = [(r.id[-1] in "012", r.type, r.predicted) for r in filled.where("NOT imputed").collect()]
+    commonest, _ = Counter(t for held, t, _ in rows if not held).most_common(1)[0]
+    held = [(t, p) for h, t, p in rows if h]
+    share = sum(t == commonest for t, _ in held) / len(held)
+    assert sum(t == p for t, p in held) / len(held) >= share + 0.05
