@@ -7,13 +7,12 @@ appends the ids that changed, exactly once per batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from kegline.operators.versions import TIE_COLUMNS
+from kegline.operators.versions import TIE_COLUMNS, preference_key
 from kegline.streaming.layers import _run, read_bronze_stream
 from kegline.streaming.sinks import read_epochs, write_epoch
 
@@ -25,64 +24,30 @@ VERSION_SCHEMA = T.StructType([
 ])
 
 
-def _emit_first(columns: list[str]):
-    """Per (id, update time): emit the earliest row once; the state marks
-    versions already emitted.  Self-contained, so Python workers need
-    nothing but pandas."""
-    order = ["landed_at", "snapshot"] + [c for c in TIE_COLUMNS if c in columns]
-    out_columns = VERSION_SCHEMA.fieldNames()
-
-    def presence_key(value):
-        # NULL first, then values in order; lists compare element-wise.
-        if value is None:
-            return (0,)
-        if isinstance(value, str):
-            return (1, value)
-        if hasattr(value, "__len__"):
-            return (1, tuple(value))
-        if value != value:
-            return (0,)
-        return (1, value)
-
-    def run(key, batches, state):
-        import pandas
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best, best_key = None, None
-        for pdf in batches:
-            for rec in pdf.to_dict("records"):
-                k = tuple(presence_key(rec[c]) for c in order)
-                if best_key is None or k < best_key:
-                    best, best_key = rec, k
-        if best is None:
-            return
-        state.update((True,))
-        yield pandas.DataFrame([{c: best[c] for c in out_columns}])
-    return run
-
-
 def stream_dedupe_versions(spark: SparkSession, bronze_folder: str, out_path: str, checkpoint: str,
                            trigger_once: bool = True) -> StreamingQuery:
     """Emit each listing version (id, update time) once, from its earliest
     row; repeats and re-listings in later files are dropped.
 
-    Which versions were emitted is kept in the query's state store, keyed
-    by version, so each batch only touches the keys it carries; the output
-    is an append-only file sink committed with the checkpoint.
+    The state store keeps the earliest row of each version and the time of
+    the batch that brought the version.  Each batch appends only the versions
+    that are new in it, exactly once.
     """
     stream = read_bronze_stream(spark, bronze_folder)
-    firsts = stream.groupBy("id", "updated_at").applyInPandasWithState(
-        _emit_first(stream.columns), VERSION_SCHEMA, T.StructType([T.StructField("emitted", T.BooleanType())]),
-        "append", GroupStateTimeout.NoTimeout)
-    writer = (firsts.writeStream.format("parquet").option("path", out_path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    order = ["landed_at", "snapshot", *(c for c in TIE_COLUMNS if c in stream.columns)]
+    firsts = (stream.withColumn("_batch", F.current_timestamp()).groupBy("id", "updated_at")
+              .agg(F.min_by(F.struct(*VERSION_SCHEMA.fieldNames()[2:]), F.struct(*order)).alias("r"), F.min("_batch").alias("_since"))
+              .where(F.col("_since") == F.current_timestamp()).select("id", "updated_at", "r.*"))
+
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        write_epoch(batch, out_path, epoch_id)
+
+    writer = firsts.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint)
     return _run(writer, trigger_once)
 
 
 def read_versions(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(VERSION_SCHEMA).parquet(out_path)
+    return read_epochs(spark, out_path, VERSION_SCHEMA)
 
 
 CURRENT_SCHEMA = T.StructType([
@@ -99,23 +64,6 @@ CURRENT_SCHEMA = T.StructType([
 ])
 
 
-_WORST = (1 << 63) - 1
-
-
-def preference_key(columns: list[str]) -> Column:
-    """A key whose smallest value is the preferred row of an id: the
-    greatest stamp (stamps are %Y%m%d%H%M%S digits), then the latest update
-    time (NULL oldest), then the latest landing time, then the smallest
-    remaining fields, NULL first."""
-    def newest_first(col: Column) -> Column:
-        return F.coalesce(-col, F.lit(_WORST))
-    parts = [newest_first(F.col("snapshot").try_cast("long")).alias("s"),
-             newest_first(F.unix_micros("updated_at")).alias("u"),
-             newest_first(F.unix_micros("landed_at")).alias("l")]
-    parts += [F.col(c).alias(c) for c in TIE_COLUMNS if c in columns]
-    return F.struct(*parts)
-
-
 def stream_current_directory(spark: SparkSession, bronze_folder: str, table_root: str, checkpoint: str,
                              trigger_once: bool = True) -> StreamingQuery:
     """Keep the directory up to date as bronze files arrive; the kept row
@@ -127,10 +75,11 @@ def stream_current_directory(spark: SparkSession, bronze_folder: str, table_root
     ids whose row changed, exactly once per batch; readers take the
     preferred row per id over all appended changes.
     """
-    stream = read_bronze_stream(spark, bronze_folder)
+    # The kept row carries the time of its batch, which tells if it is new.
+    stream = read_bronze_stream(spark, bronze_folder).withColumn("_batch", F.current_timestamp())
     kept = stream.groupBy("id").agg(
         F.min_by(F.struct(*[c for c in stream.columns if c != "id"]), preference_key(stream.columns)).alias("r"))
-    changes = kept.select("id", F.col("r.snapshot").alias("last_snapshot"),
+    changes = kept.where(F.col("r._batch") == F.current_timestamp()).select("id", F.col("r.snapshot").alias("last_snapshot"),
                           *[F.col(f"r.{c}").alias(c) for c in CURRENT_SCHEMA.fieldNames()[2:]])
 
     def append(batch: DataFrame, epoch_id: int) -> None:

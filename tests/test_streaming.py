@@ -51,3 +51,14 @@ def test_current_directory_ignores_late_pages_of_older_snapshots(spark, scratch)
     directory.stream_current_directory(spark, landing, table, f"{scratch}/ck").awaitTermination()
     rows = directory.read_current_directory(spark, table).collect()
     assert [(r.id, r.last_snapshot, r.name) for r in rows] == [("a", "20250102000000", "New")]
+
+
+def test_versions_are_emitted_once_and_from_their_earliest_row(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/versions"
+    drop_file(landing, "f1.json", [rec("20250101000000", "2025-01-01T00:00:07.000000Z", "a", "Second", "micro", "T"),
+                                   rec("20250101000000", "2025-01-01T00:00:05.000000Z", "a", "First", "micro", "T")])
+    directory.stream_dedupe_versions(spark, landing, out, f"{scratch}/ck").awaitTermination()
+    drop_file(landing, "f2.json", [rec("20250102000000", "2025-01-02T00:00:05.000000Z", "a", "Again", "micro", "T"),
+                                   rec("20250102000000", "2025-01-02T00:00:05.000000Z", "a", "New", "bar", "T", "2025-01-01T12:00:00.000000Z")])
+    directory.stream_dedupe_versions(spark, landing, out, f"{scratch}/ck").awaitTermination()
+    assert sorted(r.name for r in directory.read_versions(spark, out).collect()) == ["First", "New"]
