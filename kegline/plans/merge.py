@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kegline.operators.versions import one_row_per
+from kegline.operators.versions import preference_key
 from kegline.sources import versioned
-from kegline.sources.parquet import write_keyed
 
 DIRECTORY_FIELDS = ["name", "type", "city", "state", "phone"]
 
@@ -35,26 +34,28 @@ def last_merged(spark: SparkSession, table_root: str) -> str | None:
 
 
 def merge_rows(current: DataFrame, incoming: DataFrame, stamp: str) -> DataFrame:
-    """The table after upserting one snapshot's rows (one per id).
+    """The table after upserting one snapshot's rows, of which an id may have several.
 
     The incoming values replace the stored ones when the stored update time
     is NULL, or the incoming one is set and not earlier; ids absent from the
     snapshot are marked deleted, and present ones undeleted.
+
+    Both sides are grouped together by id, so each row is shuffled once.
     """
-    cur = current.select("id", *[F.col(c).alias(f"c_{c}") for c in DIRECTORY_SCHEMA.fieldNames()[1:]])
-    inc = incoming.select("id", F.lit(True).alias("_in"),
-                          *[F.col(c).alias(f"i_{c}") for c in DIRECTORY_FIELDS + ["updated_at"]])
-    j = cur.join(inc, "id", "full_outer")
-    present = F.coalesce(F.col("_in"), F.lit(False))
-    stored = F.col("c_first_seen").isNotNull()
-    replace = present & (~stored | F.col("c_updated_at").isNull()
-                         | (F.col("i_updated_at").isNotNull() & (F.col("i_updated_at") >= F.col("c_updated_at"))))
-    values = [F.when(replace, F.col(f"i_{c}")).otherwise(F.col(f"c_{c}")).alias(c)
-              for c in DIRECTORY_FIELDS + ["updated_at"]]
+    values = [*DIRECTORY_FIELDS, "updated_at"]
+    nothing = F.lit(None)
+    stored = F.struct(*values, "first_seen", "last_seen")
+    new, key = F.struct(*values), preference_key(incoming.columns)
+    old_rows = current.select("id", stored.alias("old"), nothing.alias("new"), nothing.alias("key"))
+    new_rows = incoming.select("id", nothing.alias("old"), new.alias("new"), key.alias("key"))
+    j = old_rows.unionByName(new_rows).groupBy("id").agg(
+        F.first("old", ignorenulls=True).alias("old"), F.min_by("new", "key").alias("new"))
+    present = F.col("new").isNotNull()
+    replace = present & (F.col("old.updated_at").isNull() | F.coalesce(F.col("new.updated_at") >= F.col("old.updated_at"), F.lit(False)))
     return j.select(
-        "id", *values,
-        F.coalesce(F.col("c_first_seen"), F.lit(stamp)).alias("first_seen"),
-        F.when(present, F.lit(stamp)).otherwise(F.col("c_last_seen")).alias("last_seen"),
+        "id", *[F.when(replace, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in values],
+        F.coalesce("old.first_seen", F.lit(stamp)).alias("first_seen"),
+        F.when(present, F.lit(stamp)).otherwise(F.col("old.last_seen")).alias("last_seen"),
         (~present).alias("deleted"))
 
 
@@ -65,11 +66,10 @@ def merge_snapshot(records: DataFrame, table_root: str, stamp: str) -> bool:
     if done is not None and stamp <= done:
         return False
     current = versioned.read_current(spark, table_root, DIRECTORY_SCHEMA)
-    rows = one_row_per(records.where(F.col("snapshot") == F.lit(stamp)), ["id"])
-    merged = merge_rows(current, rows, stamp)
+    merged = merge_rows(current, records.where(F.col("snapshot") == F.lit(stamp)), stamp)
     vid, path = versioned.new_version(table_root, prefix=stamp)
-    # Rewritten once per snapshot: hash-partitioned to skip range sampling.
-    write_keyed(merged, path, ["id"], ranged=False)
+    # Grouping has already brought each id to one place.
+    merged.sortWithinPartitions("id").write.parquet(path)
     versioned.commit(spark, table_root, vid)
     return True
 

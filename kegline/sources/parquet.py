@@ -39,13 +39,11 @@ def write_archive(df: DataFrame, uri: str) -> None:
     df.write.mode("errorifexists").parquet(uri)
 
 
-def write_keyed(df: DataFrame, path: str, keys: Iterable[str], ranged: bool = True) -> None:
+def write_keyed(df: DataFrame, path: str, keys: Iterable[str]) -> None:
     """Write a table clustered by its key, sorted within each file.
 
-    Range partitioning (the default) gives every file a disjoint key range,
-    so lookups by key skip files; it costs one sampling pass.  Tables
-    rewritten often can hash-partition instead and skip that pass.
+    Range partitioning gives every file a disjoint key range, so lookups by
+    key skip files; it costs one sampling pass.
     """
     keys = list(keys)
-    clustered = df.repartitionByRange(*keys) if ranged else df.repartition(*keys)
-    clustered.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
+    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
