@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from kegline import tables
 from kegline.operators import (
-    curate, fetchlog, history, learning, matching, places, profile, quality, reports, sketches,
+    curate, fetchlog, history, learning, matching, nearest, places, profile, quality, reports, sketches,
 )
 from kegline.plans import ingest, layers, merge
 from kegline.session import new_path
@@ -369,6 +369,11 @@ def coordinate_fill(spark, data_dir):
     return places.coordinate_fill(_records(spark, data_dir))
 
 
+def nearest_listings(spark, data_dir):
+    """The five nearest other listings of every current listing."""
+    return nearest.nearest_listings(_records(spark, data_dir), k=5)
+
+
 # Learning -------------------------------------------------------------------
 
 
