@@ -30,7 +30,8 @@ from kegline.llm.texts import batches_of, keyed_texts, map_texts
 KINDS = ["email", "ip", "card", "phone"]
 LABELS = ["none", *KINDS]
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+# A match can only begin where a number does; looking further would take long on a very long one.
+_IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")

@@ -55,6 +55,16 @@ def test_emails_match_the_plain_expression():
         assert [s[1:] for s in personal.pattern_spans(text)] == [m.span() for m in plain.finditer(text)], text
 
 
+def test_network_addresses_match_the_plain_expression():
+    r = random.Random(6)
+    plain = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    for _ in range(3000):
+        text = "".join(r.choices("12..x", k=16))
+        want = [m.span() for m in plain.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        assert [s[1:] for s in personal.pattern_spans(text) if s[0] == "ip"] == want, text
+    assert [s for s in personal.pattern_spans("7" * 300_000) if s[0] == "ip"] == []
+
+
 # Names, numbers and addresses here are made up for the test.
 CARD, PHONE = "4539578763621486", "+1 (555) 010-7788"
 
