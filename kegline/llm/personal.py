@@ -4,10 +4,11 @@ Plain patterns find e-mail addresses, network addresses, payment cards and
 phone numbers.  They miss what is written in another way: a phone number
 without its country code, two card numbers in a row.  So every mention that
 could be personal data becomes a node of a random field with one label per
-kind and one for none.  Neighbouring mentions share a potential, and so do
-distant mentions of the same number or address, however it is punctuated.
-Loopy message passing then makes the labels of one document consistent.
-Mentions found by a pattern keep their label and lend it to the others.
+kind and one for none.  Neighbouring mentions share a potential, and all
+mentions of the same number or address, however it is punctuated, are linked
+to one node of its own.  Loopy message passing then makes the labels of one
+document consistent.  Mentions found by a pattern keep their label, and every
+other mention of the same number gets it too, however many there are.
 """
 
 from __future__ import annotations
@@ -111,10 +112,17 @@ def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[Mention]:
     return found
 
 
+def known_labels(nodes: list[Mention]) -> list[int]:
+    """The label of each mention of one document: of its own pattern span, or else
+    of another mention of the same number, or 0."""
+    known = {m.key: m.label for m in nodes if m.label}
+    return [m.label or known.get(m.key, 0) for m in nodes]
+
+
 @dataclass
 class FieldWeights:
     """Log potentials: of a label for each shape, of neighbours' labels, and of
-    two mentions of one number having the same label rather than different ones."""
+    a mention having the label of its number rather than another one."""
 
     shapes: dict[str, np.ndarray]
     neighbours: np.ndarray
@@ -141,13 +149,15 @@ def train_field(docs: DataFrame, text_col: str = "text") -> FieldWeights:
         for batch in batches_of(batches):
             for text in batch.column(1).to_pylist():
                 nodes, last = mentions(text, pattern_spans(text)), {}
+                labels = known_labels(nodes)
                 for i, node in enumerate(nodes):
-                    seen["shape", node.shape, node.label] += 1
+                    seen["shape", node.shape, labels[i]] += 1
                     if i:
-                        seen["next", str(nodes[i - 1].label), node.label] += 1
-                    if node.key in last:
-                        seen["same", "", int(last[node.key] == node.label)] += 1
-                    last[node.key] = node.label
+                        seen["next", str(labels[i - 1]), labels[i]] += 1
+                    if node.label:  # one that patterns miss says nothing about agreement
+                        if node.key in last:
+                            seen["same", "", int(last[node.key] == node.label)] += 1
+                        last[node.key] = node.label
         rows = [(*k, n) for k, n in seen.items()]
         yield pa.RecordBatch.from_pydict({c: [r[i] for r in rows] for i, c in enumerate(("piece", "a", "label", "n"))},
                                          schema=pa.schema([("piece", pa.string()), ("a", pa.string()), ("label", pa.int32()), ("n", pa.int64())]))
@@ -174,26 +184,30 @@ def infer_labels(docs: list[list[Mention]], weights: FieldWeights, rounds: int =
     """Marginal label probabilities of every document's mentions, by loopy message passing.
 
     All documents are solved at once as one graph without edges between
-    them.  A mention is linked to the next one and to the next one of its key.
+    them.  A mention is linked to the next one and, if its number occurs
+    again, to a node that all mentions of the number share.  Their shapes
+    together weigh as much as one, as repeating a number proves nothing new.
     """
     nodes = [m for d in docs for m in d]
     if not nodes:
         return [np.zeros((0, len(LABELS))) for _ in docs]
     unknown = _with_missed(np.eye(len(LABELS))[0])
-    local = np.array([weights.shapes.get(m.shape, unknown) for m in nodes])
-    clamped = np.array([m.label for m in nodes])
-    local[clamped > 0] = -30.0
-    local[clamped > 0, clamped[clamped > 0]] = 0.0
-    edges, at = [], 0
+    edges, labels, times, at = [], [], [], 0
+    shared: dict[tuple[int, str], int] = {}
     for d in docs:
-        last: dict[str, int] = {}
+        repeats = Counter(m.key for m in d)
+        labels += known_labels(d)
         for i, m in enumerate(d, at):
+            times.append(repeats[m.key])
             if i > at:
                 edges.append((i - 1, i, 0))
-            if m.key in last:
-                edges.append((last[m.key], i, 1))
-            last[m.key] = i
+            if repeats[m.key] > 1:
+                edges.append((i, shared.setdefault((at, m.key), len(nodes) + len(shared)), 1))
         at += len(d)
+    local, clamped = np.array([weights.shapes.get(m.shape, unknown) for m in nodes]) / np.array(times)[:, None], np.array(labels)
+    local[clamped > 0] = -30.0
+    local[clamped > 0, clamped[clamped > 0]] = 0.0
+    local = np.concatenate([local, np.zeros((len(shared), len(LABELS)))])
     if edges:
         a, b, skip = np.array(edges).T
         potential = np.stack([weights.neighbours, weights.same * np.eye(len(LABELS))])
@@ -207,6 +221,7 @@ def infer_labels(docs: list[list[Mention]], weights: FieldWeights, rounds: int =
             sent = np.logaddexp.reduce(sent[:, :, None] + table, axis=1)
             message = 0.5 * message + 0.5 * (sent - sent.max(1, keepdims=True))
         np.add.at(local, target, message)
+    local = local[:len(nodes)]
     share = np.exp(local - local.max(1, keepdims=True))
     return np.split(share / share.sum(1, keepdims=True), np.cumsum([len(d) for d in docs])[:-1])
 

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from kegline.llm import personal, quality, secrets
 
@@ -86,6 +87,15 @@ def test_field_finds_what_patterns_miss(table):
     assert personal.find_personal_data(docs.limit(0), empty).count() == 0
 
 
+@pytest.mark.parametrize("n", [1, 2, 5, 50])
+def test_field_finds_every_repeat_of_a_known_number(n):
+    against = np.full((len(personal.LABELS),) * 2, -1.0)  # the other numbers between speak against it
+    against[0], against[:, 0] = 1, 1
+    text = f"ring {PHONE}" + ", order 12345678, ring 555 010 7788" * n
+    spans, = personal.personal_spans([text], [personal.pattern_spans(text)], personal.FieldWeights({}, against, 4.0))
+    assert [text[s:e] for _, s, e in spans] == [PHONE] + ["555 010 7788"] * n and {k for k, *_ in spans} == {"phone"}
+
+
 def test_quality_model_learns_from_held_out_rows(spark, table, prose):
     texts = [prose(i, 80) if i % 3 else prose(i, 80).upper().replace(" ", "!! ") for i in range(240)]
     docs = table([*texts, None, "", prose(1, 30_000)])
