@@ -36,11 +36,22 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
-# What could be personal data: ten digits grouped like a phone number, with or
-# without a country code, or any other number with its punctuation.
-_MENTION = re.compile(r"(?<![0-9A-Za-z])(?:(?:\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}"
-                      r"|[0-9][0-9.-]*[0-9])(?![0-9A-Za-z])")
+# Groups of digits joined by a space, slash, dots, hyphens or brackets; they can hold several numbers.
+_JOINED = re.compile(r"(?<![0-9A-Za-z])(?:\+\x20?)?\(?[0-9]++(?![A-Za-z])"
+                     r"(?:(?:[\x20/]|[.-]+|[\x20.-]?\(|\)[\x20.-]?)[0-9]++(?![A-Za-z]))*+")
+_GROUP = re.compile(r"(?:\+\x20?)?\(?([0-9]+)")
+# Ten digits grouped like a phone number, with or without a country code.
+_TEN = re.compile(r"(?:\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9A-Za-z])")
+_COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}")
+# An address with its "@" or dots as they are, spaced, in brackets or as words.
+_DOT = r"(?:\.|\x20dot\x20|\x20?[\[({<]\x20?(?:dot|\.)\x20?[\])}>]\x20?)"
+_AT = r"(?:\x20?@\x20?|\x20at\x20|\x20?[\[({<]\x20?(?:at|@)\x20?[\])}>]\x20?)"
+_ADDRESS = re.compile(rf"(?<![A-Za-z0-9._%+-])([A-Za-z0-9._%+-]++(?:{_DOT}[A-Za-z0-9._%+-]++){{0,3}})({_AT})"
+                      rf"([A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)++)", re.IGNORECASE | re.ASCII)
+_BRACKETED_AT = re.compile(r"[\[({<]\x20?at\x20?[\])}>]", re.IGNORECASE)
+_DOTS = re.compile(_DOT, re.IGNORECASE)
 _MIN_DIGITS = 7
+_ADDRESS_SHAPE = "@"
 # Patterns miss some personal data, so this share of the mentions that they
 # don't label may be of any kind.
 _MISSED = 0.3
@@ -86,29 +97,117 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 class Mention:
     start: int
     end: int
-    shape: str  # its punctuation and number of digits
+    shape: str  # its punctuation and number of digits; punctuation doesn't matter for a card
     key: str  # equal for mentions of the same number
     label: int  # of the pattern span that it lies in, 0 if in none
 
 
+def _known_numbers(text: str, spans: list[tuple[str, int, int]]) -> dict[str, str]:
+    """The number that each way to write a card or phone number of the pattern spans stands for, in digits only."""
+    known = {}
+    for kind, start, end in spans:
+        if kind == "card":
+            digits = "".join(_DIGITS.findall(text[start:end]))
+            known[digits] = digits
+        elif kind == "phone":
+            ten = _TEN.match(text, start, end)  # the span can go on into a next number
+            digits = "".join(_DIGITS.findall(ten[0] if ten else text[start:end]))
+            code = _COUNTRY.match(digits)[0]
+            number = digits[len(code):].lstrip("0")
+            if len(number) >= _MIN_DIGITS:
+                known |= {before + number: number for before in ("", "0", "1", "8", code, code + "0", "00" + code, "011" + code)}
+    return known
+
+
+def _groups_of_number(text: str, groups: list[re.Match], i: int, after_cut: bool, known: dict[str, str]) -> int:
+    """How many groups from ``i`` on are a known number, a card or ten digits like a phone number; 0 if none.
+
+    Some windows of a long row of numbers look like a card by chance, so a
+    card must begin or end where the row or its grouping does.
+    """
+    digits, found, card, long_groups = "", 0, 0, True
+    for j in range(i, len(groups)):
+        if not known and not long_groups:
+            break
+        digits += groups[j][1]
+        if len(digits) > 19:
+            break
+        if digits in known:
+            found = j + 1 - i
+        if not card and long_groups and len(digits) >= 16 and digits[0] in "23456" and passes_luhn(digits) and (
+                after_cut or len(groups[i - 1][1]) != len(groups[i][1])
+                or j + 1 == len(groups) or len(groups[j + 1][1]) != len(groups[j][1])):
+            card = j + 1 - i
+        long_groups = long_groups and len(groups[j][1]) >= 4
+    if found or card:
+        return found or card
+    ten = _TEN.match(text, groups[i].start())
+    return sum(g.end() <= ten.end() for g in groups[i:i + 11]) if ten else 0
+
+
+def _numbers(text: str, known: dict[str, str]) -> Iterator[tuple[int, int, str]]:
+    """(start, end, digits) of the numbers in a text, however they are grouped."""
+    for row in _JOINED.finditer(text):
+        if row.end() - row.start() < _MIN_DIGITS:
+            continue
+        groups = list(_GROUP.finditer(text, *row.span()))
+        cuts, i = {0, len(groups)}, 0
+        while i < len(groups):
+            n = _groups_of_number(text, groups, i, i in cuts, known)
+            if n:
+                cuts |= {i, i + n}
+            elif i and max(len(groups[i - 1][1]), len(groups[i][1])) >= _MIN_DIGITS and " " in text[groups[i - 1].end():groups[i].start() + 1]:
+                cuts.add(i)  # a long group after a space is a number of its own
+            i += n or 1
+        ends = sorted(cuts)
+        for a, b in zip(ends, ends[1:]):
+            digits = "".join(g[1] for g in groups[a:b])
+            if len(digits) >= _MIN_DIGITS:
+                yield groups[a].start(), groups[b - 1].end(), digits
+
+
+def _addresses(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, str]]:
+    """(start, end, address) of e-mail addresses, however their signs are written.
+
+    A spaced "at" or "@" without brackets has other uses, so it only counts in
+    an address that the text also holds in its usual form.
+    """
+    if "@" not in text and not _BRACKETED_AT.search(text):
+        return
+    known = {text[s:e].lower() for kind, s, e in spans if kind == "email"}
+    for m in _ADDRESS.finditer(text):
+        address = "@".join(_DOTS.sub(".", part) for part in m.group(1, 3)).lower()
+        if address in known or m[2] == "@" or m[2].strip()[0] in "[({<":
+            yield *m.span(), address
+
+
 def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[Mention]:
     """The nodes of one document's random field, by start."""
     found, held, k = [], sorted((s, e, kind) for kind, s, e in spans), 0
     reach: list[tuple[int, int, str]] = []
-    if not _DIGITS.search(text):
-        return found
-    for m in _MENTION.finditer(text):
-        digits = "".join(_DIGITS.findall(m[0]))
-        if len(digits) < _MIN_DIGITS:
-            continue
-        while k < len(held) and held[k][0] < m.end():
+    known = _known_numbers(text, spans)
+    nodes = [(s, e, "", address) for s, e, address in _addresses(text, spans)]
+    if _DIGITS.search(text):
+        nodes = sorted([*nodes, *((s, e, digits, "") for s, e, digits in _numbers(text, known))], key=lambda n: (n[0], -n[1]))
+    done = 0
+    for start, end, digits, address in nodes:
+        if digits and start < done:
+            continue  # part of an address
+        while k < len(held) and held[k][0] < end:
             reach.append(held[k])
             k += 1
-        reach = [s for s in reach if s[1] > m.start()]
-        shape = f"{min(len(digits), 20)}{'l' if 16 <= len(digits) <= 19 and passes_luhn(digits) else ''}" + "".join(
-            sorted(set(re.sub(r"[0-9]", "", m[0]))))
-        found.append(Mention(*m.span(), shape, digits[-10:] if len(digits) <= 15 else digits,
-                             LABELS.index(reach[0][2]) if reach else 0))
+        reach = [s for s in reach if s[1] > start]
+        label = LABELS.index(reach[0][2]) if reach else 0
+        if address:
+            done = end
+            found.append(Mention(start, end, _ADDRESS_SHAPE, address, label))
+            continue
+        if 16 <= len(digits) <= 19 and passes_luhn(digits):
+            shape = f"{len(digits)}l"
+        else:
+            shape = f"{min(len(digits), 20)}" + "".join(sorted(set(re.sub(r"[0-9]", "", text[start:end]))))
+        key = text[start:end] if label == LABELS.index("ip") else known.get(digits, digits[-10:] if len(digits) <= 15 else digits)
+        found.append(Mention(start, end, shape, key, label))
     return found
 
 
@@ -205,6 +304,9 @@ def infer_labels(docs: list[list[Mention]], weights: FieldWeights, rounds: int =
                 edges.append((i, shared.setdefault((at, m.key), len(nodes) + len(shared)), 1))
         at += len(d)
     local, clamped = np.array([weights.shapes.get(m.shape, unknown) for m in nodes]) / np.array(times)[:, None], np.array(labels)
+    is_address, email = np.array([m.shape == _ADDRESS_SHAPE for m in nodes]), LABELS.index("email")
+    local[~is_address, email] = -30.0
+    local[np.ix_(is_address, [i for i in range(1, len(LABELS)) if i != email])] = -30.0
     local[clamped > 0] = -30.0
     local[clamped > 0, clamped[clamped > 0]] = 0.0
     local = np.concatenate([local, np.zeros((len(shared), len(LABELS)))])

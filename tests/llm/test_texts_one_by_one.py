@@ -96,6 +96,23 @@ def test_field_finds_every_repeat_of_a_known_number(n):
     assert [text[s:e] for _, s, e in spans] == [PHONE] + ["555 010 7788"] * n and {k for k, *_ in spans} == {"phone"}
 
 
+@pytest.mark.parametrize("text, missed", [
+    ("paid 4111 1111 1111 1111 5500 0000 0000 0004 today", ["4111 1111 1111 1111", "5500 0000 0000 0004"]),
+    ("in 2020 4111-1111-1111-1111", ["4111-1111-1111-1111"]),
+    ("+44 20 7946 0958, here 020 7946 0958 or (020) 7946-0958", ["020 7946 0958", "(020) 7946-0958"]),
+    ("+33 1 23 45 67 89, here 01 23 45 67 89 12", ["01 23 45 67 89"]),
+    ("+1 (555) 010-7788, also 1-555-010-7788, 5550107788", ["1-555-010-7788", "5550107788"]),
+    ("jo@mail.example, that is jo at mail.example, Jo [at] mail [dot] example", ["jo at mail.example", "Jo [at] mail [dot] example"]),
+    ("look at mail.example, x @ w.T, jo@mail.example, 5550107788@mail.example, 555 010 7788", []),
+    ("1990 1991 1992 1993 1994 1995 1996 1997 1998 1999, 12345678 87654321", []),
+])
+def test_field_finds_other_spellings(text, missed):
+    cards_only = personal.FieldWeights({"16l": np.log([0.02, 0.01, 0.01, 0.95, 0.01])}, np.zeros((5, 5)), 4.0)
+    base = personal.pattern_spans(text)
+    spans, = personal.personal_spans([text], [base], cards_only)
+    assert [text[s:e] for _, s, e in spans if (_, s, e) not in base] == missed
+
+
 def test_quality_model_learns_from_held_out_rows(spark, table, prose):
     texts = [prose(i, 80) if i % 3 else prose(i, 80).upper().replace(" ", "!! ") for i in range(240)]
     docs = table([*texts, None, "", prose(1, 30_000)])
