@@ -13,6 +13,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -25,8 +26,12 @@ ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 # A sequence of the distinguished encoding rules starts with "M" in base64
-# and with "30" in hexadecimal; line breaks may divide the base64 text.
-KEY_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_=-])(?:M[A-P]|b3BlbnNzaC1r)(?:[A-Za-z0-9+/]+[\r\n]{0,2})+={0,2}")
+# and with "30" in hexadecimal.  Base64 text may follow and be divided by line
+# breaks, which are escaped in quoted text, or by the quotes of joined strings.
+KEY_START = re.compile(r"(?:M[A-P]|b3(?=BlbnNzaC1r))(?:(?<![A-Za-z0-9+/_-]..)|(?<=-----..)|(?<=\\[nrt]..)|(?<=%0[AaDd]..)|(?<=%3[Dd]..))")
+_BASE64 = re.compile(r"[A-Za-z0-9+/]+")
+_PADDING = re.compile(r"[\r\n]{0,2}={1,2}")
+_BREAKS = re.compile(r"(?:[\r\n][\x20\t]*|\\+[nrt]|\\+(?=[/\r\n])|%0[AaDd]|[\"'][\s+\\]*[\"'])*")
 KEY_HEX = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(e[A-Za-z0-9_-]{9,})\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 
@@ -34,6 +39,7 @@ BASE_KINDS = ["assign", "access", "hex"]
 KINDS = [*BASE_KINDS, "private_key", "signed_token"]
 _ORDER = {kind: i for i, kind in enumerate(KINDS)}
 _INTEGER, _OCTETS, _SEQUENCE = 0x02, 0x04, 0x30
+_OPENSSH = b"openssh-key-v1\0"
 
 
 def decode_base64(text: str) -> bytes | None:
@@ -64,13 +70,73 @@ def elements(data: bytes) -> list[tuple[int, bytes]] | None:
     return found
 
 
+def key_size(data: bytes) -> int:
+    """How many bytes the key takes that ``data`` begins with, by its own lengths.
+
+    If more than ``data`` holds, this is how many are needed to tell, or the
+    size itself.  It is 0 for what can't be a private key.
+    """
+    if data.startswith(_OPENSSH):
+        at, fields = len(_OPENSSH), 3  # cipher, key derivation and its options, each after its length
+        for last in (False, True):
+            for _ in range(fields):
+                if at + 4 > len(data):
+                    return at + 4
+                at += 4 + int.from_bytes(data[at:at + 4], "big")
+            if not last:
+                if at + 4 > len(data):
+                    return at + 4
+                fields = int.from_bytes(data[at:at + 4], "big") + 1  # the public keys and the private part
+                at += 4
+        return at
+    size = max(data[1] - 0x80, 0)
+    if data[0] != _SEQUENCE or size > 4 or data[1] == 0x80 or data[2 + size:4 + size] != bytes([_INTEGER, 1]) or (
+            data[5 + size] not in (_INTEGER, _OCTETS, _SEQUENCE)):
+        return 0
+    return 2 + size + (int.from_bytes(data[2:2 + size], "big") if size else data[1])
+
+
+def _base64_from(text: str, start: int, n: int) -> tuple[str, int]:
+    """Up to ``n`` characters of base64 from ``start`` on without what divides them, and where they end."""
+    parts, at, end = [], start, start
+    while n > 0 and (part := _BASE64.match(text, at, at + n)):
+        parts.append(part[0])
+        n, end = n - len(part[0]), part.end()
+        at = _BREAKS.match(text, end).end()
+    return "".join(parts), end
+
+
+def private_key_spans(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of private keys in base64; the lengths in a key decide where it ends."""
+    found = KEY_START.search(text)
+    while found:
+        start, size, data, end = found.start(), 18, b"", 0
+        while size > len(data):
+            if data and size > len(text) - start and not is_private_key(data):
+                break  # too little text is left
+            plain, end = _base64_from(text, start, -(-size * 4 // 3))
+            more = decode_base64(plain) or b""
+            if len(more) <= len(data) or len(more) < 18:
+                break  # the text ends before the key does
+            data, size = more, key_size(more)
+        data = data[:size]
+        if len(data) >= 18 and is_private_key(data):
+            padding = _PADDING.match(text, end) if len(data) % 3 else None
+            end = padding.end() if padding else end
+        else:
+            end = start + 1
+        if end - start >= 40:
+            yield start, end
+        found = KEY_START.search(text, end)
+
+
 def is_private_key(data: bytes | None) -> bool:
     """Whether the bytes are a private key: RSA or DSA integers, an elliptic
     key, a key wrapped with its algorithm, or an OpenSSH key file."""
     if not data:
         return False
-    if data.startswith(b"openssh-key-v1\0"):
-        at = 15
+    if data.startswith(_OPENSSH):
+        at = len(_OPENSSH)
         for _ in range(3):  # cipher, key derivation and its options, each after its length
             if at + 4 > len(data):
                 return False
@@ -107,8 +173,7 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 12]
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
-    found += [("private_key", m.start(), m.start() + len(m[0].rstrip("\r\n"))) for m in KEY_BASE64.finditer(text)
-              if len(m[0]) >= 40 and is_private_key(decode_base64(m[0]))]
+    found += [("private_key", *s) for s in private_key_spans(text)]
     found += [("private_key", *m.span()) for m in KEY_HEX.finditer(text)
               if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))]
     if "." in text:

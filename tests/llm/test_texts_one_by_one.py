@@ -21,6 +21,7 @@ def element(tag: int, *content: bytes) -> bytes:
 # All keys, tokens and passwords here are made up for the test.
 NUMBERS = random.Random(3)
 KEY = element(0x30, element(2, b"\0"), *(element(2, b"\1" + NUMBERS.randbytes(40)) for _ in range(8)))
+KEY_UNPADDED = element(0x30, element(2, b"\0"), element(2, b"\1" + NUMBERS.randbytes(40)), *(element(2, b"\1" + NUMBERS.randbytes(40)) for _ in range(7)))
 TOKEN = ".".join(base64.urlsafe_b64encode(x).decode().rstrip("=") for x in (json.dumps({"alg": "HS256", "typ": "JWT"}).encode(), b'{"sub":1}', b"signature"))
 
 
@@ -35,6 +36,30 @@ def test_confirms_keys_and_tokens_by_structure():
     assert secrets.secret_spans("eyJhbGciO" + "A" * 20 + ".abcdef.abcdef") == []
 
 
+def test_finds_keys_beside_and_across_other_text():
+    text = base64.b64encode(KEY).decode()
+    bare = base64.b64encode(KEY_UNPADDED).decode()
+    assert not bare.endswith("=")
+    lines = [text[i:i + 64] for i in range(0, len(text), 64)]
+    openssh = b"".join(len(x).to_bytes(4, "big") + x for x in (b"none", b"none", b"")) + (1).to_bytes(4, "big") + 2 * (
+        (64).to_bytes(4, "big") + NUMBERS.randbytes(64))
+    openssh = base64.b64encode(b"openssh-key-v1\0" + openssh).decode()
+    for before, key, after in [
+        ('{"key": "-----BEGIN PRIVATE KEY-----\\n', "\\n".join(lines), '\\n-----END PRIVATE KEY-----\\n"}'),
+        ("PRIVATE_KEY=", text, ""),
+        ("", bare, "\nwords that follow"),
+        ("", bare, "\n" + "x" * 50),
+        ("-----BEGIN PRIVATE KEY-----", text, "-----END PRIVATE KEY-----"),
+        ("key: |\n  ", "\n  ".join(lines), "\n  next: 1"),
+        ("k = '", "'\n    '".join(lines), "'"),
+        ("", openssh, "\nwords"),
+    ]:
+        found = [s[1:] for s in secrets.secret_spans(before + key + after) if s[0] == "private_key"]
+        assert found == [(len(before), len(before + key))], (before, after)
+    both = f"{bare}\n{text}"
+    assert len([s for s in secrets.secret_spans(both) if s[0] == "private_key"]) == 2
+
+
 def test_plain_secret_patterns():
     text = 'é Api_Key = "abcdefghijkl" AKIAABCDEFGHIJKLMN AKIAABC 0123456789abcdef 0123 token: short passwd=0123456789abcdef01'
     found = [(k, text[s:e]) for k, s, e in secrets.secret_spans(text)]
