@@ -120,7 +120,7 @@ def identify_language(pages: DataFrame, model: LetterModel, id_col: str = "page_
     ``lang`` and ``probability`` are null.
     """
     html, url = F.coalesce(pages[text_col], F.lit("")), F.coalesce(pages[url_col], F.lit(""))
-    declared = F.lower(F.regexp_extract(F.substring(html, 1, 2000), r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
+    declared = F.lower(F.regexp_extract(html, r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
     host = host_of(url)
     rows = pages.select(F.struct(pages[id_col].alias("id"), declared.alias("declared"), host.alias("host"),
                                  F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1).alias("domain"),

@@ -105,6 +105,8 @@ def test_hosts_settle_what_the_text_leaves_open(spark):
     got = {x.doc_id: x.lang for x in found}
     assert all(got[i] == ("en" if i % 2 else "de") for i in range(40))
     assert (got[100], got[101], got[102]) == ("de", "en", "de") and len(found) == 44
+    late = spark.createDataFrame([(1, None, f"<!-- {'x' * 5000} --><html lang='de'><p>")], "page_id long, url string, html string")
+    assert [(x.declared, x.lang) for x in language.identify_language(late, model).collect()] == [("de", "de")]
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     assert language.identify_language(empty, model).count() == 0
     untaught = language.train_letters(spark.createDataFrame([], "lang string, text string"))
