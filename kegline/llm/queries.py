@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kegline.llm import decontamination, language, packing, personal, quality, repeats, search, secrets, sharding, simhash
+from kegline.llm import (
+    decontamination, divergence, language, mixing, packing, personal, quality, repeats, search, secrets, sharding, simhash, whitening,
+)
 from kegline.llm.spans import joined, n_of, of_kinds
 from kegline.tables import read_table
 
@@ -92,3 +94,31 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and the group of near duplicates that it belongs to."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def source_word_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of every source departs from the other sources of its language, and by which terms."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes in which sources weigh 1, 2 and 3 in turns."""
+    return mixing.copies_of_documents(read_table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's first eight whitened components, from its entries as whole 1024ths.
+
+    Vectors with an entry that is null, not finite or too large for a long
+    take no part; a deviation beyond 64 bits is null.
+    """
+    def fixed_point(x: Column) -> Column:
+        x = x.cast("double")
+        return F.when(~F.isnan(x) & (F.abs(x) < float(1 << 52)), F.floor(x * 1024) + 100_000)
+
+    found = whitening.whiten(read_table(spark, data_dir, "embeddings").select("vec_id", F.transform("embedding", fixed_point).alias("embedding")))
+    each = F.posexplode(F.arrays_zip("whitened", "explained"))
+    return found.select("id", "n", "deviation", "identity_error", each).select(
+        F.col("id").alias("vec_id"), (F.col("pos") + 1).alias("component"), "n", F.expr("try_cast(deviation AS long)").alias("deviation"),
+        "col.whitened", "col.explained", "identity_error")

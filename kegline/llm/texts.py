@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kegline.session import ensure_checkpoint_dir
 
-# Texts handed to a function at once; keeps a worker's memory small even when
-# a batch holds many very long texts.
+# Texts handed to a function at once, and their bytes unless one text alone has
+# more; keeps a worker's memory small even when a batch holds many very long texts.
 TEXTS_AT_ONCE = 500
+BYTES_AT_ONCE = 8 << 20
 # Rows of a few numbers each that are sent to every executor; more are joined
 # by a shuffle, whose large partitions Spark divides.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -25,11 +28,19 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str, binary: bool = Fals
     return docs.select(docs[id_col].alias("doc_id"), (text.cast("binary") if binary else text).alias("text"))
 
 
-def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``TEXTS_AT_ONCE``."""
+def batches_of(batches: Iterator[pa.RecordBatch], rows: int = TEXTS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows`` rows and ``BYTES_AT_ONCE`` bytes of text, but of one row at least."""
     for batch in batches:
-        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            yield batch.slice(start, TEXTS_AT_ONCE)
+        sizes = np.zeros(batch.num_rows, np.int64)
+        for column in batch.columns:
+            if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
+                sizes += pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+        ends, start = np.cumsum(sizes), 0
+        while start < batch.num_rows:
+            full = int(np.searchsorted(ends, ends[start] - sizes[start] + BYTES_AT_ONCE, side="right"))
+            end = max(min(full, start + rows), start + 1)
+            yield batch.slice(start, end - start)
+            start = end
 
 
 def map_texts(docs: DataFrame, id_col: str, text_col: str, fields: list[T.StructField],
