@@ -6,9 +6,9 @@ without its country code, two card numbers in a row.  So every mention that
 could be personal data becomes a node of a random field with one label per
 kind and one for none.  Neighbouring mentions share a potential, and all
 mentions of the same number or address, however it is punctuated, are linked
-to one node of its own.  Loopy message passing then makes the labels of one
-document consistent.  Mentions found by a pattern keep their label, and every
-other mention of the same number gets it too, however many there are.
+to one node of its own.  Mentions found by a pattern keep their label, and
+loopy message passing carries it to every other mention of the same number,
+however many there are.
 """
 
 from __future__ import annotations
@@ -55,6 +55,12 @@ _ADDRESS_SHAPE = "@"
 # Patterns miss some personal data, so this share of the mentions that they
 # don't label may be of any kind.
 _MISSED = 0.3
+# Log potential between a mention and the node of its number at most; more than
+# the other numbers around all its mentions can say against a label.
+_MOST_SAME = 12.0
+# Messages count as settled below this change.  From the given round on each
+# step is smaller, so that messages settle that would swing forever.
+_SETTLED, _SLOWER_FROM = 1e-3, 60
 
 
 def passes_luhn(digits: str) -> bool:
@@ -265,7 +271,7 @@ def train_field(docs: DataFrame, text_col: str = "text") -> FieldWeights:
               .groupBy("piece", "a", "label").agg(F.sum("n").alias("n")).collect())
     shapes: dict[str, np.ndarray] = {}
     # Before any count, two mentions of one number are taken to agree.
-    neighbours, same = np.ones((len(LABELS), len(LABELS))), np.array([1.0, 20.0])
+    neighbours, same = np.ones((len(LABELS), len(LABELS))), np.array([1e-3, 20.0])
     for r in counts:
         if r.piece == "shape":
             shapes.setdefault(r.a, np.full(len(LABELS), 0.1))[r.label] += r.n
@@ -276,34 +282,34 @@ def train_field(docs: DataFrame, text_col: str = "text") -> FieldWeights:
     joint = neighbours / neighbours.sum()
     return FieldWeights({k: _with_missed(v / v.sum()) for k, v in shapes.items()},
                         np.clip(np.log(joint / np.outer(joint.sum(1), joint.sum(0))), -1, 1),
-                        float(np.clip(np.log(same[1] / same[0]), 0, 4)))
+                        float(np.clip(np.log(same[1] / same[0]), 0, _MOST_SAME)))
 
 
-def infer_labels(docs: list[list[Mention]], weights: FieldWeights, rounds: int = 12) -> list[np.ndarray]:
+def infer_labels(docs: list[list[Mention]], weights: FieldWeights, rounds: int | None = None) -> list[np.ndarray]:
     """Marginal label probabilities of every document's mentions, by loopy message passing.
 
     All documents are solved at once as one graph without edges between
     them.  A mention is linked to the next one and, if its number occurs
     again, to a node that all mentions of the number share.  Their shapes
-    together weigh as much as one, as repeating a number proves nothing new.
+    and neighbours together weigh as much as one's, as repeating a number
+    proves nothing new.  Messages pass until they settle, or for ``rounds``.
     """
     nodes = [m for d in docs for m in d]
     if not nodes:
         return [np.zeros((0, len(LABELS))) for _ in docs]
     unknown = _with_missed(np.eye(len(LABELS))[0])
-    edges, labels, times, at = [], [], [], 0
+    edges, times, at = [], [], 0
     shared: dict[tuple[int, str], int] = {}
     for d in docs:
         repeats = Counter(m.key for m in d)
-        labels += known_labels(d)
         for i, m in enumerate(d, at):
             times.append(repeats[m.key])
             if i > at:
-                edges.append((i - 1, i, 0))
+                edges.append((i - 1, i, 0, max(times[-2:])))
             if repeats[m.key] > 1:
-                edges.append((i, shared.setdefault((at, m.key), len(nodes) + len(shared)), 1))
+                edges.append((i, shared.setdefault((at, m.key), len(nodes) + len(shared)), 1, 1))
         at += len(d)
-    local, clamped = np.array([weights.shapes.get(m.shape, unknown) for m in nodes]) / np.array(times)[:, None], np.array(labels)
+    local, clamped = np.array([weights.shapes.get(m.shape, unknown) for m in nodes]) / np.array(times)[:, None], np.array([m.label for m in nodes])
     is_address, email = np.array([m.shape == _ADDRESS_SHAPE for m in nodes]), LABELS.index("email")
     local[~is_address, email] = -30.0
     local[np.ix_(is_address, [i for i in range(1, len(LABELS)) if i != email])] = -30.0
@@ -311,17 +317,21 @@ def infer_labels(docs: list[list[Mention]], weights: FieldWeights, rounds: int =
     local[clamped > 0, clamped[clamped > 0]] = 0.0
     local = np.concatenate([local, np.zeros((len(shared), len(LABELS)))])
     if edges:
-        a, b, skip = np.array(edges).T
-        potential = np.stack([weights.neighbours, weights.same * np.eye(len(LABELS))])
+        a, b, skip, share_of = np.array(edges).T
+        potential = np.stack([weights.neighbours, weights.same * np.eye(len(LABELS))])[skip] / share_of[:, None, None]
         source, target = np.append(a, b), np.append(b, a)
-        table = np.concatenate([potential[skip], potential[skip].transpose(0, 2, 1)])
+        table = np.concatenate([potential, potential.transpose(0, 2, 1)])
         message, back = np.zeros((len(source), len(LABELS))), np.roll(np.arange(len(source)), len(a))
-        for _ in range(rounds):
+        done, step, change = 0, 0.5, np.inf
+        while change > _SETTLED if rounds is None else done < rounds:
             belief = local.copy()
             np.add.at(belief, target, message)
             sent = belief[source] - message[back]
             sent = np.logaddexp.reduce(sent[:, :, None] + table, axis=1)
-            message = 0.5 * message + 0.5 * (sent - sent.max(1, keepdims=True))
+            change = step * np.abs(sent - sent.max(1, keepdims=True) - message).max()
+            message = (1 - step) * message + step * (sent - sent.max(1, keepdims=True))
+            done += 1
+            step *= 1 if done < _SLOWER_FROM else 0.9
         np.add.at(local, target, message)
     local = local[:len(nodes)]
     share = np.exp(local - local.max(1, keepdims=True))
@@ -329,13 +339,13 @@ def infer_labels(docs: list[list[Mention]], weights: FieldWeights, rounds: int =
 
 
 def personal_spans(texts: list[str], base: list[list[tuple[str, int, int]]], weights: FieldWeights,
-                   threshold: float = 0.75) -> list[list[tuple[str, int, int]]]:
+                   threshold: float = 0.75, rounds: int | None = None) -> list[list[tuple[str, int, int]]]:
     """Spans of every text by kind, then start: its pattern spans ``base``, and the
     free mentions whose label has at least ``threshold`` of the probability."""
     found = [list(s) for s in base]
     nodes = [mentions(t, s) for t, s in zip(texts, base, strict=True)]
     open_docs = [i for i, d in enumerate(nodes) if any(m.label == 0 for m in d)]
-    for i, shares in zip(open_docs, infer_labels([nodes[i] for i in open_docs], weights), strict=True):
+    for i, shares in zip(open_docs, infer_labels([nodes[i] for i in open_docs], weights, rounds), strict=True):
         for m, share in zip(nodes[i], shares, strict=True):
             if m.label == 0 and share[1:].max() >= threshold:
                 found[i].append((KINDS[int(share[1:].argmax())], m.start, m.end))

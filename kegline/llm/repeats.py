@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ _PIECE = 1 << 20
 # Different texts of one anchor that are sorted together; the strings of
 # anchors with more are told apart by hashes, which spread over all tasks.
 _CROWD = 2000
-_SORTED_BYTES = 4 << 20
+# Bytes sorted at once, unless one anchor has more; sorting takes about 90 times as much memory.
+_SORTED_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -193,14 +195,19 @@ def find_repeats(docs: DataFrame, length: int, piece: int) -> DataFrame:
                  pa.array([[{"lo": a, "hi": b} for a, b in spans[i]] for i in held],
                           pa.list_(pa.struct([("lo", pa.int64()), ("hi", pa.int64())])))], ["row", "n_bytes", "spans"])
 
-        held, size = None, 0
+        held = None
         for batch in batches:
             held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
-            if held.nbytes >= _SORTED_BYTES:
-                ends = np.flatnonzero(np.diff(held["key"].to_numpy()))
-                if len(ends):
-                    yield repeated(held.slice(0, int(ends[-1]) + 1))  # the last anchor may go on
-                    held = held.slice(int(ends[-1]) + 1)
+            # The last anchor may go on in the next batch; the others are sorted a few at a time.
+            ends = np.flatnonzero(np.diff(held["key"].to_numpy())) + 1
+            size = np.append(0, np.cumsum(pc.binary_length(held["data"]).to_numpy()))
+            start = 0
+            while start < (ends[-1] if len(ends) else 0):
+                full = ends[(ends > start) & (size[ends] - size[start] <= _SORTED_BYTES)]
+                end = int(full[-1] if len(full) else ends[ends > start][0])
+                yield repeated(held.slice(start, end - start))
+                start = end
+            held = held.slice(start)
         if held is not None and held.num_rows:
             yield repeated(held)
 

@@ -117,7 +117,9 @@ def test_field_finds_every_repeat_of_a_known_number(n):
     against = np.full((len(personal.LABELS),) * 2, -1.0)  # the other numbers between speak against it
     against[0], against[:, 0] = 1, 1
     text = f"ring {PHONE}" + ", order 12345678, ring 555 010 7788" * n
-    spans, = personal.personal_spans([text], [personal.pattern_spans(text)], personal.FieldWeights({}, against, 4.0))
+    base, weights = [personal.pattern_spans(text)], personal.FieldWeights({}, against, 10.0)
+    assert personal.personal_spans([text], base, weights, rounds=0) == base  # only messages carry the label on
+    spans, = personal.personal_spans([text], base, weights)
     assert [text[s:e] for _, s, e in spans] == [PHONE] + ["555 010 7788"] * n and {k for k, *_ in spans} == {"phone"}
 
 
