@@ -93,5 +93,5 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, size: int = 10, i
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = 10, text_col: str = "text") -> DataFrame:
     """``docs`` without those that hold a window of an item; see ``without_rows`` for what ``docs`` may be."""
-    return without_rows(docs, lambda rows: find_benchmark_passages(rows, items, size, "_row", text_col)
+    return without_rows(docs, lambda rows, number: find_benchmark_passages(rows, items, size, number, text_col)
                         .where("n_hit > 0").select("doc_id"))

@@ -90,23 +90,24 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)", 1))
 
 
-def _smoothed(shares: DataFrame, keys: list[str], n: int, strength: float) -> DataFrame:
-    """Mean share of each language per host, every level of ``keys`` smoothed by the one above it."""
-    total = [F.sum(F.col("text_share")[i]).alias(f"_{i}") for i in range(n)]
-    counts = shares.groupBy(*keys).agg(*total, F.count(F.lit(1)).alias("_n"))
-    mean = None
-    for depth in range(len(keys) + 1):
-        level = keys[len(keys) - depth:]
-        sums = counts.groupBy(*level).agg(*(F.sum(f"_{i}").alias(f"_{i}") for i in range(n)), F.sum("_n").alias("_n"))
-        if mean is None:
-            prior = F.array(*(((F.col(f"_{i}") + strength / n) / (F.col("_n") + strength)) for i in range(n)))
-            mean = sums.select(prior.alias("prior"))
-            continue
-        above = level[1:]
-        joined = sums.join(mean, above) if above else sums.join(F.broadcast(mean), F.lit(True))  # one row
-        prior = F.array(*((F.col(f"_{i}") + strength * F.col("prior")[i]) / (F.col("_n") + strength) for i in range(n)))
-        mean = joined.select(*level, prior.alias("_prior")).withColumnRenamed("_prior", "prior")
-    return mean
+def _level_sums(shares: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """Per host the summed shares and the pages of the whole collection and of each level of ``keys``, widest first."""
+    counts = shares.groupBy(*keys).agg(*(F.sum(F.col("text_share")[i]).alias(f"_{i}") for i in range(n)), F.count(F.lit(1)).alias("_n"))
+    found = counts.select(*keys)
+    for depth in range(len(keys), -1, -1):
+        level = keys[depth:]
+        sums = counts.groupBy(*level).agg(F.struct(
+            F.array(*(F.sum(f"_{i}") for i in range(n))).alias("sums"), F.sum("_n").alias("n")).alias(f"level{depth}"))
+        found = found.join(sums, level) if level else found.join(F.broadcast(sums), F.lit(True))  # one row
+    return found.select(*keys, F.array(*(f"level{d}" for d in range(len(keys), -1, -1))).alias("levels"))
+
+
+def _prior(n: int, strength: float) -> Column:
+    """The mean share of each language among the other pages of a page's host, every level smoothed by the one above it."""
+    def narrower(above: Column, level: Column) -> Column:
+        return F.transform(above, lambda p, i: (F.greatest(level["sums"][i] - F.col("text_share")[i], F.lit(0.0)) + strength * p)
+                           / (level["n"] - 1 + strength))
+    return F.aggregate("levels", F.array(*([F.lit(1.0 / n)] * n)), narrower)
 
 
 def identify_language(pages: DataFrame, model: LetterModel, id_col: str = "page_id", text_col: str = "html",
@@ -114,13 +115,14 @@ def identify_language(pages: DataFrame, model: LetterModel, id_col: str = "page_
     """(doc_id, host, declared, text_lang, lang, probability) of every row.
 
     ``trust`` is how often a declared language is right; ``strength`` is how
-    many pages of its own a host needs to weigh as much as its domain.  Rows
+    many other pages a host needs to weigh as much as its domain.  A page's own
+    text counts once, as it is left out of the priors of its host.  Rows
     without any evidence get the collection's commonest language.  Repeated
     rows count as often as they occur.  Without a language to choose from,
     ``lang`` and ``probability`` are null.
     """
     html, url = F.coalesce(pages[text_col], F.lit("")), F.coalesce(pages[url_col], F.lit(""))
-    declared = F.lower(F.regexp_extract(html, r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
+    declared = F.lower(F.regexp_extract(html, r"(?i)<html\b[^>]*?[\s\"'/:]lang\s*=\s*[\"']?([a-z]{2,3})", 1))
     host = host_of(url)
     rows = pages.select(F.struct(pages[id_col].alias("id"), declared.alias("declared"), host.alias("host"),
                                  F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1).alias("domain"),
@@ -131,14 +133,15 @@ def identify_language(pages: DataFrame, model: LetterModel, id_col: str = "page_
     if not n:
         return shares.select(F.col("id").alias("doc_id"), "host", "declared", F.lit(None).cast("string").alias("text_lang"),
                              F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("probability"))
-    priors = stored(_smoothed(shares, ["host", "domain", "suffix"], n, strength), "host-priors")
+    levels = stored(_level_sums(shares, ["host", "domain", "suffix"], n), "host-levels")
     wrong = (1 - trust) / max(n - 1, 1)
     said = F.when(F.array_contains(names, F.col("declared")), F.transform(names, lambda x: F.when(
         x == F.col("declared"), F.lit(trust)).otherwise(F.lit(wrong)))).otherwise(F.transform(names, lambda x: F.lit(1.0)))
     fused = F.transform(F.arrays_zip("text_share", "prior", said.alias("said")),
                         lambda x: x["text_share"] * x["prior"] * x["said"])
     best = F.array_max("fused")
-    return (shares.join(broadcast_if_small(priors), ["host", "domain", "suffix"]).withColumn("fused", fused)
+    return (shares.join(broadcast_if_small(levels), ["host", "domain", "suffix"])
+            .withColumn("prior", _prior(n, strength)).withColumn("fused", fused)
             .select(F.col("id").alias("doc_id"), "host", "declared",
                     F.element_at(names, F.array_position("text_share", F.array_max("text_share")).cast("int")).alias("text_lang"),
                     F.element_at(names, F.array_position("fused", best).cast("int")).alias("lang"),

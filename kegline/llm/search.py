@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 # Lists merged into one at each level of the tree.
 FAN_IN = 16
+# Queries whose lists a task keeps at once.
+_HELD = 200_000
 _EXACT_FLOAT, _EXACT_LONG = 2.0 ** 53, 2.0 ** 63
 
 
@@ -93,21 +95,28 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_col: st
     shards = tiles.withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(n_shards)).cast("int"))
     pairs = queries.join(shards, ["dim", "shard"])
 
+    def rows_of(held: dict[int, list[tuple[int, int]]]) -> pa.RecordBatch:
+        rows = [(query, i, -less) for query, best in held.items() for less, i in best]
+        return pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], pa.int64()) for c in range(3)], ["query_id", "vec_id", "score"])
+
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One running list per query, so a shard gives k rows for it however many tiles it has.
+        held: dict[int, list[tuple[int, int]]] = {}
         for batch in batches:
             for r in batch.to_pylist():
                 q_ids, ids = np.frombuffer(r["q_ids"], np.int64), np.frombuffer(r["ids"], np.int64)
                 q = np.frombuffer(r["q_cells"]).reshape(len(q_ids), r["dim"])
                 c = np.frombuffer(r["cells"]).reshape(len(ids), r["dim"])
-                out: list[list[int]] = [[], [], []]
+                if len(held) >= _HELD:
+                    yield rows_of(held)
+                    held = {}
                 for at in range(0, len(q_ids), 256):
-                    for query, scores in zip(q_ids[at:at + 256], products(q[at:at + 256], c), strict=True):
+                    for query, scores in zip(q_ids[at:at + 256].tolist(), products(q[at:at + 256], c), strict=True):
                         other = np.flatnonzero(ids != query)
                         best = other[best_of(scores[other], ids[other], k)]
-                        out[0] += [int(query)] * len(best)
-                        out[1] += ids[best].tolist()
-                        out[2] += [int(s) for s in scores[best]]
-                yield pa.RecordBatch.from_pydict({c: pa.array(v, pa.int64()) for c, v in zip(("query_id", "vec_id", "score"), out, strict=True)})
+                        found = [(-int(s), i) for s, i in zip(scores[best], ids[best].tolist(), strict=True)]
+                        held[query] = sorted(held.get(query, []) + found)[:k]
+        yield rows_of(held)
 
     found = pairs.mapInArrow(select, "query_id long, vec_id long, score long")
     order = F.struct((-F.col("score")).alias("_s"), "vec_id")

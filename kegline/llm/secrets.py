@@ -40,6 +40,9 @@ KINDS = [*BASE_KINDS, "private_key", "signed_token"]
 _ORDER = {kind: i for i, kind in enumerate(KINDS)}
 _INTEGER, _OCTETS, _SEQUENCE = 0x02, 0x04, 0x30
 _OPENSSH = b"openssh-key-v1\0"
+_IDENTIFIER = 0x06
+# How the identifiers of password-based encryption begin, 1.2.840.113549.1.5 and 1.2.840.113549.1.12.1.
+_ENCRYPTION = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 
 def decode_base64(text: str) -> bytes | None:
@@ -90,8 +93,12 @@ def key_size(data: bytes) -> int:
                 at += 4
         return at
     size = max(data[1] - 0x80, 0)
-    if data[0] != _SEQUENCE or size > 4 or data[1] == 0x80 or data[2 + size:4 + size] != bytes([_INTEGER, 1]) or (
-            data[5 + size] not in (_INTEGER, _OCTETS, _SEQUENCE)):
+    if data[0] != _SEQUENCE or size > 4 or data[1] == 0x80:
+        return 0
+    # First comes a version of one byte, or the method of an encrypted key.
+    versioned = data[2 + size:4 + size] == bytes([_INTEGER, 1]) and data[5 + size] in (_INTEGER, _OCTETS, _SEQUENCE)
+    method = min(4 + size + max(data[3 + size] - 0x80, 0), len(data) - 1)
+    if not versioned and (data[2 + size], data[method]) != (_SEQUENCE, _IDENTIFIER):
         return 0
     return 2 + size + (int.from_bytes(data[2:2 + size], "big") if size else data[1])
 
@@ -132,7 +139,7 @@ def private_key_spans(text: str) -> Iterator[tuple[int, int]]:
 
 def is_private_key(data: bytes | None) -> bool:
     """Whether the bytes are a private key: RSA or DSA integers, an elliptic
-    key, a key wrapped with its algorithm, or an OpenSSH key file."""
+    key, a key wrapped with its algorithm, an encrypted one, or an OpenSSH key file."""
     if not data:
         return False
     if data.startswith(_OPENSSH):
@@ -146,6 +153,9 @@ def is_private_key(data: bytes | None) -> bool:
     if not outer or len(outer) != 1 or outer[0][0] != _SEQUENCE:
         return False
     parts = elements(outer[0][1])
+    if parts and [tag for tag, _ in parts] == [_SEQUENCE, _OCTETS]:
+        method = elements(parts[0][1])
+        return bool(method) and method[0][0] == _IDENTIFIER and method[0][1].startswith(_ENCRYPTION) and len(parts[1][1]) >= 16
     if not parts or parts[0][0] != _INTEGER or len(parts[0][1]) != 1:
         return False
     tags = [tag for tag, _ in parts]

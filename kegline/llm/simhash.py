@@ -201,5 +201,5 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3, text_col: str = "text") -> DataFrame:
     """``docs`` with the first row of each group of near duplicates; see ``without_rows`` for what ``docs`` may be."""
-    return without_rows(docs, lambda rows: near_duplicates(rows, shingle, distance, "_row", text_col)
+    return without_rows(docs, lambda rows, number: near_duplicates(rows, shingle, distance, number, text_col)
                         .where("doc_id <> component_id").select("doc_id"))

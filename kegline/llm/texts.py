@@ -74,14 +74,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS else rows
 
 
-def without_rows(docs: DataFrame, unwanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def without_rows(docs: DataFrame, unwanted: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``docs`` without the rows that ``unwanted`` names.
 
-    It is given ``docs`` with a number for each row in the column ``_row``
-    and returns the numbers to drop.  Rows are numbered by their place, so
-    ``docs`` must come from stored tables without a shuffle.
+    It is given ``docs`` with a number for each row and the name of that
+    column, and returns the numbers to drop.  Rows are numbered by their
+    place, so ``docs`` must come from stored tables without a shuffle.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    drop = unwanted(rows).toDF("_row").checkpoint()
-    return rows.join(broadcast_if_small(drop), "_row", "left_anti").drop("_row")
+    number = "_row"
+    while number.lower() in map(str.lower, docs.columns):
+        number += "_"
+    rows = docs.withColumn(number, F.monotonically_increasing_id())
+    drop = unwanted(rows, number).toDF(number).checkpoint()
+    return rows.join(broadcast_if_small(drop), number, "left_anti").drop(number)

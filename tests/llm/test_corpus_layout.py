@@ -6,11 +6,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kegline.llm import language, packing, search, sharding
+from kegline.llm.texts import batches_of, without_rows
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -107,6 +109,8 @@ def test_hosts_settle_what_the_text_leaves_open(spark):
     assert (got[100], got[101], got[102]) == ("de", "en", "de") and len(found) == 44
     late = spark.createDataFrame([(1, None, f"<!-- {'x' * 5000} --><html lang='de'><p>")], "page_id long, url string, html string")
     assert [(x.declared, x.lang) for x in language.identify_language(late, model).collect()] == [("de", "de")]
+    other = spark.createDataFrame([(1, None, '<html data-lang="en" lang="de">')], "page_id long, url string, html string")
+    assert language.identify_language(other, model).first().declared == "de"
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     assert language.identify_language(empty, model).count() == 0
     untaught = language.train_letters(spark.createDataFrame([], "lang string, text string"))
@@ -126,3 +130,23 @@ def test_stages_of_the_pipeline_on_odd_tables(spark, data_root, tmp_path):
     assert docs.select("doc_id").distinct().count() > 0
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, spark.read.parquet(os.path.join(folder, "documents.parquet")).limit(0), folder).count() == 0
+
+
+def test_a_pages_own_text_is_no_evidence_of_its_host(spark, prose):
+    model = language.train_letters(spark.createDataFrame([("en", "the and of " * 50), ("de", "der und die " * 50)], "lang string, text string"))
+    pages = [(i, "http://a.example/", "the and of" if i else "der") for i in range(2)]
+    one, both = (language.identify_language(spark.createDataFrame(p, "page_id long, url string, html string"), model, strength=0.001)
+                 .where("doc_id = 0").first() for p in (pages[:1], pages))
+    assert one.lang == "de" and both.lang == "en"  # the only other page of the host decides, not the page itself
+
+
+def test_rows_are_dropped_whatever_columns_there_are(spark, tmp_path):
+    spark.range(10).selectExpr("id", "id % 2 AS _row", "id AS _ROW_").write.parquet(str(tmp_path / "rows"))
+    docs = spark.read.parquet(str(tmp_path / "rows"))
+    kept = without_rows(docs, lambda rows, number: rows.where("id > 3").select(number))
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [(i, i % 2, i) for i in range(4)]
+
+
+def test_batches_are_cut_by_rows_and_bytes():
+    batch = pa.RecordBatch.from_pydict({"i": list(range(9)), "t": ["x" * (5 << 20), None, "y" * (20 << 20), *["z"] * 6]})
+    assert [b.num_rows for b in batches_of([batch, batch.slice(0, 0)], rows=4)] == [2, 1, 4, 2]

@@ -36,6 +36,16 @@ def test_confirms_keys_and_tokens_by_structure():
     assert secrets.secret_spans("eyJhbGciO" + "A" * 20 + ".abcdef.abcdef") == []
 
 
+def test_confirms_encrypted_keys_by_their_method():
+    def wrapped(method: str) -> str:
+        name = element(6, bytes.fromhex(method))
+        return base64.b64encode(element(0x30, element(0x30, name, element(0x30, element(4, b"salt"))), element(4, NUMBERS.randbytes(160)))).decode()
+
+    key, signature = wrapped("2a864886f70d01050d"), wrapped("608648016503040201")
+    assert secrets.secret_spans(f"key {key}") == [("private_key", 4, 4 + len(key))]
+    assert secrets.secret_spans(signature) == []  # a hash, which has the same form
+
+
 def test_finds_keys_beside_and_across_other_text():
     text = base64.b64encode(KEY).decode()
     bare = base64.b64encode(KEY_UNPADDED).decode()
