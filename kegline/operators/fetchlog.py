@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kegline.functions.text import trim_whitespace
+from kegline.operators.membership import join_keys
+from kegline.session import stored
 from kegline.tables import BODY_SCHEMA
 
 OK_STATUS = 200
@@ -64,50 +66,53 @@ def distinct_attempts(responses: DataFrame) -> DataFrame:
             .dropDuplicates(["response_id"]))
 
 
-def attempts_made(responses: DataFrame, retries: int = 3, until_page: bool = False) -> DataFrame:
-    """Per request id: ``attempts`` made under the retry rule and the
-    ``response_id`` of the last one.
-
-    Attempts stop at the first status 200, or with ``until_page`` at the
-    first one whose body is a JSON array.  One aggregation finds both.
-    """
-    good = F.col("status") == OK_STATUS
-    if until_page:
-        good = good & is_json_array("body")
-    numbers = range(1, retries + 2)
-    light = responses.select("request_id", "response_id", "attempt", F.coalesce(good, F.lit(False)).alias("_good"))
-    per = light.groupBy("request_id").agg(
-        *(F.min(F.when(F.col("attempt") == k, F.col("response_id"))).alias(f"_id{k}") for k in numbers),
-        *(F.max((F.col("attempt") == k) & F.col("_good")).alias(f"_good{k}") for k in numbers))
-    made, last = F.lit(retries + 1), F.col(f"_id{retries + 1}")
-    for k in reversed(numbers):
-        missing, before = F.col(f"_id{k}").isNull(), F.col(f"_id{k - 1}") if k > 1 else F.lit(None)
-        made = F.when(missing, k - 1).when(F.col(f"_good{k}"), k).otherwise(made)
-        last = F.when(missing, before).when(F.col(f"_good{k}"), F.col(f"_id{k}")).otherwise(last)
-    return per.select("request_id", made.cast("int").alias("attempts"), last.alias("last_response_id"))
-
-
 def request_outcomes(requests: DataFrame, responses: DataFrame, retries: int = 3,
                      until_page: bool = False) -> DataFrame:
-    """Per request of ``requests``: attempts made, the last attempt's status,
-    content type and body, and whether it succeeded (status 200 with a JSON
-    array body) with its record count.
-
-    Only the last attempt's body is joined back, so bodies cross the shuffle
-    once and only for the attempts that matter.
+    """Per request of ``requests``: ``attempts`` made under the retry rule, and of
+    the last one its response id, status, content type and time of arrival,
+    whether the request ``succeeded`` (status 200 with a JSON array body) and
+    its number of records.
+
+    Attempts stop at the first status 200, or with ``until_page`` at the first
+    one whose body is a JSON array.  Of several answers to one attempt the one
+    with the smallest response id counts.  Bodies are judged where they are
+    read and never shuffled; see ``with_bodies``.
     """
-    made = requests.join(attempts_made(responses, retries, until_page), "request_id", "left")
     extra = [c for c in ("content_type", "received_at") if c in responses.columns]
-    bodies = (responses.select(F.col("response_id").alias("last_response_id"),
-                               F.col("status").alias("last_status"), "body", *extra)
-              .dropDuplicates(["last_response_id"]))
-    out = made.join(bodies, "last_response_id", "left").withColumn("attempts", F.coalesce("attempts", F.lit(0)).cast("int"))
-    elements = body_elements("body")
-    ok = (F.col("last_status") == OK_STATUS) & elements.isNotNull()
-    return out.withColumns({
-        "succeeded": F.coalesce(ok, F.lit(False)),
-        "n_records": F.when(F.col("last_status") == OK_STATUS, F.array_size(elements)),
-    })
+    n_records = F.when(F.col("status") == OK_STATUS, F.array_size(body_elements("body")))
+    answer = F.struct("response_id", "status", n_records.alias("n_records"), *extra)
+    numbers = range(1, retries + 2)
+    per = (responses.select("request_id", "attempt", answer.alias("_answer")).groupBy("request_id")
+           .agg(*(F.min(F.when(F.col("attempt") == k, F.col("_answer"))).alias(f"_{k}") for k in numbers),
+                *(F.count(F.when(F.col("attempt") == k, 1)).alias(f"_n{k}") for k in numbers)))
+    per = per.select("request_id", *(F.when(F.col(f"_{k}").isNotNull(), F.struct(f"_{k}.*", F.col(f"_n{k}").alias("n_logged"))).alias(f"_{k}") for k in numbers))
+    made, last = F.lit(retries + 1), F.col(f"_{retries + 1}")
+    for k in reversed(numbers):
+        missing, before = F.col(f"_{k}").isNull(), F.col(f"_{k - 1}") if k > 1 else F.lit(None)
+        good = F.col(f"_{k}.n_records").isNotNull() if until_page else F.col(f"_{k}.status").eqNullSafe(OK_STATUS)
+        made = F.when(missing, k - 1).when(good, k).otherwise(made)
+        last = F.when(missing, before).when(good, F.col(f"_{k}")).otherwise(last)
+    out = requests.join(per.select("request_id", made.alias("attempts"), last.alias("_last")), "request_id", "left")
+    return out.select(
+        *requests.columns, F.coalesce("attempts", F.lit(0)).cast("int").alias("attempts"),
+        F.col("_last.response_id").alias("last_response_id"), F.col("_last.status").alias("last_status"),
+        *(F.col(f"_last.{c}").alias(c) for c in extra), F.col("_last.n_records").isNotNull().alias("succeeded"),
+        F.col("_last.n_records").alias("n_records"), F.col("_last.n_logged").alias("n_logged"))
+
+
+def with_bodies(outcomes: DataFrame, responses: DataFrame) -> DataFrame:
+    """Stored ``outcomes`` with the ``body`` of each last response; bodies of other responses are left where they are.
+
+    Only answers that were logged more than once need a shuffle to become one again.
+    """
+    def joined(some: DataFrame) -> DataFrame:
+        keys = some.select("last_response_id", *(c for c in some.columns if c != "last_response_id"))
+        return join_keys(responses.select("response_id", "body"), "response_id", keys).drop("response_id")
+
+    found, repeated = joined(outcomes.where("n_logged = 1")), outcomes.where("n_logged > 1")
+    if repeated.limit(1).count():
+        found = found.unionByName(joined(repeated).dropDuplicates(["last_response_id"]))
+    return found
 
 
 def http_fetch_report(requests: DataFrame, responses: DataFrame, retries: int = 3) -> DataFrame:
@@ -338,7 +343,7 @@ def landing_audit(requests: DataFrame, responses: DataFrame, records: DataFrame,
     Both sides are counted together per distinct record, so the comparison is
     two aggregations and never joins the records of a run with each other.
     """
-    pages = request_outcomes(requests, responses, retries, until_page=True).where("succeeded")
+    pages = with_bodies(stored(request_outcomes(requests, responses, retries, until_page=True).where("succeeded"), "outcomes"), responses)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ["id", *AUDITED_FIELDS]])
     fetched = decode_records(pages, ["run_stamp"], schema).where("id IS NOT NULL").withColumns(
         {"fetched": F.lit(1), "landed": F.lit(0)}).drop("position")

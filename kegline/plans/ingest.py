@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 
 from kegline.operators import fetchlog
 from kegline.plans.layers import RefreshResult, refresh_layers
-from kegline.sources import fs
-from kegline.sources.snapshots import land_snapshot, land_snapshots, snapshot_path, stamp_of_file
+from kegline.operators.payload import SOURCE_FIELD, SOURCE_TYPE, sent_fields, to_lines
+from kegline.sources.snapshots import land_snapshots, landed_snapshots, snapshot_folders, stamp_of_file, write_lines
 from kegline.sources.http import RESPONSE_LOG_SCHEMA, fetch_pages
 from kegline.streaming.sinks import committed_epochs, epoch_name, read_epochs, write_epoch
 from kegline.tables import BODY_SCHEMA, CURATED_SCHEMA
@@ -31,9 +31,7 @@ from kegline.tables import BODY_SCHEMA, CURATED_SCHEMA
 log = logging.getLogger(__name__)
 
 LANDED_FIELDS = ["request_id", "page"] + BODY_SCHEMA.fieldNames()
-LANDED_SCHEMA = T.StructType(
-    [T.StructField("snapshot", T.StringType()), T.StructField("request_id", T.LongType()),
-     T.StructField("page", T.IntegerType())] + BODY_SCHEMA.fields)
+LANDED_SCHEMA = T.StructType([T.StructField(SOURCE_FIELD, SOURCE_TYPE), *BODY_SCHEMA.fields])
 
 
 @dataclass
@@ -44,30 +42,29 @@ class FetchResult:
     report_path: str
 
 
-def fetch_to_bronze(requests: DataFrame, responses: DataFrame, bronze_root: str,
-                    runs: Iterable[str] | None = None, retries: int = 3) -> FetchResult:
+def fetch_to_bronze(requests: DataFrame, responses: DataFrame, bronze_root: str, runs: Iterable[str] | None = None,
+                    retries: int = 3, replace: bool = False, complete_only: bool = False, origin: str | None = None) -> FetchResult:
     """Assess, decode and land the responses of ``runs`` (default: every run).
 
-    Each run lands as ``<bronze_root>/snapshot=<run_stamp>``, keeping null
-    fields; an existing stamp is refused before anything is written.  The
-    per-run report (requests, failures, status) and the failed requests
-    with their last status are written under ``<bronze_root>/_runs``.
+    Each run lands as the snapshot of its stamp, with every field that the
+    source sent.  A failed run's snapshot is marked as partial, or not landed
+    at all with ``complete_only``.  All stamps appear together.  An existing
+    stamp is refused, but for a partial one that is now complete, or any with
+    ``replace``; landing from the same ``origin`` again changes nothing.  The
+    per-run report (requests, failures, status) and the requests' outcomes
+    are written under ``<bronze_root>/_runs``.
     """
     spark = requests.sparkSession
     if runs is not None:
         requests = requests.where(F.col("run_stamp").isin(list(runs)))
-    outcomes = fetchlog.request_outcomes(requests, responses, retries, until_page=True)
     stamps = sorted(r[0] for r in requests.select("run_stamp").distinct().collect())
-    taken = [s for s in stamps if fs.exists(spark, snapshot_path(bronze_root, s))]
-    if taken:
-        raise FileExistsError(f"runs already landed: {taken}")
-
     report_path = f"{bronze_root.rstrip('/')}/_runs/{stamps[-1] if stamps else 'none'}-{uuid.uuid4().hex[:12]}"
-    (outcomes.select("request_id", "run_stamp", "page", "attempts", "succeeded", "n_records",
-                     F.col("last_status").cast("int").alias("last_status"), "body")
+    (fetchlog.request_outcomes(requests, responses, retries, until_page=True)
+     .select("request_id", "run_stamp", "page", "attempts", "succeeded", "n_records", "last_response_id", "n_logged",
+             F.col("last_status").cast("int").alias("last_status"))
      .write.mode("errorifexists").parquet(f"{report_path}/outcomes"))
-    outcomes_read = spark.read.parquet(f"{report_path}/outcomes")
-    per_run = outcomes_read.groupBy("run_stamp").agg(
+    outcomes = spark.read.parquet(f"{report_path}/outcomes")
+    per_run = outcomes.groupBy("run_stamp").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count(F.when(~F.col("succeeded"), F.lit(1))).alias("n_failed"))
     per_run = per_run.withColumn("status", F.when(F.col("n_failed") > 0, "failed").otherwise("succeeded"))
@@ -75,21 +72,30 @@ def fetch_to_bronze(requests: DataFrame, responses: DataFrame, bronze_root: str,
     failed_runs = sorted(r[0] for r in spark.read.parquet(f"{report_path}/runs")
                          .where(F.col("status") == "failed").select("run_stamp").collect())
 
-    records = fetchlog.decode_records(outcomes_read.where("succeeded"), ["run_stamp", "request_id", "page"])
-    landed = records.drop("position").withColumnRenamed("run_stamp", "snapshot")
-    filled = set(land_snapshots(landed, bronze_root)) if stamps else set()
-    for stamp in stamps:
-        if stamp not in filled:  # a run without records still takes its stamp
-            land_snapshot(landed.limit(0), bronze_root, stamp)
-    failures = outcomes_read.where(~F.col("succeeded")).select("request_id", "run_stamp", "page", "attempts", "last_status")
+    wanted = [s for s in stamps if not complete_only or s not in failed_runs]
+    if wanted:
+        pages = fetchlog.with_bodies(outcomes.where(F.col("succeeded") & F.col("run_stamp").isin(wanted)), responses)
+        land_snapshots(to_lines(pages), bronze_root, stamps=wanted, partial=failed_runs, replace=replace, origin=origin, write=write_lines)
+    failures = outcomes.where(~F.col("succeeded")).select("request_id", "run_stamp", "page", "attempts", "last_status")
     return FetchResult(stamps, failed_runs, failures, report_path)
 
 
 def read_landed(spark: SparkSession, bronze_root: str, stamps: Iterable[str]) -> DataFrame:
-    """Landed fetch records of ``stamps`` read back with their schema."""
-    paths = [snapshot_path(bronze_root, s) for s in stamps]
-    df = spark.read.schema(T.StructType(LANDED_SCHEMA.fields[1:])).json(paths)
-    return df.select(stamp_of_file().alias("run_stamp"), *LANDED_FIELDS)
+    """Landed fetch records of ``stamps`` with the fields of the known schema."""
+    paths = snapshot_folders(spark, bronze_root, stamps)
+    if not paths:
+        return spark.createDataFrame([], T.StructType([
+            T.StructField("run_stamp", T.StringType()), T.StructField("request_id", T.LongType()), T.StructField("page", T.IntegerType()),
+            *BODY_SCHEMA.fields]))
+    df = spark.read.schema(LANDED_SCHEMA).json(paths)
+    return df.select(stamp_of_file().alias("run_stamp"), f"{SOURCE_FIELD}.request_id", f"{SOURCE_FIELD}.page", *BODY_SCHEMA.fieldNames())
+
+
+def read_sent_fields(spark: SparkSession, bronze_root: str, stamps: Iterable[str]) -> DataFrame:
+    """Every field of the landed fetch records of ``stamps``, whatever its name, with its kind and value as sent."""
+    paths = snapshot_folders(spark, bronze_root, stamps)
+    lines = spark.read.text(paths) if paths else spark.createDataFrame([], "value string")
+    return sent_fields(lines.select((stamp_of_file() if paths else F.lit("")).alias("snapshot"), "value"))
 
 
 # Sends requests (request_id, url) once, as their attempt of the given number,
@@ -146,8 +152,12 @@ def fetch_pending(requests: DataFrame, send: Send, log_root: str, retries: int =
 
 def fetch_and_land(requests: DataFrame, send: Send, log_root: str, bronze_root: str, retries: int = 3,
                    retry_delay_s: float = 300.0) -> FetchResult:
-    """Fetch all requests and land the accepted pages, one snapshot per run stamp."""
-    return fetch_to_bronze(requests, fetch_pending(requests, send, log_root, retries, retry_delay_s), bronze_root, retries=retries)
+    """Fetch all requests and land the accepted pages, one snapshot per run stamp.
+
+    Started again after a stop, wherever that was, it goes on from its log.
+    """
+    return fetch_to_bronze(requests, fetch_pending(requests, send, log_root, retries, retry_delay_s), bronze_root,
+                           retries=retries, origin=log_root)
 
 
 def fetch_log_report(requests: DataFrame, log_rows: DataFrame) -> DataFrame:
@@ -160,7 +170,7 @@ def fetch_log_report(requests: DataFrame, log_rows: DataFrame) -> DataFrame:
 @dataclass
 class ScheduledRunResult:
     run_stamp: str
-    fetch: FetchResult
+    fetch: FetchResult | None  # None if the run had landed before
     refreshed: RefreshResult | None
     alert: str | None
 
@@ -175,11 +185,17 @@ def scheduled_run(requests: DataFrame, responses: DataFrame, bronze_root: str, s
     """The daily entry point: fetch and land one run, then refresh silver
     and gold only if every request of the run succeeded.  On failure an
     alert is emitted that says where all failed requests are listed, next to the
-    run report, and the layers stay as they were."""
+    run report, and the layers stay as they were.
+
+    Started again, a run that misses pages is assessed anew, and one that had
+    landed completely only refreshes the layers."""
     spark = requests.sparkSession
     run_stamp = run_stamp or requests.agg(F.max("run_stamp")).first()[0]
-    fetched = fetch_to_bronze(requests, responses, bronze_root, runs=[run_stamp])
-    if fetched.failed_runs:
+    before = landed_snapshots(spark, bronze_root).get(run_stamp)
+    fetched = None
+    if before is None or not before.complete:
+        fetched = fetch_to_bronze(requests, responses, bronze_root, runs=[run_stamp], replace=True)
+    if fetched and fetched.failed_runs:
         failed = fetched.failures
         alerts_path = f"{fetched.report_path}/alerts"
         message = (f"run {run_stamp} failed: {failed.count()} page request(s) without an accepted response, "

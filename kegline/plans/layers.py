@@ -82,7 +82,7 @@ def refresh_layers(spark: SparkSession, bronze_pattern: str, silver_root: str, g
                    partition_by: Iterable[str] = ("city",), group_by: Iterable[str] = ("type", "city"),
                    schema: T.StructType | None = RECORD_SCHEMA, minimum: int = 1,
                    casts: Mapping[str, str] | None = None, standardized: Iterable[str] = ()) -> RefreshResult:
-    """Rebuild silver and gold from every bronze snapshot, rerunnably.
+    """Rebuild silver and gold from every complete bronze snapshot, rerunnably.
 
     Columns named in ``casts`` are converted and those in ``standardized``
     cleaned first, so silver, gold and the required columns follow from the
@@ -102,7 +102,7 @@ def refresh_layers(spark: SparkSession, bronze_pattern: str, silver_root: str, g
     """
     columns, required = list(columns), list(required)
     partition_by, group_by = list(partition_by), list(group_by)
-    bronze = standardize_columns(cast_columns(scan_snapshots(spark, bronze_pattern, schema=schema), casts or {}), standardized)
+    bronze = standardize_columns(cast_columns(scan_snapshots(spark, bronze_pattern, schema=schema, complete_only=True), casts or {}), standardized)
     missing = F.lit(False)
     for c in required:
         missing = missing | F.col(c).isNull()

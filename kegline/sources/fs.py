@@ -1,12 +1,15 @@
 """Small file-system calls through the session's Hadoop FileSystem.
 
 They work on any Hadoop-compatible URI (local, HDFS, object stores) and
-only touch metadata: listing folders, checking existence, renaming a
-finished folder into place and creating empty marker files.
+only touch metadata: listing folders, checking existence, creating marker
+files and publishing small text files in one step.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -29,11 +32,36 @@ def list_names(spark: SparkSession, folder: str, dirs_only: bool = False) -> lis
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if not dirs_only or s.isDirectory())
 
 
-def glob_paths(spark: SparkSession, pattern: str, files_only: bool = True) -> list[str]:
-    """Fully qualified paths matching a glob pattern."""
-    fs, p = _fs_path(spark, pattern)
-    found = fs.globStatus(p) or []
-    return sorted(str(s.getPath()) for s in found if not files_only or s.isFile())
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small text file appear complete and at once; ``FileExistsError`` if there is one, which stays.
+
+    Of several writers of one path only the first succeeds.  On object stores
+    without an atomic rename that holds only while one job writes at a time.
+    """
+    jvm = spark.sparkContext._jvm
+    fs, target = _fs_path(spark, path)
+    part = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}")
+    stream = fs.create(part, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    keep_existing = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(fs.makeQualified(part), fs.makeQualified(target), keep_existing)
+    except Py4JJavaError:
+        if fs.exists(target):
+            raise FileExistsError(path) from None
+        raise
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:

@@ -11,7 +11,7 @@ from kegline.operators.quality import QualityCheckFailed, check_row_count, recon
 from kegline.plans.layers import bronze_to_gold, bronze_to_silver, read_gold, read_silver, refresh_layers
 from kegline.sources import versioned
 from kegline.sources.parquet import write_parquet
-from kegline.sources.snapshots import land_snapshot, land_text, scan_snapshots
+from kegline.sources.snapshots import land_snapshot, land_text, scan_snapshots, snapshot_folders
 
 # Three made-up snapshot files, one line each, in the layout of a plain
 # fetch-and-dump job: repeats across snapshots, a NULL type, a missing and
@@ -176,7 +176,7 @@ def test_raw_bodies_land_one_line_each(spark, scratch):
     # Made-up bodies, one pretty-printed over several lines.
     bodies = spark.createDataFrame([('[\n  {"id": "a"}\n]',), ("[]",)], "body string")
     stamp = land_text(bodies, f"{scratch}/raw", "20250101000000")
-    lines = sorted(r.value for r in spark.read.text(f"{scratch}/raw/snapshot={stamp}").collect())
+    lines = sorted(r.value for r in spark.read.text(snapshot_folders(spark, f"{scratch}/raw", [stamp])).collect())
     assert lines == ['[   {"id": "a"} ]', "[]"]
     with pytest.raises(FileExistsError):
         land_text(bodies, f"{scratch}/raw", "20250101000000")
