@@ -1,6 +1,6 @@
 """API payloads record by record, with every field as it was sent.
 
-A page is cut into the texts of its records without building them anew: no
+A page is cut into the texts of its fields without building them anew: no
 number is rounded, no escape rewritten and no field dropped, whether a schema
 knows it or not.  Each text becomes one JSON line with a note of the request
 it answers, so it can be read with any schema later on.
@@ -23,6 +23,7 @@ _VALUE = json.JSONDecoder(parse_int=str, parse_float=str, strict=False).raw_deco
 _KINDS = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 # The field of a landed line that tells where its record comes from.
 SOURCE_FIELD = "_fetch"
+_SOURCE_NAME = f'"{SOURCE_FIELD}"'
 SOURCE_TYPE = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("page", T.IntegerType()),
                             T.StructField("position", T.IntegerType()), T.StructField("bare", T.BooleanType())])
 
@@ -38,23 +39,32 @@ def record_texts(body: str) -> Iterator[str]:
         at = end + (text[end] == ",")
 
 
-def fields_of(record: str) -> dict[str, tuple[str, str | None]]:
-    """(kind, value) of every field of an object's compact text; of a repeated field the last counts."""
+def texts_of(record: str) -> dict[str, str]:
+    """The text of each field of an object's compact text by its name as sent; of a repeated field the last counts."""
     found, at = {}, 1
     while record[at] != "}":
-        name, end = _VALUE(record, at)
-        value, stop = _VALUE(record, end + 1)
-        kind = _KINDS.get(record[end + 1], "number")
-        found[name] = kind, value if kind == "string" else None if kind == "null" else record[end + 1:stop]
+        _, end = _VALUE(record, at)
+        _, stop = _VALUE(record, end + 1)
+        found[record[at:end]] = record[end + 1:stop]
         at = stop + (record[stop] == ",")
     return found
 
 
+def fields_of(record: str) -> dict[str, tuple[str, str | None]]:
+    """(kind, value) of every field of an object's compact text."""
+    found = {}
+    for name, text in texts_of(record).items():
+        kind = _KINDS.get(text[0], "number")
+        found[_VALUE(name, 0)[0]] = kind, _VALUE(text, 0)[0] if kind == "string" else None if kind == "null" else text
+    return found
+
+
 def to_lines(pages: DataFrame) -> DataFrame:
     """(snapshot, value) with one JSON line per record of ``pages`` (run_stamp, request_id, page, body).
 
-    The line is the record itself and one more field at its end.  A record
-    that is no object becomes the field ``_value`` of one.
+    The line has the record's fields as sent and one more at its end, which
+    takes the place of one of that name.  A record that is no object becomes
+    the field ``_value`` of one.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,8 +72,10 @@ def to_lines(pages: DataFrame) -> DataFrame:
                 lines = []
                 for i, record in enumerate(record_texts(body)):
                     bare = not record.startswith("{")
-                    source = json.dumps({SOURCE_FIELD: {"request_id": request, "page": page, "position": i, "bare": bare}})[1:]
-                    lines.append(f'{{"_value":{record},{source}' if bare else source.join(["{", ""]) if record == "{}" else f"{record[:-1]},{source}")
+                    fields = {'"_value"': record} if bare else texts_of(record)
+                    fields.pop(_SOURCE_NAME, None)
+                    fields[_SOURCE_NAME] = json.dumps({"request_id": request, "page": page, "position": i, "bare": bare})
+                    lines.append("{" + ",".join(f"{name}:{text}" for name, text in fields.items()) + "}")
                 yield pa.RecordBatch.from_arrays([pa.array([stamp] * len(lines), pa.string()), pa.array(lines, pa.string())], ["snapshot", "value"])
 
     return pages.select("run_stamp", "request_id", "page", "body").mapInArrow(cut, "snapshot string, value string")

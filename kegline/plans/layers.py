@@ -97,7 +97,7 @@ def refresh_layers(spark: SparkSession, bronze_pattern: str, silver_root: str, g
        between an empty and a NULL partition value, but required columns
        are never NULL, so an empty value is restored as ''.  Keys that may
        be NULL are counted from bronze instead.
-    4. Both versions are committed, then the layers are reconciled from
+    4. Both versions are committed in one step, then the layers are reconciled from
        storage; a mismatch fails the job.
     """
     columns, required = list(columns), list(required)
@@ -132,8 +132,7 @@ def refresh_layers(spark: SparkSession, bronze_pattern: str, silver_root: str, g
     gold_vid, gold_path = versioned.new_version(gold_root)
     count_by(source, group_by).write.mode("errorifexists").parquet(gold_path)
 
-    versioned.commit(spark, silver_root, silver_vid)
-    versioned.commit(spark, gold_root, gold_vid)
+    versioned.commit_together(spark, (silver_root, silver_vid), (gold_root, gold_vid))
     result = reconcile(bronze_rows, rejected_rows, read_silver(spark, silver_root, columns, partition_by, casts),
                        read_gold(spark, gold_root, group_by))
     require_reconciled(result)

@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import replace as replace_fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,6 +53,16 @@ def _check(known: dict[str, Snapshot], new: dict[str, Snapshot], replace: bool)
         raise FileExistsError(f"snapshots already landed: {sorted(taken)}")
 
 
+def _find_fields(spark: SparkSession, paths: list[str]) -> list[T.StructField] | None:
+    """The fields of JSON files; None if names that differ only in case keep them from being columns."""
+    try:
+        return [f for f in _read(spark, paths, None, "PERMISSIVE").schema.fields if f.name != CORRUPT_COLUMN] if paths else []
+    except AnalysisException as e:
+        if e.getCondition() != "COLUMN_ALREADY_EXISTS":
+            raise
+        return None
+
+
 def land_snapshots(df: DataFrame, root: str, stamp_column: str = "snapshot", stamps: Iterable[str] | None = None,
                    partial: Collection[str] = (), replace: bool = False, origin: str | None = None,
                    write: Callable[[DataFrame, str], None] | None = None, schema: T.StructType | None = None) -> list[str]:
@@ -86,9 +97,8 @@ def land_snapshots(df: DataFrame, root: str, stamp_column: str = "snapshot", sta
     if write is None:
         fields = [f for f in df.schema.fields if f.name != stamp_column]
     else:
-        paths = [f"{root}/{new[s].folder}" for s in sorted(filled)]
-        fields = [f for f in _read(spark, paths, None, "PERMISSIVE").schema.fields if f.name != CORRUPT_COLUMN] if paths else []
-    schema = T.StructType(fields).json()
+        fields = _find_fields(spark, [f"{root}/{new[s].folder}" for s in sorted(filled)])
+    schema = None if fields is None else T.StructType(fields).json()
     new = {s: replace_fields(part, folder=part.folder if s in filled else None, schema=schema) for s, part in new.items()}
 
     def add(manifest: Manifest) -> Manifest:

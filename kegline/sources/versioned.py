@@ -6,6 +6,9 @@ marker file appears in ``<root>/_commits/`` after the data is complete, so
 readers see either the previous version or the new one, never a half
 written or half replaced table.  A stopped writer leaves an unmarked
 version that no reader ever sees; rerunning simply writes a new version.
+
+Versions of several tables can become visible together: the markers of all
+but one name that one's marker, and don't count before it exists.
 """
 
 from __future__ import annotations
@@ -38,6 +41,14 @@ def commit(spark: SparkSession, root: str, vid: str) -> None:
     fs.touch(spark, f"{_commits(root)}/{vid}")
 
 
+def commit_together(spark: SparkSession, first: tuple[str, str], *others: tuple[str, str]) -> None:
+    """Make versions of several tables, each a (root, version id), current in one step."""
+    decision = f"{_commits(first[0])}/{first[1]}"
+    for root, vid in others:
+        fs.create_text(spark, f"{_commits(root)}/{vid}", decision)
+    fs.touch(spark, decision)
+
+
 def publish(spark: SparkSession, root: str, write: Callable[[str], None]) -> str:
     """Write a new version with ``write(path)`` and commit it; returns the path."""
     vid, path = new_version(root)
@@ -47,14 +58,17 @@ def publish(spark: SparkSession, root: str, write: Callable[[str], None]) -> str
 
 
 def committed(spark: SparkSession, root: str) -> list[str]:
-    """Committed version ids, oldest first."""
+    """Ids of the versions with a marker, oldest first."""
     return fs.list_names(spark, _commits(root))
 
 
 def current_path(spark: SparkSession, root: str) -> str | None:
     """Folder of the current (last committed) version, or None."""
-    marks = committed(spark, root)
-    return f"{root.rstrip('/')}/version={marks[-1]}" if marks else None
+    for vid in reversed(committed(spark, root)):
+        decision = fs.read_text(spark, f"{_commits(root)}/{vid}")
+        if not decision or fs.exists(spark, decision):
+            return f"{root.rstrip('/')}/version={vid}"
+    return None
 
 
 def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
