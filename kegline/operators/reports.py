@@ -79,11 +79,7 @@ SELECT state, city, count(*) AS n_rows, count(DISTINCT id) AS n_listings
 FROM snapshot_records WHERE city IS NOT NULL GROUP BY state, city"""
 
 
-def gold_type_state_counts(records: DataFrame) -> DataFrame:
-    """Gold keyed by state: curated rows per exact (type, state)."""
-    return count_by(require_not_null(records, ["city"]), ["type", "state"])
-
-
+# Gold keyed by state.
 GOLD_TYPE_STATE_COUNTS_SQL = """
 SELECT type, state, count(*) AS count FROM snapshot_records
 WHERE city IS NOT NULL GROUP BY type, state"""

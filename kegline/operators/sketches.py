@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kegline.functions.text import standardize
 from kegline.operators.curate import require_not_null
 from kegline.operators.versions import latest_stamp, snapshot_listings, std_sql
+from kegline.session import stored
 
 
 def approx_distinct_by_state(records: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -50,10 +51,10 @@ def heavy_hitter_cities(records: DataFrame, share: float = 0.01) -> DataFrame:
     """Cities holding at least ``share`` of all curated records.
 
     Counts are exact: a partial (map-side) count per city followed by a
-    final count is one pass over the records, and the city table is small
-    next to the records.  The total comes from the same city table.
+    final count is one pass over the records.  The total comes from the
+    stored city table, which is small next to them.
     """
-    per_city = require_not_null(records, ["city"]).groupBy("city").agg(F.count(F.lit(1)).alias("est_count"))
+    per_city = stored(require_not_null(records, ["city"]).groupBy("city").agg(F.count(F.lit(1)).alias("est_count")), "city-counts")
     total = per_city.agg(F.coalesce(F.sum("est_count"), F.lit(0))).first()[0]
     return per_city.where(F.col("est_count") >= F.lit(float(total) * share))
 

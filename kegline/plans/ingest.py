@@ -106,8 +106,13 @@ FETCH_LOG_SCHEMA = T.StructType([
     T.StructField("response_id", T.LongType()), *RESPONSE_LOG_SCHEMA.fields, T.StructField("accepted", T.BooleanType())])
 
 
-def send_over_http(pending: DataFrame, attempt: int) -> DataFrame:
-    return fetch_pages(pending, retries=0).drop("attempt")
+def send_over_http(journal_root: str, per_host: int = 16, timeout_s: float = 30.0) -> Send:
+    """Sends over HTTP, at most ``per_host`` requests to a host at once; answers
+    are noted below ``journal_root``, so that a lost task repeats none of them."""
+    def send(pending: DataFrame, attempt: int) -> DataFrame:
+        return fetch_pages(pending, retries=0, timeout_s=timeout_s, per_host=per_host,
+                           journal=f"{journal_root.rstrip('/')}/attempt={attempt}").drop("attempt")
+    return send
 
 
 def recorded_answers(responses: DataFrame) -> Send:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from kegline.operators.curate import cast_columns, count_by, curate, standardize_columns
 from kegline.operators.quality import (
-    QualityCheckFailed, Reconciliation, bronze_totals, reconcile, require_reconciled,
+    QualityCheckFailed, Reconciliation, bronze_totals, differing_rows, reconcile, require_equal_rows, require_reconciled,
 )
 from kegline.sources import versioned
 from kegline.sources.parquet import write_parquet
@@ -81,12 +81,14 @@ def refresh_layers(spark: SparkSession, bronze_pattern: str, silver_root: str, g
                    columns: Iterable[str] = CURATED_COLUMNS, required: Iterable[str] = ("city",),
                    partition_by: Iterable[str] = ("city",), group_by: Iterable[str] = ("type", "city"),
                    schema: T.StructType | None = RECORD_SCHEMA, minimum: int = 1,
-                   casts: Mapping[str, str] | None = None, standardized: Iterable[str] = ()) -> RefreshResult:
+                   casts: Mapping[str, str] | None = None, standardized: Iterable[str] = (),
+                   audit: bool = False) -> RefreshResult:
     """Rebuild silver and gold from every complete bronze snapshot, rerunnably.
 
     Columns named in ``casts`` are converted and those in ``standardized``
     cleaned first, so silver, gold and the required columns follow from the
-    cleaned values.
+    cleaned values.  With ``audit`` the written silver is compared with bronze
+    row by row, at the cost of another scan, before anything is published.
 
     1. One scan of bronze feeds the silver write; the bronze and rejected
        row counts are observed during that same scan.
@@ -129,6 +131,9 @@ def refresh_layers(spark: SparkSession, bronze_pattern: str, silver_root: str, g
         source = written.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in partition_by})
     else:
         source = curate(bronze, columns, required)
+    if audit:
+        written = spark.read.schema(layer_schema(columns, partition_by, casts)).parquet(silver_path)
+        require_equal_rows(differing_rows(curate(bronze, columns, required), written, partition_by[0], columns))
     gold_vid, gold_path = versioned.new_version(gold_root)
     count_by(source, group_by).write.mode("errorifexists").parquet(gold_path)
 

@@ -116,19 +116,3 @@ def correct_snapshots(requests: DataFrame, send: Send, log_root: str, bronze_roo
     responses = fetch_pending(requests, send, log_root, retries, retry_delay_s)
     fetched = fetch_to_bronze(requests, responses, bronze_root, retries=retries, replace=True, complete_only=True, origin=log_root)
     return fetched, sync_layers(requests.sparkSession, bronze_root, layers_root)
-
-
-# Gold after every run of fetch_requests was sent again: a run whose requests
-# all have a page in rerun_responses replaces its snapshot.
-SNAPSHOT_CORRECTION_SQL = """
-WITH r AS (SELECT * FROM rerun_responses WHERE attempt BETWEEN 1 AND 4
-           QUALIFY row_number() OVER (PARTITION BY request_id, attempt ORDER BY response_id) = 1),
-t AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY attempt) AS place FROM r),
-p AS (SELECT request_id, body FROM t WHERE attempt = place AND status = 200
-        AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END
-      QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY attempt) = 1),
-done AS (SELECT run_stamp FROM fetch_requests LEFT JOIN p USING (request_id) GROUP BY 1 HAVING bool_and(body IS NOT NULL)),
-e AS (SELECT unnest(from_json(body, '["JSON"]')) AS e FROM p JOIN fetch_requests USING (request_id) WHERE run_stamp IN (FROM done)),
-rows AS (SELECT type, city FROM snapshot_records WHERE snapshot NOT IN (FROM done)
-         UNION ALL SELECT e->>'type', e->>'city' FROM e)
-SELECT type, city, count(*) AS count FROM rows WHERE city IS NOT NULL GROUP BY type, city"""

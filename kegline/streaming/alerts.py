@@ -3,7 +3,8 @@
 The outcome of each response is appended to a log table batch by batch
 (exactly once), without its body; the requests touched by a batch are then
 assessed over that log.  A request that used all its attempts without a
-status 200 whose body is a JSON array gets one alert; the alert table is
+status 200 whose body is a JSON array gets one alert, and so does one whose
+status 200 brought anything else, unless such requests are sent again; the alert table is
 the memory of what was raised, so no request is alerted twice, also
 across restarts.  ``close_alerts`` ends a stream: requests still without
 an accepted answer then fail too.
@@ -40,7 +41,7 @@ OUTCOME_SCHEMA = T.StructType([*LOG_SCHEMA.fields[:3], T.StructField("status", T
 FIRST_CLOSING = 10**11
 
 
-def _failed(requests: DataFrame, log: DataFrame, retries: int, final: bool) -> DataFrame:
+def _failed(requests: DataFrame, log: DataFrame, retries: int, final: bool, retried_after_200: bool = False) -> DataFrame:
     """Requests without an accepted answer that used all attempts, or any of
     them if ``final``; attempts count up to the first that is missing."""
     numbers = range(1, retries + 2)
@@ -54,12 +55,13 @@ def _failed(requests: DataFrame, log: DataFrame, retries: int, final: bool) -> D
         attempts = F.when(missing, k - 1).otherwise(attempts)
     out = requests.join(per, "request_id", "left").where(~F.coalesce("accepted", F.lit(False))).withColumns({
         "attempts": attempts.cast("int"), "last_status": status.cast("int")})
-    return (out if final else out.where(F.col("attempts") == retries + 1)).select(ALERT_SCHEMA.fieldNames())
+    given_up = F.lit(False) if retried_after_200 else F.col("last_status").eqNullSafe(OK_STATUS)
+    return (out if final else out.where((F.col("attempts") == retries + 1) | given_up)).select(ALERT_SCHEMA.fieldNames())
 
 
 def stream_fetch_alerts(spark: SparkSession, responses_folder: str, requests: DataFrame, log_root: str,
                         alerts_root: str, checkpoint: str, retries: int = 3,
-                        trigger_once: bool = True) -> StreamingQuery:
+                        retried_after_200: bool = False, trigger_once: bool = True) -> StreamingQuery:
     """Watch response files landing in ``responses_folder`` (Parquet)."""
     stream = spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(responses_folder)
 
@@ -72,7 +74,7 @@ def stream_fetch_alerts(spark: SparkSession, responses_folder: str, requests: Da
         log = read_epochs(session, log_root, OUTCOME_SCHEMA).join(ids, "request_id", "left_semi")
         touched = requests.join(ids, "request_id", "left_semi")
         raised = read_epochs(session, alerts_root, ALERT_SCHEMA).select("request_id")
-        new = _failed(touched, log, retries, final=False).join(raised, "request_id", "left_anti")
+        new = _failed(touched, log, retries, final=False, retried_after_200=retried_after_200).join(raised, "request_id", "left_anti")
         write_epoch(new, alerts_root, epoch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

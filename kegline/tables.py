@@ -42,12 +42,6 @@ BODY_SCHEMA = T.StructType(
 
 CURATED_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CURATED_COLUMNS])
 
-GOLD_SCHEMA = T.StructType([
-    T.StructField("type", T.StringType()),
-    T.StructField("city", T.StringType()),
-    T.StructField("count", T.LongType()),
-])
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from the Parquet data folder ``data_dir``."""

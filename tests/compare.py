@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["snapshot_records", "brewery_types", "fetch_requests", "api_responses"]
+TABLES = ["snapshot_records", "brewery_types", "fetch_requests", "api_responses", "rerun_responses"]
 
 
 def data_dir(sf: str = "sf0.01") -> str:

@@ -72,7 +72,7 @@ def test_one_alert_per_failed_request_across_closings(spark, scratch):
 
     def arrive(rows):
         spark.createDataFrame([(i, q, a, None, s, None, b) for i, q, a, s, b in rows], LOG).write.mode("append").parquet(folder)
-        alerts.stream_fetch_alerts(spark, folder, requests, log, raised, checkpoint).awaitTermination()
+        alerts.stream_fetch_alerts(spark, folder, requests, log, raised, checkpoint, retried_after_200=True).awaitTermination()
         return sorted((r.request_id, r.attempts) for r in alerts.read_alerts(spark, raised).collect())
 
     assert arrive([(1, 1, 1, 200, "<html>"), (2, 2, 1, 500, None), (3, 3, 1, 200, PAGE)]) == []
@@ -84,6 +84,13 @@ def test_one_alert_per_failed_request_across_closings(spark, scratch):
     assert sorted(r.request_id for r in alerts.read_alerts(spark, raised).collect()) == [2, 4]
 
 
+def test_a_bad_page_is_alerted_at_once_where_nothing_is_sent_again(spark, scratch):
+    requests = spark.createDataFrame([(i, "r", i, 50, "u") for i in (1, 2)], REQUESTS)
+    spark.createDataFrame([(1, 1, 1, None, 200, None, "<html>"), (2, 2, 1, None, 500, None, None)], LOG).write.parquet(f"{scratch}/in")
+    alerts.stream_fetch_alerts(spark, *(f"{scratch}/in", requests, *(f"{scratch}/{n}" for n in ("log", "alerts", "checkpoint")))).awaitTermination()
+    assert [(r.request_id, r.last_status) for r in alerts.read_alerts(spark, f"{scratch}/alerts").collect()] == [(1, 200)]
+
+
 def test_every_letter_is_lower_cased_alone(spark):
     rows = spark.createDataFrame([("ΟΔΟΣ",), ("  İzmir\t x ",), (" ",)], "t string").select(standardize("t")).collect()
     assert [r[0] for r in rows] == ["οδοσ", "izmir x", None]

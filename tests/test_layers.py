@@ -7,7 +7,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from kegline.operators.curate import count_by, curate
-from kegline.operators.quality import QualityCheckFailed, check_row_count, reconcile
+from kegline.operators.quality import QualityCheckFailed, check_row_count, differing_rows, reconcile, require_equal_rows
+from kegline.plans import layers
 from kegline.plans.layers import bronze_to_gold, bronze_to_silver, read_gold, read_silver, refresh_layers
 from kegline.sources import versioned
 from kegline.sources.parquet import write_parquet
@@ -180,3 +181,30 @@ def test_raw_bodies_land_one_line_each(spark, scratch):
     assert lines == ['[   {"id": "a"} ]', "[]"]
     with pytest.raises(FileExistsError):
         land_text(bodies, f"{scratch}/raw", "20250101000000")
+
+
+def test_audit_finds_changed_values_behind_equal_counts(spark, scratch):
+    columns = "name string, type string, city string, state string"
+    rows = [("a", "micro", "X", None), ("a", None, "X", "micro"), ("b", "nano", "", "S"), ("c", "nano", "Y", "S"), ("c", "nano", "Y", "S")]
+    bronze = spark.createDataFrame(rows, columns)
+    bronze_to_silver(bronze, f"{scratch}/silver")
+    silver = read_silver(spark, f"{scratch}/silver")
+    assert differing_rows(bronze, silver).count() == 0
+    require_equal_rows(differing_rows(bronze, silver))
+    # A null and a value trade places, one of two repeated rows is lost, and a row is added.
+    changed = spark.createDataFrame([rows[0], rows[0], rows[2], rows[3], ("d", "nano", "Z", "S")], columns)
+    found = differing_rows(bronze, changed)
+    assert sorted(map(tuple, found.collect())) == [("X", 2, 2, 1, 1), ("Y", 2, 1, 1, 0), ("Z", 0, 1, 0, 1)]
+    with pytest.raises(QualityCheckFailed, match="X"):
+        require_equal_rows(found)
+
+
+def test_an_audited_refresh_publishes_only_equal_rows(spark, scratch, monkeypatch):
+    refresh = (spark, f"{golden_bronze(scratch)}/snap_*.json", f"{scratch}/silver", f"{scratch}/gold")
+    refresh_layers(*refresh, schema=None, audit=True)
+    before = versioned.current_path(spark, f"{scratch}/silver")
+    write = layers.write_silver
+    monkeypatch.setattr(layers, "write_silver", lambda df, path, keys: write(df.withColumn("name", F.upper("name")), path, keys))
+    with pytest.raises(QualityCheckFailed):
+        refresh_layers(*refresh, schema=None, audit=True)
+    assert versioned.current_path(spark, f"{scratch}/silver") == before
