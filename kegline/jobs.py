@@ -369,6 +369,16 @@ def coordinate_fill(spark, data_dir):
     return places.coordinate_fill(_records(spark, data_dir))
 
 
+def state_repair(spark, data_dir):
+    """The full state name of every current listing, also where it is missing or abbreviated."""
+    return places.state_repair(_records(spark, data_dir))
+
+
+def closure_survival(spark, data_dir):
+    """How long listings of each type stay open."""
+    return history.closure_survival(_records(spark, data_dir))
+
+
 def nearest_listings(spark, data_dir):
     """The five nearest other listings of every current listing."""
     return nearest.nearest_listings(_records(spark, data_dir), k=5)

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kegline.functions.parse import stamp_to_timestamp
+from kegline.functions.text import standardize
 from kegline.operators.versions import (
     APPEARANCES_SQL, LATEST_LISTINGS_SQL, RECORD_ORDER_SQL, appearances, latest_stamp,
-    snapshot_listings, stamp_index, one_row_per,
+    snapshot_listings, stamp_index, std_sql, one_row_per,
 )
 from kegline.tables import VERSION_COLUMNS
 
@@ -155,6 +156,43 @@ SELECT snapshot, id, previous_type, name, city, state FROM m
 WHERE prev_snapshot IS NOT NULL AND type = 'closed' AND previous_type IS DISTINCT FROM 'closed'"""
 
 
+def closure_survival(records: DataFrame) -> DataFrame:
+    """(type, days, n_at_risk, n_closed, survival): the Kaplan-Meier estimate of
+    how long listings stay open, by the cleaned type they start with.
+
+    A listing is followed from its first snapshot in which it isn't closed to
+    its first closed one after that.  One that never closes counts as at risk
+    up to its last snapshot, which says that it lasted at least so long.
+    """
+    seen = appearances(records).groupBy("id").agg(F.sort_array(F.collect_list(
+        F.struct("snapshot", standardize("type").alias("type")))).alias("seen"))  # one entry per snapshot at most
+    opened = F.get(F.filter("seen", lambda x: ~x["type"].eqNullSafe("closed")), F.lit(0))
+    closed = F.get(F.filter("seen", lambda x: x["type"].eqNullSafe("closed") & (x["snapshot"] > F.col("opened.snapshot"))), F.lit(0))
+    lives = seen.withColumn("opened", opened).where("opened IS NOT NULL").withColumn("closed", closed["snapshot"])
+    end = F.to_date(stamp_to_timestamp(F.coalesce("closed", F.element_at("seen", -1)["snapshot"])))
+    days = F.datediff(end, F.to_date(stamp_to_timestamp("opened.snapshot")))
+    spans = lives.select("opened.type", days.alias("days"), "closed").groupBy("type", "days").agg(
+        F.count(F.lit(1)).alias("n"), F.count("closed").alias("n_closed"))
+    longer = Window.partitionBy("type").orderBy(F.desc("days"))
+    so_far = Window.partitionBy("type").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = spans.withColumn("n_at_risk", F.sum("n").over(longer)).where("n_closed > 0")
+    return at_risk.select("type", "days", "n_at_risk", "n_closed", F.product(1 - F.col("n_closed") / F.col("n_at_risk")).over(so_far).alias("survival"))
+
+
+CLOSURE_SURVIVAL_SQL = f"""
+WITH {APPEARANCES_SQL},
+a AS (SELECT id, snapshot, {std_sql('type')} AS type, CAST(strptime(snapshot, '%Y%m%d%H%M%S') AS DATE) AS day FROM appearances),
+o AS (SELECT * FROM a WHERE type IS DISTINCT FROM 'closed' QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot) = 1),
+l AS (SELECT o.type, min(a.day) FILTER (WHERE a.type = 'closed' AND a.snapshot > o.snapshot) AS closed, max(a.day) AS last, o.day
+      FROM o JOIN a USING (id) GROUP BY o.id, o.type, o.day),
+d AS (SELECT type, date_diff('day', day, coalesce(closed, last)) AS days, closed IS NOT NULL AS closed FROM l),
+g AS (SELECT type, days, count(*) AS n, count(*) FILTER (WHERE closed) AS n_closed FROM d GROUP BY ALL),
+r AS (SELECT *, sum(n) OVER (PARTITION BY type ORDER BY days DESC) AS n_at_risk FROM g)
+SELECT type, CAST(days AS INTEGER) AS days, CAST(n_at_risk AS BIGINT) AS n_at_risk, n_closed,
+       product(1 - n_closed / n_at_risk) OVER (PARTITION BY type ORDER BY days) AS survival
+FROM r WHERE n_closed > 0"""
+
+
 def stale_listings(records: DataFrame, days: int = 365, stamp: str | None = None) -> DataFrame:
     """Listings of the latest snapshot not updated for more than ``days``."""
     stamp = stamp if stamp is not None else latest_stamp(records)

@@ -44,3 +44,47 @@ s AS (SELECT state, median(lat) AS lat, median(lon) AS lon FROM o GROUP BY state
 SELECT l.id, coalesce(o.lat, c.lat, s.lat) AS latitude, coalesce(o.lon, c.lon, s.lon) AS longitude,
        CASE WHEN o.id IS NOT NULL THEN 'own' WHEN c.lat IS NOT NULL THEN 'city' WHEN s.lat IS NOT NULL THEN 'state' END AS source
 FROM l LEFT JOIN o ON o.id = l.id LEFT JOIN c ON c.state = l.state AND c.city = l.city LEFT JOIN s ON s.state = l.state"""
+
+
+def state_repair(records: DataFrame, stamp: str | None = None) -> DataFrame:
+    """(id, state, full_state, source) of every current listing.
+
+    A cleaned state of more than two characters is a full name.  Otherwise
+    the listing gets the full state that most listings of its city have; an
+    abbreviation only one that starts with its first character.  Where the
+    city tells nothing, an abbreviation stands for what cities most often
+    made of it.  ``source`` says which, and ties go to the smallest name.
+    """
+    def most_common(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+        counts = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+        return counts.groupBy(*keys).agg(F.min(F.struct(-F.col("_n"), value))[value].alias(name))
+
+    cleaned = standardize("state")
+    full = F.length(cleaned) > 2
+    listings = stored(snapshot_listings(records, stamp).select(
+        "id", "state", F.when(full, cleaned).alias("own"), F.when(~full, cleaned).alias("short"),
+        F.substring(cleaned, 1, 1).alias("initial"), standardize("city").alias("city")), "listings")
+    known = listings.where("own IS NOT NULL AND city IS NOT NULL")
+    placed = stored(
+        listings.join(most_common(known, ["city"], "own", "of_city"), "city", "left")
+        .join(most_common(known, ["city", "initial"], "own", "of_initial"), ["city", "initial"], "left")
+        .withColumn("by_city", F.when(F.col("short").isNotNull(), F.col("of_initial")).otherwise(F.col("of_city"))), "placed")
+    usual = most_common(placed.where("short IS NOT NULL AND by_city IS NOT NULL"), ["short"], "by_city", "by_short")
+    source = (F.when(F.col("own").isNotNull(), "own").when(F.col("by_city").isNotNull(), "city")
+              .when(F.col("by_short").isNotNull(), "abbreviation"))
+    return placed.join(usual, "short", "left").select(
+        "id", "state", F.coalesce("own", "by_city", "by_short").alias("full_state"), source.alias("source"))
+
+
+STATE_REPAIR_SQL = f"""
+WITH {LATEST_LISTINGS_SQL},
+l AS (SELECT id, state AS raw, {std_sql('state')} AS state, {std_sql('city')} AS city FROM latest_listings),
+n AS (SELECT city, state, count(*) AS n FROM l WHERE length(state) > 2 AND city IS NOT NULL GROUP BY ALL),
+p AS (SELECT l.*, CASE WHEN length(l.state) > 2 THEN l.state END AS own,
+             (SELECT n.state FROM n WHERE n.city = l.city AND (l.state IS NULL OR left(n.state, 1) = left(l.state, 1))
+              ORDER BY n.n DESC, n.state LIMIT 1) AS by_city FROM l),
+u AS (SELECT state, by_city AS by_short FROM p WHERE length(state) <= 2 AND by_city IS NOT NULL GROUP BY state, by_city
+      QUALIFY row_number() OVER (PARTITION BY state ORDER BY count(*) DESC, by_city) = 1)
+SELECT id, raw AS state, coalesce(own, by_city, by_short) AS full_state,
+       CASE WHEN own IS NOT NULL THEN 'own' WHEN by_city IS NOT NULL THEN 'city' WHEN by_short IS NOT NULL THEN 'abbreviation' END AS source
+FROM p LEFT JOIN u USING (state)"""
