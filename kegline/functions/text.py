@@ -29,6 +29,11 @@ def trim_whitespace(c) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
+def clean(c) -> Column:
+    """Collapse white space and trim, keeping case; an empty result is NULL."""
+    return F.nullif(F.trim(collapse_whitespace(c)), F.lit(""))
+
+
 def standardize(c) -> Column:
     """Collapse white space, trim, lower-case each character; an empty result is NULL.
 

@@ -15,10 +15,10 @@ from pyspark.sql import types as T
 
 from kegline import tables
 from kegline.operators import (
-    curate, fetchlog, history, learning, matching, nearest, places, profile, quality, reports, sketches,
+    curate, fetchlog, golden, history, learning, matching, nearest, places, profile, quality, reports, sketches,
 )
 from kegline.plans import ingest, layers, merge
-from kegline.session import new_path
+from kegline.session import new_path, stored
 from kegline.sources import versioned
 from kegline.sources.parquet import read_parquet, write_archive, write_keyed, write_parquet
 from kegline.sources.snapshots import land_snapshots, scan_snapshots
@@ -356,6 +356,18 @@ def duplicate_listing_clusters(spark, data_dir):
     return read_parquet(spark, path)
 
 
+def golden_directory(spark, data_dir, members: str | None = None):
+    """One clean record per place, written as a table keyed by place; which
+    listing belongs to which place is written to ``members`` (by default under
+    the work folder)."""
+    listings = stored(golden.usable_listings(_records(spark, data_dir), tables.brewery_types(spark, data_dir)), "usable-listings")
+    path = new_path(spark, "golden-directory")
+    places = stored(golden.golden_records(listings), "places")
+    write_keyed(golden.place_members(listings, places), members or new_path(spark, "place-members"), ["id"])
+    write_keyed(places.drop("place"), path, ["place_id"])
+    return read_parquet(spark, path)
+
+
 def fuzzy_name_matches(spark, data_dir):
     """Near-identical listing names within one town."""
     return matching.fuzzy_name_pairs(_records(spark, data_dir))
