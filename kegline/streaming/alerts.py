@@ -1,10 +1,10 @@
 """Alerts for page requests that finally failed, from a stream of responses.
 
-The outcome of each response is appended to a log table batch by batch
-(exactly once), without its body; the requests touched by a batch are then
-assessed over that log.  A request that used all its attempts without a
-status 200 whose body is a JSON array gets one alert, and so does one whose
-status 200 brought anything else, unless such requests are sent again; the alert table is
+What each request has been answered so far lives in the query's state
+store, without bodies, so a batch only touches the requests it carries.
+A request that used all its attempts without a status 200 whose body is a
+JSON array gets one alert, and so does one whose status 200 brought
+anything else, unless such requests are sent again; the alert table is
 the memory of what was raised, so no request is alerted twice, also
 across restarts.  ``close_alerts`` ends a stream: requests still without
 an accepted answer then fail too.
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kegline.operators.fetchlog import OK_STATUS, is_json_array
 from kegline.streaming.layers import MAX_FILE_AGE, _run
-from kegline.streaming.sinks import committed_epochs, read_epochs, write_epoch
+from kegline.streaming.sinks import committed_epochs, epoch_name, epoch_path, read_epochs, write_epoch
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("run_stamp", T.StringType()),
@@ -34,26 +34,26 @@ LOG_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-
-# What the log keeps of a response.
-OUTCOME_SCHEMA = T.StructType([*LOG_SCHEMA.fields[:3], T.StructField("status", T.IntegerType()), T.StructField("accepted", T.BooleanType())])
 # Closings are numbered from here on, after all batches of a stream.
 FIRST_CLOSING = 10**11
 
 
-def _failed(requests: DataFrame, log: DataFrame, retries: int, final: bool, retried_after_200: bool = False) -> DataFrame:
+def _outcome_schema(retries: int) -> T.StructType:
+    """Of one request: whether a page was accepted, and the answer to each attempt."""
+    answers = (f"r{k} struct<response_id: bigint, status: int>" for k in range(1, retries + 2))
+    return T.StructType.fromDDL(", ".join(["request_id bigint", "accepted boolean", *answers]))
+
+
+def _failed(requests: DataFrame, outcomes: DataFrame, retries: int, final: bool, retried_after_200: bool = False) -> DataFrame:
     """Requests without an accepted answer that used all attempts, or any of
     them if ``final``; attempts count up to the first that is missing."""
     numbers = range(1, retries + 2)
-    per = log.groupBy("request_id").agg(
-        F.max("accepted").alias("accepted"),
-        *(F.min(F.when(F.col("attempt") == k, F.struct("response_id", "status"))).alias(f"r{k}") for k in numbers))
     attempts, status = F.lit(retries + 1), F.col(f"r{retries + 1}.status")
     for k in reversed(numbers):
         missing = F.col(f"r{k}").isNull()
         status = F.when(missing, F.col(f"r{k - 1}.status") if k > 1 else F.lit(None)).otherwise(status)
         attempts = F.when(missing, k - 1).otherwise(attempts)
-    out = requests.join(per, "request_id", "left").where(~F.coalesce("accepted", F.lit(False))).withColumns({
+    out = requests.join(outcomes, "request_id", "left" if final else "inner").where(~F.coalesce("accepted", F.lit(False))).withColumns({
         "attempts": attempts.cast("int"), "last_status": status.cast("int")})
     given_up = F.lit(False) if retried_after_200 else F.col("last_status").eqNullSafe(OK_STATUS)
     return (out if final else out.where((F.col("attempts") == retries + 1) | given_up)).select(ALERT_SCHEMA.fieldNames())
@@ -65,19 +65,21 @@ def stream_fetch_alerts(spark: SparkSession, responses_folder: str, requests: Da
     """Watch response files landing in ``responses_folder`` (Parquet)."""
     stream = spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(responses_folder)
 
+    accepted = F.coalesce((F.col("status") == OK_STATUS) & is_json_array("body"), F.lit(False))
+    answer = F.struct("response_id", "status")
+    outcomes = stream.groupBy("request_id").agg(
+        F.max(accepted).alias("accepted"),
+        *(F.min(F.when(F.col("attempt") == k, answer)).alias(f"r{k}") for k in range(1, retries + 2)))
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        accepted = F.coalesce((F.col("status") == OK_STATUS) & is_json_array("body"), F.lit(False))
-        write_epoch(batch.withColumn("accepted", accepted).select(OUTCOME_SCHEMA.fieldNames()), log_root, epoch_id)
-        ids = batch.select("request_id").distinct()
-        # Only the log rows of requests this batch touched are assessed.
-        log = read_epochs(session, log_root, OUTCOME_SCHEMA).join(ids, "request_id", "left_semi")
-        touched = requests.join(ids, "request_id", "left_semi")
+        write_epoch(batch, log_root, epoch_id)
+        touched = session.read.schema(_outcome_schema(retries)).parquet(epoch_path(log_root, epoch_name(epoch_id)))
         raised = read_epochs(session, alerts_root, ALERT_SCHEMA).select("request_id")
-        new = _failed(touched, log, retries, final=False, retried_after_200=retried_after_200).join(raised, "request_id", "left_anti")
+        new = _failed(requests, touched, retries, final=False, retried_after_200=retried_after_200).join(raised, "request_id", "left_anti")
         write_epoch(new, alerts_root, epoch_id)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = outcomes.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _run(writer, trigger_once)
 
 
@@ -85,7 +87,9 @@ def close_alerts(spark: SparkSession, requests: DataFrame, log_root: str, alerts
                  retries: int = 3) -> None:
     """At the end of a stream: alert every request still without an
     accepted answer that has not been alerted yet."""
-    log = read_epochs(spark, log_root, OUTCOME_SCHEMA)
+    # Outcomes only ever gain an accepted page or a smaller response id.
+    log = read_epochs(spark, log_root, _outcome_schema(retries)).groupBy("request_id").agg(
+        F.max("accepted").alias("accepted"), *(F.min(f"r{k}").alias(f"r{k}") for k in range(1, retries + 2)))
     raised = read_epochs(spark, alerts_root, ALERT_SCHEMA).select("request_id")
     new = _failed(requests, log, retries, final=True).join(raised, "request_id", "left_anti")
     closings = [e for e in committed_epochs(spark, alerts_root) if int(e) >= FIRST_CLOSING]
