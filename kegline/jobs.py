@@ -285,12 +285,19 @@ def directory_history(spark, data_dir):
     return read_parquet(spark, path)
 
 
-def record_validation(spark, data_dir, quarantine: str | None = None):
-    """Problem flags per record; invalid records also land whole, with their
-    flags, in a table at ``quarantine`` (by default under the work folder)."""
+def record_validation(spark, data_dir, checked: str | None = None):
+    """Problem flags per record, written in one pass over the records to
+    ``checked`` (by default under the work folder).
+
+    Its folder ``valid=false`` is the quarantine: it holds the invalid records
+    whole, with their flags.  Of valid records only the flags are kept.
+    """
     flagged = profile.validation_flags(_records(spark, data_dir), tables.brewery_types(spark, data_dir))
-    write_parquet(flagged.where(~F.col("valid")), quarantine or new_path(spark, "quarantine"))
-    return flagged.select("snapshot", "id", *profile.VALIDATION_FLAGS, "valid")
+    report = ["snapshot", "id", *profile.VALIDATION_FLAGS, "valid"]
+    whole = [F.when(~F.col("valid"), F.col(c)).alias(c) for c in flagged.columns if c not in report]
+    path = checked or new_path(spark, "checked-records")
+    flagged.select(*report, *whole).write.partitionBy("valid").parquet(path)
+    return read_parquet(spark, path, flagged.schema).select(*report)
 
 
 def decode_quarantine(spark, data_dir):

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kegline.operators.versions import preference_key
+from kegline.operators.versions import appearances, preference_key
+from kegline.session import new_path
 from kegline.sources import versioned
+from kegline.sources.parquet import read_parquet, write_parquet
 
 DIRECTORY_FIELDS = ["name", "type", "city", "state", "phone"]
 
@@ -75,13 +77,20 @@ def merge_snapshot(records: DataFrame, table_root: str, stamp: str) -> bool:
 
 
 def merge_all(records: DataFrame, table_root: str) -> DataFrame:
-    """Merge every snapshot not merged yet, in stamp order; returns the table."""
+    """Merge every snapshot not merged yet, in stamp order; returns the table.
+
+    The fields that the directory keeps of these snapshots are first written
+    by snapshot, so that each merge reads its own rows only.
+    """
     spark = records.sparkSession
-    stamps = sorted(r[0] for r in records.select("snapshot").distinct().collect())
     done = last_merged(spark, table_root)
-    for stamp in stamps:
-        if done is None or stamp > done:
-            merge_snapshot(records, table_root, stamp)
+    pending = records if done is None else records.where(F.col("snapshot") > F.lit(done))
+    rows = appearances(pending).select("id", "landed_at", "updated_at", *DIRECTORY_FIELDS, "snapshot")
+    path = new_path(spark, "pending-snapshots")
+    write_parquet(rows, path, ["snapshot"])
+    by_snapshot = read_parquet(spark, path, rows.schema)
+    for stamp in sorted(r[0] for r in by_snapshot.select("snapshot").distinct().collect()):
+        merge_snapshot(by_snapshot, table_root, stamp)
     return versioned.read_current(spark, table_root, DIRECTORY_SCHEMA)
 
 

@@ -46,8 +46,11 @@ def stream_bronze_to_silver(spark: SparkSession, bronze_folder: str, silver_path
                             trigger_once: bool = True) -> StreamingQuery:
     """Append curated rows of each new bronze file to silver partitioned by
     city.  The file sink commits every batch in its log, so readers see a
-    batch's rows all at once or not at all, and each file exactly once."""
-    rows = curate(read_bronze_stream(spark, bronze_folder))
+    batch's rows all at once or not at all, and each file exactly once.
+
+    Rows are rebalanced by city first: a batch adds few files to a city, and
+    adaptive execution splits a city with very many rows."""
+    rows = curate(read_bronze_stream(spark, bronze_folder)).hint("rebalance", "city")
     writer = (rows.writeStream.format("parquet").partitionBy("city")
               .option("checkpointLocation", checkpoint).option("path", silver_path).outputMode("append"))
     return _run(writer, trigger_once)

@@ -62,3 +62,11 @@ def test_versions_are_emitted_once_and_from_their_earliest_row(spark, scratch):
                                    rec("20250102000000", "2025-01-02T00:00:05.000000Z", "a", "New", "bar", "T", "2025-01-01T12:00:00.000000Z")])
     directory.stream_dedupe_versions(spark, landing, out, f"{scratch}/ck").awaitTermination()
     assert sorted(r.name for r in directory.read_versions(spark, out).collect()) == ["First", "New"]
+
+
+def test_a_batch_adds_few_files_to_a_city(spark, scratch):
+    for i in range(12):
+        drop_file(f"{scratch}/landing", f"f{i}.json", [{**FIRST[0], "city": f"Town {c}"} for c in range(5)] * 20)
+    layers.stream_bronze_to_silver(spark, f"{scratch}/landing", f"{scratch}/silver", f"{scratch}/ck").awaitTermination()
+    files = [f for _, _, names in os.walk(f"{scratch}/silver") for f in names if f.endswith(".parquet")]
+    assert len(files) == 5 and layers.read_stream_silver(spark, f"{scratch}/silver").count() == 1200
