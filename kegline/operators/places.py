@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kegline.functions.parse import decimal_or_null
@@ -11,6 +11,41 @@ from kegline.operators.versions import LATEST_LISTINGS_SQL, decimal_sql, snapsho
 from kegline.session import stored
 
 
+# Values of a group are first counted in cells of this width, in degrees.
+_CELL = 0.01
+
+
+def exact_medians(points: DataFrame) -> DataFrame:
+    """(group, lat, lon): the medians of the coordinates of every ``group`` of ``points``.
+
+    Counts per cell tell in which cells the middle values lie; only the
+    distinct values of these are put in order.  What one task sorts is thus
+    bounded by the cells between -180 and 180 and by the values in two of
+    them, not by the size of a group.
+    """
+    axes = F.explode(F.create_map(F.lit("lat"), F.col("lat"), F.lit("lon"), F.col("lon"))).alias("axis", "value")
+    cell = F.floor(F.col("value") / _CELL)
+    values = stored(points.select("group", axes).groupBy("group", "axis", cell.alias("cell"), "value")
+                    .agg(F.count(F.lit(1)).alias("n")), "coordinate-counts")
+    keys = ["group", "axis"]
+
+    def covering(counts: DataFrame, order: str, start: Column) -> DataFrame:
+        """Adds the places from ``first`` to ``last`` that each row of counts takes in its group."""
+        last = start + F.sum("n").over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+        return counts.withColumn("last", last).withColumn("first", F.col("last") - F.col("n") + 1)
+
+    cells = covering(values.groupBy(*keys, "cell").agg(F.sum("n").alias("n")), "cell", F.lit(0))
+    total = F.max("last").over(Window.partitionBy(*keys))
+    middle = (cells.withColumn("lower", F.floor((total + 1) / 2)).withColumn("upper", F.floor((total + 2) / 2))
+              .where("first <= upper AND last >= lower"))
+    before = F.min("first").over(Window.partitionBy(*keys)) - 1
+    chosen = values.join(middle.select(*keys, "cell", "lower", "upper", before.alias("before")), [*keys, "cell"])
+    placed = covering(chosen, "value", F.col("before"))
+    at = {end: F.max(F.when(F.col(end).between(F.col("first"), F.col("last")), F.col("value"))) for end in ("lower", "upper")}
+    medians = placed.groupBy(*keys).agg((at["lower"] * 0.5 + at["upper"] * 0.5).alias("median"))
+    return medians.groupBy("group").agg(*(F.max(F.when(F.col("axis") == a, F.col("median"))).alias(a) for a in ("lat", "lon")))
+
+
 def coordinate_fill(records: DataFrame, stamp: str | None = None) -> DataFrame:
     """(id, latitude, longitude, source) of every current listing.
 
@@ -23,12 +58,14 @@ def coordinate_fill(records: DataFrame, stamp: str | None = None) -> DataFrame:
     listings = stored(snapshot_listings(records, stamp).select(
         "id", standardize("state").alias("state"), standardize("city").alias("city"),
         F.when(usable, F.struct(lat.alias("lat"), lon.alias("lon"))).alias("own")), "located")
-    middle = F.struct(F.median("own.lat").alias("lat"), F.median("own.lon").alias("lon"))
-    known = listings.where("own IS NOT NULL AND state IS NOT NULL")
-    cities = known.where("city IS NOT NULL").groupBy("state", "city").agg(middle.alias("in_city"))
-    states = known.groupBy("state").agg(middle.alias("in_state"))
+    # Names of groups: a state, and a city within its state.
+    state = F.when(F.col("state").isNotNull(), F.to_json(F.array("state")))
+    city = F.when(F.col("state").isNotNull() & F.col("city").isNotNull(), F.to_json(F.array("state", "city")))
+    groups = F.explode(F.array_compact(F.array(state, city))).alias("group")
+    medians = stored(exact_medians(listings.where("own IS NOT NULL").select(groups, "own.*")), "medians")
+    in_city, in_state = (medians.select(F.col("group").alias(f"_{name}"), F.struct("lat", "lon").alias(name)) for name in ("in_city", "in_state"))
     point = F.coalesce("own", "in_city", "in_state")
-    return (listings.join(cities, ["state", "city"], "left").join(states, "state", "left")
+    return (listings.join(in_city, city == F.col("_in_city"), "left").join(in_state, state == F.col("_in_state"), "left")
             .select("id", point["lat"].alias("latitude"), point["lon"].alias("longitude"),
                     F.when(F.col("own").isNotNull(), "own").when(F.col("in_city").isNotNull(), "city")
                     .when(F.col("in_state").isNotNull(), "state").alias("source")))
