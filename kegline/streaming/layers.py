@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kegline.functions.parse import stamp_to_timestamp
 from kegline.operators.curate import count_by, curate
 from kegline.plans.layers import gold_schema, layer_schema
+from kegline.sources.parquet import spread_over_cores
 from kegline.sources.snapshots import JSON_TIMESTAMP_FORMAT
 from kegline.streaming.sinks import read_latest_epoch, write_epoch
 from kegline.tables import CURATED_COLUMNS, RECORD_SCHEMA
@@ -53,7 +54,8 @@ def stream_bronze_to_silver(spark: SparkSession, bronze_folder: str, silver_path
     rows = curate(read_bronze_stream(spark, bronze_folder)).hint("rebalance", "city")
     writer = (rows.writeStream.format("parquet").partitionBy("city")
               .option("checkpointLocation", checkpoint).option("path", silver_path).outputMode("append"))
-    return _run(writer, trigger_once)
+    with spread_over_cores(spark):
+        return _run(writer, trigger_once)
 
 
 def read_stream_silver(spark: SparkSession, silver_path: str) -> DataFrame:
