@@ -87,6 +87,14 @@ def test_nearest_vectors_match_a_full_sort(spark):
     assert search.nearest_vectors(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_query_tiles_pass_by_shards_without_a_join(spark):
+    # A join would keep all candidates of a shard on the heap.
+    vectors = spark.range(300).select(F.col("id").alias("vec_id"), F.array(*[F.col("id") % n for n in (5, 7, 40000)]).alias("embedding"))
+    found = search.nearest_vectors(vectors, F.col("vec_id") < 9, k=2, query_tile=4, candidate_tile=32)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 18 and found.where("rank = 1 AND vec_id <> 299 AND query_id > 6").count() == 0
+
+
 def test_products_stay_exact_when_large():
     for size in (10, 2 ** 28, 2 ** 31):
         a = np.array([[size, 1], [size - 1, -size]], float)
