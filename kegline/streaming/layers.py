@@ -122,9 +122,14 @@ def stream_late_windows(spark: SparkSession, bronze_folder: str, counts_root: st
         F.max("landed_at").alias("last_landed_at"))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        seen = batch.agg(F.max("last_landed_at")).first()[0]
-        final = (F.col("window_end") + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")) < F.lit(seen)
-        write_epoch(batch.withColumn("final", F.coalesce(final, F.lit(False))), counts_root, epoch_id)
+        # One row per day, kept so that the state is updated once and fits one file.
+        batch.persist()
+        try:
+            seen = batch.agg(F.max("last_landed_at")).first()[0]
+            final = (F.col("window_end") + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")) < F.lit(seen)
+            write_epoch(batch.withColumn("final", F.coalesce(final, F.lit(False))).coalesce(1), counts_root, epoch_id)
+        finally:
+            batch.unpersist()
 
     count_writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
                     .option("checkpointLocation", f"{checkpoint}/counts"))

@@ -3,6 +3,8 @@
 import os
 
 from kegline.sources.snapshots import land_snapshots, scan_snapshots
+from kegline.streaming import layers
+from tests.test_streaming import drop_file, rec
 
 
 def files(folder, suffix):
@@ -16,3 +18,15 @@ def test_tasks_land_the_rows_they_read_without_a_shuffle(spark, scratch):
     assert len(files(f"{scratch}/bronze", ".json")) == 6
     landed = scan_snapshots(spark, f"{scratch}/bronze/snapshot=*").select("snapshot", "id")
     assert sorted(landed.collect()) == sorted(rows.collect())
+
+
+def test_window_counts_of_a_batch_fit_one_file(spark, scratch):
+    landing, counts, late = (f"{scratch}/{name}" for name in ("landing", "counts", "late"))
+    for day in range(1, 7):
+        drop_file(landing, f"f{day}.json", [
+            rec(f"2025010{day}000000", f"2025-01-0{day}T00:00:05.000000Z", "a", "A", "micro", "T"),
+            rec(f"2025010{day}000000", "2025-02-01T00:00:00.000000Z", "b", "B", "micro", "T")])
+    for query in layers.stream_late_windows(spark, landing, counts, late, f"{scratch}/ck"):
+        query.awaitTermination()
+    assert [(r.n_on_time, r.n_late) for r in layers.read_window_counts(spark, counts).collect()] == [(1, 1)] * 6
+    assert spark.read.parquet(late).count() == 6 and len(files(counts, ".parquet")) == 1
