@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from kegline.operators.versions import appearances, preference_key
 from kegline.session import new_path
 from kegline.sources import versioned
-from kegline.sources.parquet import read_parquet, write_parquet
+from kegline.sources.parquet import read_parquet
 
 DIRECTORY_FIELDS = ["name", "type", "city", "state", "phone"]
 
@@ -76,6 +76,15 @@ def merge_snapshot(records: DataFrame, table_root: str, stamp: str) -> bool:
     return True
 
 
+def pending_rows(records: DataFrame) -> DataFrame:
+    """The fields that the directory keeps, one row for each snapshot and id.
+
+    Dealing the rows by id serves both this choice and a write by snapshot:
+    they are moved once, and sorted once by snapshot and id.
+    """
+    return appearances(records.repartition("id")).select("id", "landed_at", "updated_at", *DIRECTORY_FIELDS, "snapshot")
+
+
 def merge_all(records: DataFrame, table_root: str) -> DataFrame:
     """Merge every snapshot not merged yet, in stamp order; returns the table.
 
@@ -85,9 +94,9 @@ def merge_all(records: DataFrame, table_root: str) -> DataFrame:
     spark = records.sparkSession
     done = last_merged(spark, table_root)
     pending = records if done is None else records.where(F.col("snapshot") > F.lit(done))
-    rows = appearances(pending).select("id", "landed_at", "updated_at", *DIRECTORY_FIELDS, "snapshot")
+    rows = pending_rows(pending)
     path = new_path(spark, "pending-snapshots")
-    write_parquet(rows, path, ["snapshot"])
+    rows.write.partitionBy("snapshot").parquet(path)
     by_snapshot = read_parquet(spark, path, rows.schema)
     for stamp in sorted(r[0] for r in by_snapshot.select("snapshot").distinct().collect()):
         merge_snapshot(by_snapshot, table_root, stamp)

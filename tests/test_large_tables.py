@@ -2,6 +2,7 @@
 
 import os
 
+from kegline.plans.merge import pending_rows
 from kegline.sources.snapshots import land_snapshots, scan_snapshots
 from kegline.streaming import layers
 from tests.test_streaming import drop_file, rec
@@ -20,6 +21,21 @@ def test_tasks_land_the_rows_they_read_without_a_shuffle(spark, scratch):
     assert sorted(landed.collect()) == sorted(rows.collect())
 
 
+def test_pending_snapshots_are_moved_once_and_keep_one_row_per_id(spark):
+    row = {"street": None, "address_2": None, "postal_code": None, "country": None, "longitude": None, "latitude": None,
+           "phone": None, "website_url": None, "tags": None}
+    records = spark.createDataFrame(
+        [{**row, **rec(s, "2025-01-01", i, n, "micro", "T", u)} for s, i, n, u in [
+            ("1", "a", "old", "2024-01-01"), ("1", "a", "new", "2024-01-02"), ("1", "b", "b", None), ("2", "a", "a2", None)]],
+        "snapshot string, landed_at string, id string, name string, type string, street string, address_2 string, city string, "
+        "state string, postal_code string, country string, longitude string, latitude string, phone string, "
+        "website_url string, updated_at string, tags array<string>")
+    pending = pending_rows(records)
+    assert sorted((r.snapshot, r.id, r.name) for r in pending.collect()) == [("1", "a", "new"), ("1", "b", "b"), ("2", "a", "a2")]
+    plan = pending._jdf.queryExecution().sparkPlan().toString()
+    assert "REPARTITION_BY_COL" in plan
+
+
 def test_window_counts_of_a_batch_fit_one_file(spark, scratch):
     landing, counts, late = (f"{scratch}/{name}" for name in ("landing", "counts", "late"))
     for day in range(1, 7):
