@@ -1,8 +1,10 @@
 """What keeps the work on large tables in proportion to their rows."""
 
 import os
+import uuid
 
 from kegline.plans.merge import pending_rows
+from kegline.sources.parquet import read_parquet
 from kegline.sources.snapshots import land_snapshots, scan_snapshots
 from kegline.streaming import layers
 from tests.test_streaming import drop_file, rec
@@ -13,6 +15,18 @@ def files(folder, suffix):
     return [f for _, _, names in os.walk(folder) for f in names if f.startswith("part-") and f.endswith(suffix)]
 
 
+def tasks_of(spark, run):
+    """The most tasks that a stage of ``run()`` has."""
+    group, tracker = uuid.uuid4().hex, spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(group, "count tasks")
+    try:
+        run()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    return max((tracker.getStageInfo(s).numTasks for s in stages), default=0)
+
+
 def test_tasks_land_the_rows_they_read_without_a_shuffle(spark, scratch):
     rows = spark.range(0, 120, 1, 3).selectExpr("concat('2025010', id % 2 + 1, '000000') AS snapshot", "cast(id AS string) AS id")
     land_snapshots(rows, f"{scratch}/bronze", shuffle=False)
@@ -21,6 +35,13 @@ def test_tasks_land_the_rows_they_read_without_a_shuffle(spark, scratch):
     assert sorted(landed.collect()) == sorted(rows.collect())
 
 
+def test_many_folders_are_listed_by_few_tasks(spark, scratch):
+    spark.range(150).selectExpr("id", "id AS k").repartition(1).write.partitionBy("k").parquet(f"{scratch}/t")
+    found = []
+    assert 0 < tasks_of(spark, lambda: found.append(read_parquet(spark, f"{scratch}/t"))) <= 4 * spark.sparkContext.defaultParallelism
+    assert found[0].count() == 150
+
+
 def test_pending_snapshots_are_moved_once_and_keep_one_row_per_id(spark):
     row = {"street": None, "address_2": None, "postal_code": None, "country": None, "longitude": None, "latitude": None,
            "phone": None, "website_url": None, "tags": None}
