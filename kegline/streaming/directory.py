@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kegline.operators.versions import TIE_COLUMNS, preference_key
-from kegline.streaming.layers import _run, read_bronze_stream
+from kegline.streaming.layers import _run_with_state, read_bronze_stream
 from kegline.streaming.sinks import read_epochs, write_epoch
 
 VERSION_SCHEMA = T.StructType([
@@ -34,16 +34,18 @@ def stream_dedupe_versions(spark: SparkSession, bronze_folder: str, out_path: st
     that are new in it, exactly once.
     """
     stream = read_bronze_stream(spark, bronze_folder)
+    # The order of the rows names all that is kept of them, so their minimum is the earliest row.
     order = ["landed_at", "snapshot", *(c for c in TIE_COLUMNS if c in stream.columns)]
     firsts = (stream.withColumn("_batch", F.current_timestamp()).groupBy("id", "updated_at")
-              .agg(F.min_by(F.struct(*VERSION_SCHEMA.fieldNames()[2:]), F.struct(*order)).alias("r"), F.min("_batch").alias("_since"))
-              .where(F.col("_since") == F.current_timestamp()).select("id", "updated_at", "r.*"))
+              .agg(F.min(F.struct(*order)).alias("r"), F.min("_batch").alias("_since"))
+              .where(F.col("_since") == F.current_timestamp())
+              .select("id", "updated_at", *[f"r.{c}" for c in VERSION_SCHEMA.fieldNames()[2:]]))
 
     def append(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch, out_path, epoch_id)
 
     writer = firsts.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint)
-    return _run(writer, trigger_once)
+    return _run_with_state(spark, writer, trigger_once)
 
 
 def read_versions(spark: SparkSession, out_path: str) -> DataFrame:
@@ -87,7 +89,7 @@ def stream_current_directory(spark: SparkSession, bronze_folder: str, table_root
 
     writer = (changes.writeStream.outputMode("update").foreachBatch(append)
               .option("checkpointLocation", checkpoint))
-    return _run(writer, trigger_once)
+    return _run_with_state(spark, writer, trigger_once)
 
 
 def read_current_directory(spark: SparkSession, table_root: str) -> DataFrame:

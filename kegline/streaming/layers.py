@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kegline.functions.parse import stamp_to_timestamp
 from kegline.operators.curate import count_by, curate
 from kegline.plans.layers import gold_schema, layer_schema
-from kegline.sources.parquet import spread_over_cores
+from kegline.sources.parquet import setting, spread_over_cores
 from kegline.sources.snapshots import JSON_TIMESTAMP_FORMAT
 from kegline.streaming.sinks import read_latest_epoch, write_epoch
 from kegline.tables import CURATED_COLUMNS, RECORD_SCHEMA
@@ -26,6 +26,8 @@ from kegline.tables import CURATED_COLUMNS, RECORD_SCHEMA
 # delivery may be late by any time, so the limit is set beyond all of them.
 MAX_FILE_AGE = "36500d"
 
+STATE_PARTITIONS_PER_CORE = 2
+
 
 def read_bronze_stream(spark: SparkSession, folder: str, schema: T.StructType = RECORD_SCHEMA,
                        max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,6 +45,18 @@ def _run(writer, trigger_once: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _run_with_state(spark: SparkSession, writer, trigger_once: bool) -> StreamingQuery:
+    """Run a query that keeps state, in a few partitions for each core.
+
+    Every batch opens and commits every state partition, even those without
+    rows, and writes a file for each.  A query keeps the number it was first
+    started with.  A smaller number of shuffle partitions is left as it is.
+    """
+    most = STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    with setting(spark, "spark.sql.shuffle.partitions", str(min(most, int(spark.conf.get("spark.sql.shuffle.partitions"))))):
+        return _run(writer, trigger_once)
+
+
 def stream_bronze_to_silver(spark: SparkSession, bronze_folder: str, silver_path: str, checkpoint: str,
                             trigger_once: bool = True) -> StreamingQuery:
     """Append curated rows of each new bronze file to silver partitioned by

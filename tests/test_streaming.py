@@ -3,6 +3,9 @@
 import json
 import os
 
+import pytest
+
+from kegline.sources.parquet import setting
 from kegline.streaming import directory, layers
 
 
@@ -70,3 +73,13 @@ def test_a_batch_adds_few_files_to_a_city(spark, scratch):
     layers.stream_bronze_to_silver(spark, f"{scratch}/landing", f"{scratch}/silver", f"{scratch}/ck").awaitTermination()
     files = [f for _, _, names in os.walk(f"{scratch}/silver") for f in names if f.endswith(".parquet")]
     assert len(files) == 5 and layers.read_stream_silver(spark, f"{scratch}/silver").count() == 1200
+
+
+@pytest.mark.parametrize("start", [directory.stream_dedupe_versions])
+def test_state_has_few_partitions_for_each_core(spark, scratch, start):
+    drop_file(f"{scratch}/landing", "f1.json", FIRST)
+    with setting(spark, "spark.sql.shuffle.partitions", "40"):
+        start(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    partitions = [name for name in os.listdir(f"{scratch}/ck/state/0") if name.isdigit()]
+    assert len(partitions) == 2 * spark.sparkContext.defaultParallelism
