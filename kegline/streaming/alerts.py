@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kegline.operators.fetchlog import OK_STATUS, is_json_array
-from kegline.streaming.layers import MAX_FILE_AGE, _run
+from kegline.streaming.layers import MAX_FILE_AGE, _run_with_state
 from kegline.streaming.sinks import committed_epochs, epoch_name, epoch_path, read_epochs, write_epoch
 
 ALERT_SCHEMA = T.StructType([
@@ -80,7 +80,7 @@ def stream_fetch_alerts(spark: SparkSession, responses_folder: str, requests: Da
         write_epoch(new, alerts_root, epoch_id)
 
     writer = outcomes.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return _run(writer, trigger_once)
+    return _run_with_state(spark, writer, trigger_once)
 
 
 def close_alerts(spark: SparkSession, requests: DataFrame, log_root: str, alerts_root: str,

@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from kegline.operators.curate import count_by
 from kegline.operators.fetchlog import OK_STATUS, body_problem, decode_records, is_json_array
 from kegline.streaming.alerts import LOG_SCHEMA
-from kegline.streaming.layers import MAX_FILE_AGE, _run
+from kegline.streaming.layers import MAX_FILE_AGE, _run_with_state
 from kegline.streaming.sinks import read_epochs, write_epoch
 from kegline.tables import CURATED_SCHEMA
 
@@ -77,7 +77,7 @@ def stream_answers_to_silver(spark: SparkSession, answers_folder: str, requests:
     rows = decode_records(first_pages(pages), ["run_stamp"], CURATED_SCHEMA).where("city IS NOT NULL")
     writer = (rows.select(RUN_SILVER_SCHEMA.fieldNames()).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", silver_path))
-    return _run(writer, trigger_once)
+    return _run_with_state(spark, writer, trigger_once)
 
 
 def read_run_silver(spark: SparkSession, silver_path: str) -> DataFrame:
@@ -94,7 +94,7 @@ def stream_silver_to_gold(spark: SparkSession, silver_path: str, gold_root: str,
 
     writer = (count_by(silver, RUN_GOLD_KEYS).writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return _run(writer, trigger_once)
+    return _run_with_state(spark, writer, trigger_once)
 
 
 def read_run_gold(spark: SparkSession, gold_root: str) -> DataFrame:
@@ -108,7 +108,7 @@ def stream_bad_pages(spark: SparkSession, answers_folder: str, quarantine_path:
     bad = _answers(spark, answers_folder).withColumn("reason", body_problem("body")).where("reason IS NOT NULL")
     writer = (bad.dropDuplicates(["response_id"]).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", quarantine_path))
-    return _run(writer, trigger_once)
+    return _run_with_state(spark, writer, trigger_once)
 
 
 def read_bad_pages(spark: SparkSession, quarantine_path: str) -> DataFrame:

@@ -92,7 +92,7 @@ def stream_gold_counts(spark: SparkSession, bronze_folder: str, gold_root: str,
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return _run(writer, trigger_once)
+    return _run_with_state(spark, writer, trigger_once)
 
 
 def read_stream_gold(spark: SparkSession, gold_root: str) -> DataFrame:
@@ -147,7 +147,7 @@ def stream_late_windows(spark: SparkSession, bronze_folder: str, counts_root: st
 
     count_writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
                     .option("checkpointLocation", f"{checkpoint}/counts"))
-    return [_run(late_rows, trigger_once), _run(count_writer, trigger_once)]
+    return [_run(late_rows, trigger_once), _run_with_state(spark, count_writer, trigger_once)]
 
 
 def read_window_counts(spark: SparkSession, counts_root: str) -> DataFrame:
