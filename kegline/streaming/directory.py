@@ -66,6 +66,19 @@ CURRENT_SCHEMA = T.StructType([
 ])
 
 
+def _preferred_per_id(rows: DataFrame) -> DataFrame:
+    """The preferred row of every id.
+
+    Most fields are part of the preference key; only the others are kept
+    beside it, so no field is moved or stored twice.
+    """
+    in_key = [c for c in TIE_COLUMNS if c in rows.columns]
+    others = [c for c in rows.columns if c != "id" and c not in in_key]
+    best = rows.groupBy("id").agg(
+        F.min(F.struct(preference_key(rows.columns).alias("key"), F.struct(*others).alias("others"))).alias("r"))
+    return best.select("id", "r.others.*", *[f"r.key.{c}" for c in in_key])
+
+
 def stream_current_directory(spark: SparkSession, bronze_folder: str, table_root: str, checkpoint: str,
                              trigger_once: bool = True) -> StreamingQuery:
     """Keep the directory up to date as bronze files arrive; the kept row
@@ -73,16 +86,14 @@ def stream_current_directory(spark: SparkSession, bronze_folder: str, table_root
     snapshot never replaces newer data.
 
     The preferred row per id lives in the query's state store (one
-    ``min_by`` per id, kept across restarts).  Each batch appends only the
+    minimum per id, kept across restarts).  Each batch appends only the
     ids whose row changed, exactly once per batch; readers take the
     preferred row per id over all appended changes.
     """
     # The kept row carries the time of its batch, which tells if it is new.
     stream = read_bronze_stream(spark, bronze_folder).withColumn("_batch", F.current_timestamp())
-    kept = stream.groupBy("id").agg(
-        F.min_by(F.struct(*[c for c in stream.columns if c != "id"]), preference_key(stream.columns)).alias("r"))
-    changes = kept.where(F.col("r._batch") == F.current_timestamp()).select("id", F.col("r.snapshot").alias("last_snapshot"),
-                          *[F.col(f"r.{c}").alias(c) for c in CURRENT_SCHEMA.fieldNames()[2:]])
+    kept = _preferred_per_id(stream)
+    changes = kept.where(F.col("_batch") == F.current_timestamp()).withColumnRenamed("snapshot", "last_snapshot")
 
     def append(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch.select(*CURRENT_SCHEMA.fieldNames()), table_root, epoch_id)
@@ -95,7 +106,5 @@ def stream_current_directory(spark: SparkSession, bronze_folder: str, table_root
 def read_current_directory(spark: SparkSession, table_root: str) -> DataFrame:
     """The directory: the preferred appended row of every id."""
     changes = read_epochs(spark, table_root, CURRENT_SCHEMA).withColumnRenamed("last_snapshot", "snapshot")
-    best = changes.groupBy("id").agg(
-        F.min_by(F.struct(*[c for c in changes.columns if c != "id"]), preference_key(changes.columns)).alias("r"))
-    return best.select("id", F.col("r.snapshot").alias("last_snapshot"), "r.name", "r.type", "r.city", "r.state",
-                       "r.updated_at")
+    return _preferred_per_id(changes).select(
+        "id", F.col("snapshot").alias("last_snapshot"), "name", "type", "city", "state", "updated_at")

@@ -75,7 +75,7 @@ def test_a_batch_adds_few_files_to_a_city(spark, scratch):
     assert len(files) == 5 and layers.read_stream_silver(spark, f"{scratch}/silver").count() == 1200
 
 
-@pytest.mark.parametrize("start", [directory.stream_dedupe_versions, layers.stream_gold_counts])
+@pytest.mark.parametrize("start", [directory.stream_dedupe_versions, layers.stream_gold_counts, directory.stream_current_directory])
 def test_state_has_few_partitions_for_each_core(spark, scratch, start):
     drop_file(f"{scratch}/landing", "f1.json", FIRST)
     with setting(spark, "spark.sql.shuffle.partitions", "40"):
