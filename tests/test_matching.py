@@ -3,7 +3,9 @@
 import datetime as dt
 import itertools
 
-from kegline.operators.matching import duplicate_clusters, entity_resolution, fuzzy_name_pairs
+from kegline.operators import matching, versions
+from kegline.operators.components import connected_components
+from kegline.operators.matching import duplicate_clusters, entity_resolution, fuzzy_name_pairs, similar_names
 from kegline.tables import RECORD_SCHEMA
 
 
@@ -63,3 +65,51 @@ def test_entities_need_alike_names_and_a_shared_contact(spark):
          for i, n, street, city, phone, site, lat, lon in rows], RECORD_SCHEMA)
     got = {r.id: (r.entity_id, r.entity_size, r.evidence) for r in entity_resolution(records).collect()}
     assert got == {**{i: ("a", 4, ["fuzzy_name"]) for i in "abcd"}, **{i: (i, 1, []) for i in "efg"}}
+
+
+def test_only_contacts_of_several_listings_are_compared(spark, monkeypatch):
+    compared = []
+
+    def spy(names, threshold):
+        compared.extend(r.name for r in names.collect())
+        return similar_names(names, threshold)
+
+    monkeypatch.setattr(matching, "similar_names", spy)
+    rows = [("a", "Hop Barn", "Town", "ST", None, "5551234567"), ("b", "Hop Barns", "Elsewhere", "ST", None, "5551234567"),
+            ("c", "Stone Raven", "Town", "ST", None, "5557654321")]
+    got = {r.id: r.entity_id for r in entity_resolution(listing_rows(spark, rows)).collect()}
+    assert got == {"a": "a", "b": "a", "c": "c"}
+    assert sorted(compared) == ["hop barn", "hop barns"]
+
+
+def test_only_the_last_snapshot_of_each_listing_is_ranked(spark, monkeypatch):
+    ranked, rank = [], versions.one_row_per
+
+    def spy(rows, keys, first=None):
+        ranked.extend((r.id, r.snapshot, r.name) for r in rows.collect())
+        return rank(rows, keys, first)
+
+    monkeypatch.setattr(versions, "one_row_per", spy)
+    landed = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
+    records = spark.createDataFrame(
+        [(snapshot, landed, i, name, *[None] * 13) for snapshot, i, name in [
+            ("s1", "a", "old"), ("s2", "a", "new"), ("s2", "a", "next"), ("s1", "gone", "last"), ("s0", "gone", "old"),
+            ("s1", None, "last"), ("s0", None, "old"), (None, "unknown", "last"), (None, "a", "old")]], RECORD_SCHEMA)
+    got = {(r.id, r.snapshot, r.name) for r in versions.latest_per_id(records).collect()}
+    last = {("gone", "s1", "last"), (None, "s1", "last"), ("unknown", None, "last")}
+    assert got == last | {("a", "s2", "new")}
+    assert set(ranked) == last | {("a", "s2", "new"), ("a", "s2", "next")}
+
+
+def test_ids_with_one_link_take_over_its_component(spark, monkeypatch):
+    searched = []
+
+    def spy(links):
+        searched.extend((r.a, r.b) for r in links.collect())
+        return connected_components(links)
+
+    monkeypatch.setattr(matching, "connected_components", spy)
+    keys = {"k1": "abc", "k2": "de", "k3": "bd", "k4": "xyz", "k5": "w"}
+    found = matching.clusters_of_keys(spark.createDataFrame([(i, k) for k, ids in keys.items() for i in ids], "id string, key string"))
+    assert sorted(map(tuple, found.collect())) == [(i, "a") for i in "abcde"] + [(i, "x") for i in "xyz"]
+    assert sorted(searched) == [("b", "a"), ("d", "b")]
